@@ -111,3 +111,72 @@ def build_catalog(store: CatalogStore, title_rows: DataFrame, offer_rows: DataFr
     report = data_quality_report(titles, platforms, genre_map).first()
     log.info("data quality report: %s", report.asDict() if report else None)
     return stored
+
+
+def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_titles: DataFrame) -> DataFrame:
+    """Merge enriched import rows (with ``file_name``) into the stored catalogue.
+
+    Imports whose trimmed, lower-cased title is already known are skipped. Of the rest each
+    imdb_id not yet stored is inserted once (the row from the file name that sorts first wins),
+    in storage form, as a new snapshot of ``titles``; its platform row and genre rows are
+    appended. Rows breaking the schema go to ``title_rejects``. Rerunning adds nothing.
+    """
+    from reelhouse.operators import external, joins
+    from reelhouse.operators.conform import (
+        conform_titles, genre_map_storage_form, platforms_storage_form,
+    )
+
+    store.create_tables_if_absent()
+    fresh = joins.exclude_known_titles(incoming, known_titles)
+    winners = cleaning.dedupe_keep_first(fresh, ["imdb_id"], [F.col("file_name")])
+    passing, rejects = conform_titles(winners)
+    stored = store.read("titles")
+    new_titles = passing.join(stored.select("imdb_id"), "imdb_id", "left_anti")
+    staged = store.stage(new_titles, "merge_new_titles")
+    store.write_snapshot("titles", stored.unionByName(staged))
+    inserted = winners.join(staged.select("imdb_id"), "imdb_id", "left_semi")
+    store.append("platforms", platforms_storage_form(
+        external.derive_platform_rows(inserted).withColumn("presentation", F.lit(None).cast("string"))
+    ))
+    store.append("genre_map", genre_map_storage_form(external.import_genre_rows(inserted)))
+    append_rejects(store, rejects.drop("file_name") if "file_name" in rejects.columns else rejects)
+    return store.read("titles")
+
+
+def repair_genres(store: CatalogStore, title_rows: DataFrame) -> DataFrame:
+    """Re-standardize raw scraped genres and write them into the stored titles.
+
+    For each stored title with raw rows (non-empty imdb_id) the last raw row (latest scraped_at,
+    then highest rank) gives the new genres and primary genre; ids not stored are never inserted.
+    The genre rows of repaired ids are rebuilt from the updated titles and their platform rows
+    get the new primary genre. All three tables are written as new snapshots.
+    """
+    from reelhouse.functions.genres import primary_of_standard
+    from reelhouse.operators import joins, tags
+    from reelhouse.operators.conform import genre_map_storage_form
+
+    changes = tags.standardize_genres(
+        title_rows.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "")), preset="repair"
+    ).select(
+        "imdb_id", F.col("genres_std").alias("genres"),
+        primary_of_standard(F.col("genres_std")).alias("genre_primary"), "scraped_at", "rank",
+    )
+    order = [F.col("scraped_at"), F.col("rank")]
+    titles = store.read("titles")
+    updated = store.stage(
+        joins.update_by_key(titles, changes, "imdb_id", ["genres", "genre_primary"], order), "repaired_titles"
+    )
+    repaired_ids = updated.select("imdb_id").join(changes.select("imdb_id").distinct(), "imdb_id", "left_semi")
+    rebuilt = genre_map_storage_form(
+        tags.genre_rows(updated.join(repaired_ids, "imdb_id", "left_semi"), keep_unknown=True)
+    )
+    old_gm = store.read("genre_map").join(repaired_ids, "imdb_id", "left_anti")
+    new_primary = updated.join(repaired_ids, "imdb_id", "left_semi").select(
+        "imdb_id", F.col("genre_primary").alias("_gp")
+    )
+    platforms = store.read("platforms").join(new_primary, "imdb_id", "left")
+    platforms = platforms.withColumn("genre_primary", F.coalesce(F.col("_gp"), F.col("genre_primary"))).drop("_gp")
+    store.write_snapshot("genre_map", old_gm.unionByName(rebuilt))
+    store.write_snapshot("platforms", platforms)
+    store.write_snapshot("titles", updated)
+    return store.read("titles")

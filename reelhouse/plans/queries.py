@@ -280,3 +280,145 @@ def platform_kpis_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
     p = jobs.clean_platforms(_read(spark, folder, "offer_rows"), _clean_titles(spark, folder))
     return reports.platform_comparison(conform.platforms_storage_form(p))
+
+
+# ---- third-party catalogue imports ---------------------------------------------------------
+
+def _exports(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [_read(spark, folder, "scored_catalog"), _read(spark, folder, "listed_catalog")]
+
+
+def _adapted(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+    from reelhouse.operators import external
+
+    scored, listed = _exports(spark, folder)
+    return external.adapt_scored_catalog(scored, keep=keep).unionByName(
+        external.adapt_listed_catalog(listed, keep=keep)
+    )
+
+
+def _enriched(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+    from reelhouse.operators import external
+
+    return external.enrich_external(_adapted(spark, folder, keep), keep=keep)
+
+
+def tag_platform_from_filename(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    names = [t.select("file_name") for t in _exports(spark, folder)]
+    files = names[0].unionByName(names[1]).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+    return files.select("file_name", external.platform_from_filename(F.col("file_name")).alias("platform"), "rows")
+
+
+def adapt_scored_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    return external.adapt_scored_catalog(_read(spark, folder, "scored_catalog"))
+
+
+def adapt_listed_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    return external.adapt_listed_catalog(_read(spark, folder, "listed_catalog"))
+
+
+def read_external_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    return external.read_external_catalog(_exports(spark, folder))
+
+
+def sample_external(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    scored, listed = _exports(spark, folder)
+    s = external.sample_per_file(scored.where(F.col("imdb_score") >= 5.0), "id", 500).select(
+        F.lit("scored").alias("layout"), "file_name", F.col("id").alias("source_id"), "title"
+    )
+    ls = external.sample_per_file(listed, "show_id", 300).select(
+        F.lit("listed").alias("layout"), "file_name", F.col("show_id").alias("source_id"), "title"
+    )
+    return s.unionByName(ls)
+
+
+def enrich_external(spark: SparkSession, folder: str) -> DataFrame:
+    return _enriched(spark, folder)
+
+
+def derive_platform_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    return external.derive_platform_rows(_enriched(spark, folder))
+
+
+def import_genre_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import external
+
+    return external.import_genre_rows(_enriched(spark, folder))
+
+
+def exclude_known_titles(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import joins
+
+    return joins.exclude_known_titles(read_external_catalog(spark, folder), _clean_titles(spark, folder))
+
+
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    t = _clean_titles(spark, folder).withColumn("source_ordinal", F.lit(0))
+    e = _enriched(spark, folder).withColumn("source_ordinal", F.lit(1))
+    return t.unionByName(e, allowMissingColumns=True)
+
+
+def _merged_store(spark: SparkSession, folder: str) -> CatalogStore:
+    def prepare(store: CatalogStore) -> None:
+        catalog.build_catalog(store, _read(spark, folder, "title_rows"), _read(spark, folder, "offer_rows"))
+        incoming = _enriched(spark, folder, keep=["file_name"])
+        catalog.merge_external_catalog(store, incoming, _clean_titles(spark, folder))
+
+    inputs = ["title_rows", "offer_rows", "scored_catalog", "listed_catalog"]
+    return prepared_store(spark, folder, inputs, "merged", prepare)
+
+
+def merge_external_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged_store(spark, folder).read("titles")
+
+
+def merged_platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.platform_comparison(_merged_store(spark, folder).read("platforms"))
+
+
+# ---- genre repair --------------------------------------------------------------------------
+
+def update_genres_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.functions.genres import primary_of_standard
+    from reelhouse.operators import joins
+
+    rows = _read(spark, folder, "title_rows")
+    changes = tags.standardize_genres(
+        rows.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "")), preset="repair"
+    ).select(
+        "imdb_id", F.col("genres_std").alias("genres"),
+        primary_of_standard(F.col("genres_std")).alias("genre_primary"), "scraped_at", "rank",
+    )
+    return joins.update_by_key(
+        _clean_titles(spark, folder), changes, "imdb_id", ["genres", "genre_primary"],
+        [F.col("scraped_at"), F.col("rank")],
+    )
+
+
+def _repaired_store(spark: SparkSession, folder: str) -> CatalogStore:
+    def prepare(store: CatalogStore) -> None:
+        rows = _read(spark, folder, "title_rows")
+        catalog.build_catalog(store, rows, _read(spark, folder, "offer_rows"))
+        catalog.repair_genres(store, rows)
+
+    return prepared_store(spark, folder, ["title_rows", "offer_rows"], "repaired", prepare)
+
+
+def repair_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return _repaired_store(spark, folder).read("titles")
+
+
+def repaired_genre_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.genre_performance(_repaired_store(spark, folder).read("genre_map"))
