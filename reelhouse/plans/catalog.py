@@ -180,3 +180,19 @@ def repair_genres(store: CatalogStore, title_rows: DataFrame) -> DataFrame:
     store.write_snapshot("platforms", platforms)
     store.write_snapshot("titles", updated)
     return store.read("titles")
+
+
+def replace_children(store: CatalogStore, name: str, changes: DataFrame, key: str = "imdb_id") -> None:
+    """Replace all stored child rows of every key present in ``changes`` with the change rows.
+
+    Rows of other keys stay as they are, repeats included; null keys never match. The result is
+    written as the table's next snapshot, so applying the same changes twice gives the same table.
+    """
+    from reelhouse.operators.conform import platforms_storage_form
+
+    store.create_tables_if_absent()
+    rows = platforms_storage_form(changes) if name == "platforms" else changes
+    staged = store.stage(rows, f"{name}_changes")
+    keys = staged.select(key).where(F.col(key).isNotNull()).distinct()
+    kept = store.read(name).join(keys, key, "left_anti")
+    store.write_snapshot(name, kept.unionByName(staged))

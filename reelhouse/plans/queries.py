@@ -422,3 +422,119 @@ def repair_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 def repaired_genre_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.genre_performance(_repaired_store(spark, folder).read("genre_map"))
+
+
+# ---- stored pages and responses ------------------------------------------------------------
+
+def extract_listing_items(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import extract
+
+    return extract.extract_listing_items(_read(spark, folder, "listing_pages"))
+
+
+def normalize_listing_items(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import extract
+
+    return extract.normalize_listing_items(extract_listing_items(spark, folder))
+
+
+def extract_json_ld(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import extract
+
+    return extract.extract_json_ld(_read(spark, folder, "detail_pages"))
+
+
+def extract_title_details(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import extract
+
+    return extract.extract_title_details(_read(spark, folder, "detail_pages"))
+
+
+def _titles_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import extract
+
+    items = extract.normalize_listing_items(extract.extract_listing_items(_read(spark, folder, "listing_pages")))
+    details = extract.extract_title_details(extract.latest_pages(_read(spark, folder, "detail_pages")))
+    return extract.attach_details(items, details)
+
+
+def titles_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return _titles_from_pages(spark, folder)
+
+
+def resolve_external_ids(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import availability
+
+    out = availability.resolve_external_ids(_read(spark, folder, "title_rows"), _read(spark, folder, "search_responses"))
+    return out.select("imdb_id", "title", "year", "content_type", "external_id")
+
+
+def flatten_provider_offers(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import availability
+
+    return availability.flatten_provider_offers(_read(spark, folder, "provider_responses"))
+
+
+def select_best_offers(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import availability
+
+    return availability.select_best_offers(flatten_provider_offers(spark, folder))
+
+
+def select_latest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import availability
+
+    return availability.select_latest_responses(_read(spark, folder, "provider_responses"))
+
+
+def build_availability(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import availability
+
+    return availability.build_availability(
+        _read(spark, folder, "title_rows"), _read(spark, folder, "search_responses"),
+        _read(spark, folder, "provider_responses"),
+    )
+
+
+def offers_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    from reelhouse.operators import availability
+
+    return availability.offers_from_responses(
+        _read(spark, folder, "title_rows"), _read(spark, folder, "search_responses"),
+        _read(spark, folder, "provider_responses"),
+    )
+
+
+def catalog_from_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole flow from stored pages and responses to the stored catalogue."""
+    from reelhouse.operators import availability
+
+    def prepare(store: CatalogStore) -> None:
+        rows = store.stage(
+            _titles_from_pages(spark, folder).withColumn("scraped_at", F.lit(None).cast("timestamp")),
+            "titles_from_pages",
+        )
+        offers = availability.offers_from_responses(
+            rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses")
+        )
+        catalog.build_catalog(store, rows, offers)
+
+    inputs = ["listing_pages", "detail_pages", "search_responses", "provider_responses"]
+    return prepared_store(spark, folder, inputs, "documents", prepare).read("titles")
+
+
+def upsert_platform_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored offers of every title that has fresh provider responses."""
+    from reelhouse.operators import availability
+
+    def prepare(store: CatalogStore) -> None:
+        rows = _read(spark, folder, "title_rows")
+        catalog.build_catalog(store, rows, _read(spark, folder, "offer_rows"))
+        fresh = availability.offers_from_responses(
+            rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses")
+        )
+        changes = jobs.clean_platforms(fresh, _clean_titles(spark, folder))
+        catalog.replace_children(store, "platforms", changes)
+
+    inputs = ["title_rows", "offer_rows", "search_responses", "provider_responses"]
+    return prepared_store(spark, folder, inputs, "upserted", prepare).read("platforms")
