@@ -538,3 +538,42 @@ def upsert_platform_offers(spark: SparkSession, folder: str) -> DataFrame:
 
     inputs = ["title_rows", "offer_rows", "search_responses", "provider_responses"]
     return prepared_store(spark, folder, inputs, "upserted", prepare).read("platforms")
+
+
+# ---- streams and files ---------------------------------------------------------------------
+
+def catalog_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream title_rows into a stored titles table keyed by imdb_id (earliest scrape wins)."""
+    from reelhouse.sources.tables import table_path
+    from reelhouse.streaming import catalog_stream
+
+    def prepare(store: CatalogStore) -> None:
+        s = catalog_stream.catalog_store_for_stream(spark, store.root)
+        catalog_stream.run_catalog_stream(spark, table_path(folder, "title_rows"), s, f"{store.root}/_stream")
+
+    store = prepared_store(spark, folder, ["title_rows"], "title-stream", prepare)
+    return catalog_stream.catalog_store_for_stream(spark, store.root).read(catalog_stream.TABLE)
+
+
+def provider_offers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream provider responses and keep the current best offers per external title."""
+    from reelhouse.sources.tables import table_path
+    from reelhouse.streaming import provider_stream
+
+    def prepare(store: CatalogStore) -> None:
+        s = provider_stream.provider_store(spark, store.root)
+        provider_stream.run_provider_stream(spark, table_path(folder, "provider_responses"), s, f"{store.root}/_stream")
+
+    store = prepared_store(spark, folder, ["provider_responses"], "provider-stream", prepare)
+    return provider_stream.provider_store(spark, store.root).read("current_offers")
+
+
+def export_titles_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write cleaned titles as a header CSV folder and read them back with the declared schema."""
+    from reelhouse import schemas
+    from reelhouse.session import fresh_path
+    from reelhouse.sources.csv import read_csv_table, write_csv_table
+
+    path = fresh_path(spark, "reelhouse", "exports", "titles_csv")
+    write_csv_table(_clean_titles(spark, folder), path)
+    return read_csv_table(spark, path, schemas.CLEAN_TITLES)

@@ -121,3 +121,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             status = fs.getFileStatus(hpath)
             digest.update(f":{summary.getLength()}:{status.getModificationTime()}".encode())
     return digest.hexdigest()[:16]
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a glob."""
+    fs, hpath = _fs_for(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
