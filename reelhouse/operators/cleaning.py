@@ -27,8 +27,12 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def title_first_order() -> list[Column]:
-    """Order that picks the first scraped row: lowest rank, lowest id (null last), earliest."""
-    return [F.col("rank"), F.col("imdb_id").isNull(), F.col("imdb_id"), F.col("scraped_at")]
+    """Order that picks the first scraped row: lowest rank, lowest id (null last), earliest.
+
+    Rows still tied are broken on their remaining values (nulls first) so reruns agree.
+    """
+    rest = ["imdb_rating", "votes", "runtime_min", "genres", "certificate", "plot"]
+    return [F.col("rank"), F.col("imdb_id").isNull(), F.col("imdb_id"), F.col("scraped_at"), *[F.col(c) for c in rest]]
 
 
 def dedupe_titles(title_rows: DataFrame) -> DataFrame:
