@@ -304,14 +304,13 @@ def vw_titles_enriched(titles: DataFrame, view: str = "vw_titles_enriched") -> D
 
 def _mean_of(cols: list[Column], places: int) -> Column:
     """Exact mean of the non-null columns among ``cols``, rounded half away from zero."""
-    dec = [c.cast("decimal(10,3)") for c in cols]
-    total = dec[0]
-    for c in dec[1:]:
-        total = total + F.coalesce(c, F.lit(0).cast("decimal(10,3)"))
-    n = F.lit(1)
-    for c in cols[1:]:
+    zero = F.lit(0).cast("decimal(10,3)")
+    total = zero
+    n = F.lit(0)
+    for c in cols:
+        total = total + F.coalesce(c.cast("decimal(10,3)"), zero)
         n = n + F.when(c.isNotNull(), 1).otherwise(0)
-    return F.round(total / n.cast("decimal(10,0)"), places).cast("double")
+    return F.round(F.try_divide(total, n.cast("decimal(10,0)")), places).cast("double")
 
 
 def rolling_rating(titles: DataFrame, size: int = 3) -> DataFrame:

@@ -17,8 +17,12 @@ log = logging.getLogger(__name__)
 
 
 def films_first_order() -> list[Column]:
-    """Among rows sharing an id: films before shows, then lowest rank."""
-    return [F.col("content_type") != F.lit("movie"), F.col("rank")]
+    """Among rows sharing an id: films before shows, then lowest rank.
+
+    Rows still tied are broken on their remaining values (nulls first) so reruns agree.
+    """
+    rest = ["title", "year", "imdb_rating", "votes", "runtime_min", "genres", "certificate", "plot"]
+    return [F.col("content_type") != F.lit("movie"), F.col("rank"), *[F.col(c) for c in rest]]
 
 
 def data_quality_report(titles: DataFrame, platforms: DataFrame, genre_map: DataFrame) -> DataFrame:

@@ -12,11 +12,33 @@ import re
 
 SQL_DIR = pathlib.Path(__file__).with_name("sql")
 # Relations other files may use, in dependency order.
-SHARED = ("clean_titles", "clean_platforms", "genre_map_rows")
+SHARED = (
+    "clean_titles", "clean_platforms", "genre_map_rows",
+    "stored_titles", "stored_platforms", "stored_genre_map",
+)
+
+# Expression templates: exact means and shares rounded half away from zero with integer
+# arithmetic (the values summed are non-negative), and the store's text comparison key.
+_TEMPLATES = {
+    "mean": lambda x, p, s: (
+        f"(CAST((2 * sum(CAST(round(({x}) * {10 ** int(s)}) AS HUGEINT)) * {10 ** int(p)}"
+        f" + count({x}) * {10 ** int(s)}) // (2 * count({x}) * {10 ** int(s)}) AS DOUBLE) / {10 ** int(p)})"
+    ),
+    "pct": lambda a, b: f"(CAST((2000 * ({a}) + ({b})) // (2 * ({b})) AS DOUBLE) / 10)",
+    "key": lambda x: f"lower(strip_accents({x}))",
+}
+
+
+def _expand(sql: str) -> str:
+    def repl(m: re.Match) -> str:
+        fn, args = m.group(1), [a.strip() for a in m.group(2).split(";")]
+        return _TEMPLATES[fn](*args)
+
+    return re.sub(r"\{\{(\w+)\((.*?)\)\}\}", repl, sql)
 
 
 def _text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return _expand((SQL_DIR / f"{name}.sql").read_text())
 
 
 def _uses(sql: str, name: str) -> bool:
@@ -44,6 +66,10 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\n{code}"
 
 
+# Shared relations that are building blocks only, not queries of their own.
+_BLOCKS = ("stored_titles", "stored_platforms", "stored_genre_map")
+
+
 def available() -> list[str]:
     """Names of the queries with reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _BLOCKS)
