@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import cleaning, features, joins, tags
+from reelhouse.session import stage
 
 log = logging.getLogger(__name__)
 
@@ -17,14 +18,18 @@ def clean_titles(raw: DataFrame, observation: Observation | None = None) -> Data
     """One cleaned, scored and categorised row per distinct raw (title, year, content_type).
 
     Order matters: de-duplication runs on the raw text before any trimming, and the median
-    fills run before the weighted score and runtime band are derived. When an ``Observation``
+    fills run before the weighted score and runtime band are derived. The de-duplicated rows are
+    written once to shared storage (see :func:`reelhouse.session.stage`), so this call runs one
+    job eagerly and the statistics passes read those files. When an ``Observation``
     is given it records the input row count (``rows_in``) with no extra pass, so the caller
     can log the rows removed as duplicates once the result has been computed.
     """
     if observation is not None:
         raw = raw.observe(observation, F.count(F.lit(1)).alias("rows_in"))
     kept = cleaning.dedupe_titles(raw)
-    out = kept.withColumn("votes", F.coalesce(F.col("votes"), F.lit(0)).cast("bigint"))
+    kept = kept.withColumn("votes", F.coalesce(F.col("votes"), F.lit(0)).cast("bigint"))
+    # The kept rows feed three statistics passes (rating median, runtime medians, vote cuts).
+    out = stage(kept, "clean_titles_kept")
     out = cleaning.impute_median(out, "imdb_rating")
     out = cleaning.impute_group_median(out, "runtime_min", "content_type")
     out = cleaning.normalize_certificate(out)

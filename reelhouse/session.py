@@ -129,3 +129,16 @@ def stream_source(spark: SparkSession, path: str) -> str:
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def stage(df, label: str):
+    """Write ``df`` once below the shared checkpoint folder and return it read back.
+
+    Used where one intermediate result feeds several passes (medians, quantiles, joins): the
+    passes scan the written columns instead of recomputing the shuffle that produced them, and a
+    lost executor re-reads files rather than re-running the lineage.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, "reelhouse", "staging", label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
