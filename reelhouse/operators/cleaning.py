@@ -78,9 +78,8 @@ def impute_median(df: DataFrame, col: str) -> DataFrame:
     distinct value. With an even count the two middle values are averaged; the median is
     rounded to 6 places to drop binary noise from that average.
     """
-    med = df.agg(F.round(F.median(col), 6).alias("_median"))
-    filled = df.crossJoin(F.broadcast(med)).withColumn(col, F.coalesce(F.col(col), F.col("_median")))
-    return filled.drop("_median")
+    med = df.agg(F.round(F.median(col), 6).alias("_median")).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), med))
 
 
 def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:

@@ -11,6 +11,7 @@ from reelhouse import taxonomy
 from reelhouse.functions.genres import primary_genre
 from reelhouse.functions.numbers import rint_places
 from reelhouse.operators.quantiles import exact_quantiles
+from reelhouse.operators.scalar import attach_row
 
 EN_DASH = "–"
 
@@ -96,7 +97,7 @@ def add_popularity_tier(df: DataFrame, cuts: Sequence[str] = ("0.33", "0.66")) -
         .when(v >= F.col("q33"), F.lit("Medium"))
         .otherwise(F.lit("Low"))
     )
-    out = df.crossJoin(F.broadcast(q.select("q33", "q66"))).withColumn("popularity_tier", tier)
+    out = attach_row(df, q.select("q33", "q66")).withColumn("popularity_tier", tier)
     return out.drop("q33", "q66")
 
 

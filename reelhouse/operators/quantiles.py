@@ -17,6 +17,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.scalar import attach_row
+
 _EXACT = "decimal(38,6)"
 
 
@@ -68,7 +70,7 @@ def exact_quantiles(
         ]
     stats = approx.select(*stats_cols)
 
-    joined = values.crossJoin(F.broadcast(stats))
+    joined = attach_row(values, stats)
     in_any = F.lit(False)
     below_aggs = []
     for i in range(len(ps)):
@@ -78,8 +80,8 @@ def exact_quantiles(
     below = joined.agg(*below_aggs)
     window_values = joined.where(in_any).groupBy("v").agg(F.count("*").alias("c"))
 
-    ctx = stats.crossJoin(below)
-    w = window_values.crossJoin(F.broadcast(ctx))
+    ctx = attach_row(stats, below)
+    w = attach_row(window_values, ctx)
     ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picks = []
     for i in range(len(ps)):
@@ -93,7 +95,7 @@ def exact_quantiles(
             picks.append(F.max(F.when(hit, F.col("v"))).alias(f"{side}v{i}"))
     firsts = [F.first(c).alias(c) for c in ["n"] + [f"frac{i}" for i in range(len(ps))]]
     chosen = w.agg(*picks, *firsts)
-    result = ctx.select("n").join(chosen.drop("n"), how="cross")
+    result = attach_row(chosen.drop("n"), ctx.select("n"))
 
     out = [F.col("n")]
     for i, name in enumerate(names):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import exact_mean, exact_pct
 from reelhouse.functions.text import store_key
 from reelhouse.operators import ranking
+from reelhouse.operators.scalar import attach_row
 
 UNKNOWN = "Unknown"
 
@@ -264,8 +265,7 @@ def _with_title_ranks(titles: DataFrame) -> DataFrame:
     out = ranking.value_rank(out, score, "rank_in_type", partition=F.col("content_type"))
     order = [F.col("imdb_rating").desc_nulls_last(), F.col("imdb_id").asc_nulls_last()]
     out = ranking.row_numbers(out, order, "_qrn")
-    total = out.agg(F.count(F.lit(1)).alias("_n"))
-    out = out.crossJoin(F.broadcast(total))
+    out = attach_row(out, out.agg(F.count(F.lit(1)).alias("_n")))
     return out.withColumn("rating_quartile", ranking.ntile(F.col("_qrn"), F.col("_n"), 4)).drop("_qrn", "_n")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import exact_mean
 from reelhouse.operators import cleaning, conform
+from reelhouse.operators.scalar import attach_row
 from reelhouse.plans import jobs
 from reelhouse.sources.store import CatalogStore
 
@@ -42,7 +43,7 @@ def data_quality_report(titles: DataFrame, platforms: DataFrame, genre_map: Data
     g = genre_map.agg(
         F.count(F.lit(1)).alias("genre_rows"), F.count_distinct("genre").alias("distinct_genres")
     )
-    return t.crossJoin(p).crossJoin(g)
+    return attach_row(attach_row(t, p), g)
 
 
 def insert_if_absent(
