@@ -62,6 +62,14 @@ def rating_by_content_type(titles: DataFrame) -> DataFrame:
     )
 
 
+def _grand_total(col: str) -> Column:
+    """Sum of ``col`` over a whole grouped report.
+
+    Only used on reports with one row per genre, platform group or year, so the keyless window
+    gathers at most a few hundred rows into one task, never the titles themselves.
+    """
+    return F.sum(col).over(Window.partitionBy())
+
 def primary_genre_share(titles: DataFrame) -> DataFrame:
     """Per known primary genre: count, means and share of the known-genre total."""
     g = _grouped(
@@ -70,7 +78,7 @@ def primary_genre_share(titles: DataFrame) -> DataFrame:
         exact_mean(F.col("imdb_rating"), 2).alias("avg_rating"),
         exact_mean(F.col("vote_weighted_score"), 2).alias("avg_weighted_score"),
     )
-    total = F.sum("title_count").over(Window.partitionBy())
+    total = _grand_total("title_count")
     return g.withColumn("pct_of_total", exact_pct(F.col("title_count"), total)).orderBy(
         F.desc("title_count"), "genre"
     )
@@ -150,7 +158,7 @@ def platform_summary(platforms: DataFrame) -> DataFrame:
         exact_mean(F.col("imdb_rating"), 2).alias("avg_rating"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    total = F.sum("_rows").over(Window.partitionBy())
+    total = _grand_total("_rows")
     return (
         g.withColumn("share_pct", exact_pct(F.col("_rows"), total))
         .drop("_rows")
@@ -175,7 +183,7 @@ def platform_kpis(platforms: DataFrame) -> DataFrame:
         F.count_distinct(store_key("genre_primary")).alias("genre_diversity"),
         F.sum("is_recent").cast("bigint").alias("recent_titles"),
     )
-    total = F.sum("total_titles").over(Window.partitionBy())
+    total = _grand_total("total_titles")
     return g.withColumn("platform_share_pct", exact_pct(F.col("total_titles"), total))
 
 
@@ -379,7 +387,7 @@ def cumulative_titles_by_year(titles: DataFrame) -> DataFrame:
     )
     running = Window.orderBy("year").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = per_year.withColumn("cumulative_titles", F.sum("titles_that_year").over(running))
-    total = F.sum("titles_that_year").over(Window.partitionBy())
+    total = _grand_total("titles_that_year")
     return out.withColumn("cumulative_pct", exact_pct(F.col("cumulative_titles"), total)).orderBy("year")
 
 

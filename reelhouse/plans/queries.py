@@ -372,7 +372,7 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merged_store(spark: SparkSession, folder: str) -> CatalogStore:
     def prepare(store: CatalogStore) -> None:
-        catalog.build_catalog(store, _read(spark, folder, "title_rows"), _read(spark, folder, "offer_rows"))
+        catalog_store(spark, folder).copy_into(store)
         incoming = _enriched(spark, folder, keep=["file_name"])
         catalog.merge_external_catalog(store, incoming, _clean_titles(spark, folder))
 
@@ -409,9 +409,8 @@ def update_genres_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def _repaired_store(spark: SparkSession, folder: str) -> CatalogStore:
     def prepare(store: CatalogStore) -> None:
-        rows = _read(spark, folder, "title_rows")
-        catalog.build_catalog(store, rows, _read(spark, folder, "offer_rows"))
-        catalog.repair_genres(store, rows)
+        catalog_store(spark, folder).copy_into(store)
+        catalog.repair_genres(store, _read(spark, folder, "title_rows"))
 
     return prepared_store(spark, folder, ["title_rows", "offer_rows"], "repaired", prepare)
 
@@ -529,7 +528,7 @@ def upsert_platform_offers(spark: SparkSession, folder: str) -> DataFrame:
 
     def prepare(store: CatalogStore) -> None:
         rows = _read(spark, folder, "title_rows")
-        catalog.build_catalog(store, rows, _read(spark, folder, "offer_rows"))
+        catalog_store(spark, folder).copy_into(store)
         fresh = availability.offers_from_responses(
             rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses")
         )

@@ -73,6 +73,17 @@ class CatalogStore:
         nxt = (snaps[-1] + 1) if snaps else 0
         self._conformed(name, df).write.mode("errorifexists").parquet(self._snapshot_path(name, nxt))
 
+    def copy_into(self, target: "CatalogStore") -> None:
+        """Write the current snapshot of each table as ``target``'s first snapshot.
+
+        Lets a maintenance job run on its own copy of a built catalogue (a plain scan and write
+        per table, no shuffle) while the original stays as it is. Tables ``target`` already
+        has are left alone.
+        """
+        for name in self.tables:
+            if self.exists(name) and not target.exists(name):
+                self.read(name).write.mode("errorifexists").parquet(target._snapshot_path(name, 0))
+
     def register_views(self, prefix: str = "") -> None:
         """Register each stored table as a temporary view named ``<prefix><table>``."""
         for name in self.tables:
