@@ -84,13 +84,17 @@ def vote_cuts(df: DataFrame, cuts: Sequence[str] = ("0.33", "0.66")) -> DataFram
     return exact_quantiles(df, "votes", cuts, names=["q33", "q66"])
 
 
-def add_popularity_tier(df: DataFrame, cuts: Sequence[str] = ("0.33", "0.66")) -> DataFrame:
+def add_popularity_tier(
+    df: DataFrame, cuts: Sequence[str] = ("0.33", "0.66"), basis: DataFrame | None = None
+) -> DataFrame:
     """'High' if votes >= the upper cut, 'Medium' if >= the lower cut, else 'Low'.
 
     Cuts are exact quantiles over this batch; comparisons are exact in decimal, so equal votes
-    always share a tier and an all-equal batch is all 'High'.
+    always share a tier and an all-equal batch is all 'High'. ``basis`` is a frame with the same
+    ``votes`` values as ``df`` to take the cuts from (a stored copy, for instance), so the cut
+    passes scan it instead of recomputing the plan that produced ``df``.
     """
-    q = vote_cuts(df, cuts)
+    q = vote_cuts(df if basis is None else basis, cuts)
     v = F.col("votes").cast("decimal(38,6)")
     tier = (
         F.when(v >= F.col("q66"), F.lit("High"))
@@ -101,12 +105,12 @@ def add_popularity_tier(df: DataFrame, cuts: Sequence[str] = ("0.33", "0.66")) -
     return out.drop("q33", "q66")
 
 
-def add_title_features(df: DataFrame) -> DataFrame:
-    """All derived columns, in the order the catalogue builds them."""
+def add_title_features(df: DataFrame, vote_basis: DataFrame | None = None) -> DataFrame:
+    """All derived columns, in the order the catalogue builds them (see add_popularity_tier)."""
     out = add_decade(df)
     out = add_era(out)
     out = add_is_recent(out)
     out = add_vote_weighted_score(out)
-    out = add_popularity_tier(out)
+    out = add_popularity_tier(out, basis=vote_basis)
     out = add_runtime_category(out)
     return add_primary_genre(out)

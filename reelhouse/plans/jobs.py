@@ -14,26 +14,34 @@ from reelhouse.session import stage
 log = logging.getLogger(__name__)
 
 
-def clean_titles(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """One cleaned, scored and categorised row per distinct raw (title, year, content_type).
+def kept_title_rows(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The first scraped row per raw (title, year, content_type), null votes counted as 0.
 
-    Order matters: de-duplication runs on the raw text before any trimming, and the median
-    fills run before the weighted score and runtime band are derived. The de-duplicated rows are
-    written once to shared storage (see :func:`reelhouse.session.stage`), so this call runs one
-    job eagerly and the statistics passes read those files. When an ``Observation``
-    is given it records the input row count (``rows_in``) with no extra pass, so the caller
-    can log the rows removed as duplicates once the result has been computed.
+    Written once to shared storage (see :func:`reelhouse.session.stage`), so this call runs one
+    job eagerly. These are exactly the rows :func:`clean_titles` goes on to clean, with the same
+    votes, so vote statistics can be read from them directly.
     """
     if observation is not None:
         raw = raw.observe(observation, F.count(F.lit(1)).alias("rows_in"))
     kept = cleaning.dedupe_titles(raw)
     kept = kept.withColumn("votes", F.coalesce(F.col("votes"), F.lit(0)).cast("bigint"))
-    # The kept rows feed three statistics passes (rating median, runtime medians, vote cuts).
-    out = stage(kept, "clean_titles_kept")
-    out = cleaning.impute_median(out, "imdb_rating")
+    return stage(kept, "clean_titles_kept")
+
+
+def clean_titles(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """One cleaned, scored and categorised row per distinct raw (title, year, content_type).
+
+    Order matters: de-duplication runs on the raw text before any trimming, and the median
+    fills run before the weighted score and runtime band are derived. All statistics passes
+    (rating median, runtime medians, vote cuts) scan the stored de-duplicated rows. When an
+    ``Observation`` is given it records the input row count (``rows_in``) with no extra pass,
+    so the caller can log the rows removed as duplicates once the result has been computed.
+    """
+    kept = kept_title_rows(raw, observation)
+    out = cleaning.impute_median(kept, "imdb_rating")
     out = cleaning.impute_group_median(out, "runtime_min", "content_type")
     out = cleaning.normalize_certificate(out)
-    out = features.add_title_features(out)
+    out = features.add_title_features(out, vote_basis=kept)
     out = cleaning.clean_text(out)
     return cleaning.select_present(out, schemas.TITLE_COLUMNS)
 

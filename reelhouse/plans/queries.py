@@ -66,14 +66,15 @@ def group_platforms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vote_quantile_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    cuts = features.vote_cuts(_clean_titles(spark, folder))
+    cuts = features.vote_cuts(jobs.kept_title_rows(_read(spark, folder, "title_rows")))
     return cuts.select(
         "n", F.round("q33", 6).cast("double").alias("q33"), F.round("q66", 6).cast("double").alias("q66")
     )
 
 
 def vote_quantile_cuts_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return quantiles.approx_quantiles(_clean_titles(spark, folder), "votes", names=["q33", "q66"])
+    kept = jobs.kept_title_rows(_read(spark, folder, "title_rows"))
+    return quantiles.approx_quantiles(kept, "votes", names=["q33", "q66"])
 
 
 def popularity_tier(spark: SparkSession, folder: str) -> DataFrame:
