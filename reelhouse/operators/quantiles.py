@@ -70,18 +70,24 @@ def exact_quantiles(
         ]
     stats = approx.select(*stats_cols)
 
+    # One pass over the values: in-bracket values are counted per distinct value, and every row
+    # adds to the count below each bracket. The result has one row per distinct in-bracket value
+    # plus one for all other values, so it is bounded by the accuracy, not by n.
     joined = attach_row(values, stats)
     in_any = F.lit(False)
     below_aggs = []
     for i in range(len(ps)):
-        inside = F.col("v").between(F.col(f"lo{i}"), F.col(f"hi{i}"))
-        in_any = in_any | inside
-        below_aggs.append(F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"below{i}"))
-    below = joined.agg(*below_aggs)
-    window_values = joined.where(in_any).groupBy("v").agg(F.count("*").alias("c"))
+        in_any = in_any | F.col("v").between(F.col(f"lo{i}"), F.col(f"hi{i}"))
+        below_aggs.append(F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"_below{i}"))
+    buckets = joined.groupBy(F.when(in_any, F.col("v")).alias("_key")).agg(
+        F.count(F.lit(1)).alias("c"), *below_aggs
+    )
 
-    ctx = attach_row(stats, below)
-    w = attach_row(window_values, ctx)
+    everything = Window.partitionBy()
+    w = attach_row(buckets, stats)
+    for i in range(len(ps)):
+        w = w.withColumn(f"below{i}", F.sum(f"_below{i}").over(everything))
+    w = w.where(F.col("_key").isNotNull()).withColumnRenamed("_key", "v")
     ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picks = []
     for i in range(len(ps)):
@@ -93,9 +99,8 @@ def exact_quantiles(
             k = F.col(f"k{side}{i}")
             hit = inside & (F.col(f"start{i}") <= k) & (k < F.col(f"end{i}"))
             picks.append(F.max(F.when(hit, F.col("v"))).alias(f"{side}v{i}"))
-    firsts = [F.first(c).alias(c) for c in ["n"] + [f"frac{i}" for i in range(len(ps))]]
-    chosen = w.agg(*picks, *firsts)
-    result = attach_row(chosen.drop("n"), ctx.select("n"))
+    chosen = w.agg(*picks)
+    result = attach_row(chosen, stats.select("n", *[f"frac{i}" for i in range(len(ps))]))
 
     out = [F.col("n")]
     for i, name in enumerate(names):
