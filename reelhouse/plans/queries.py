@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import cleaning, features, quantiles, reports, tags
 from reelhouse.plans import catalog, jobs
-from reelhouse.plans.stores import prepared_store
+from reelhouse.plans.stores import prepared_store, prepared_table
 from reelhouse.sources.store import CatalogStore
 from reelhouse.sources.tables import read_table
 
@@ -22,7 +22,11 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _clean_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.clean_titles(_read(spark, folder, "title_rows"))
+    """The cleaned titles of the folder's title_rows, computed once per version of that table."""
+    def build() -> DataFrame:
+        return jobs.clean_titles(_read(spark, folder, "title_rows"))
+
+    return prepared_table(spark, folder, ["title_rows"], "clean_titles", build)
 
 
 def catalog_store(spark: SparkSession, folder: str) -> CatalogStore:
@@ -102,7 +106,8 @@ def title_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean_titles(spark, folder)
+    """The cleaning job itself, run on the title rows (not read from an earlier run)."""
+    return jobs.clean_titles(_read(spark, folder, "title_rows"))
 
 
 def clean_platforms(spark: SparkSession, folder: str) -> DataFrame:

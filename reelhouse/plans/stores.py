@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources.store import CatalogStore
 from reelhouse.sources.tables import table_path
@@ -40,3 +40,20 @@ def prepared_store(
     write_text(spark, marker, variant)
     _known_built.add(root)
     return store
+
+
+def prepared_table(
+    spark: SparkSession, folder: str, inputs: list[str], name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table ``build()`` computes from ``inputs`` of ``folder``, written once and read back.
+
+    Like the stored catalogue, an intermediate table that many reports start from (the cleaned
+    titles, for one) is computed once per version of its inputs, below ``spark.checkpoint.dir``;
+    later readers scan the written files instead of re-running the job.
+    """
+    paths = [table_path(folder, n) for n in inputs]
+    path = shared_path(spark, "reelhouse", "tables", f"{name}-{input_fingerprint(spark, paths)}")
+    if path not in _known_built and not path_exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("errorifexists").parquet(path)
+    _known_built.add(path)
+    return spark.read.parquet(path)
