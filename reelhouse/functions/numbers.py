@@ -39,6 +39,16 @@ def exact_mean(col: Column, places: int) -> Column:
     return F.round(F.try_divide(total, n), places).cast("double")
 
 
+def mean_parts(col: Column) -> tuple[Column, Column]:
+    """Partial sum and count of the non-null values, to be combined by :func:`mean_of_parts`."""
+    return F.sum(col.cast(_VALUE_TYPE)).cast(_SUM_TYPE), F.count(col)
+
+
+def mean_of_parts(total: Column, n: Column, places: int) -> Column:
+    """The :func:`exact_mean` of values whose partial sums and counts are ``total`` and ``n``."""
+    return F.round(F.try_divide(total.cast(_SUM_TYPE), n.cast(_COUNT_TYPE)), places).cast("double")
+
+
 def exact_pct(part: Column, whole: Column, places: int = 1) -> Column:
     """100 * part / whole, rounded half away from zero; null when whole is 0 or null."""
     num = (part.cast("decimal(20,0)") * F.lit(100)).cast("decimal(22,0)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.numbers import exact_mean, exact_pct
+from reelhouse.functions.numbers import exact_mean, exact_pct, mean_of_parts, mean_parts
 from reelhouse.functions.text import store_key
 from reelhouse.operators import ranking
 from reelhouse.operators.scalar import attach_row
@@ -88,19 +88,49 @@ def _genre_rows_known(genre_map: DataFrame) -> DataFrame:
     return genre_map.where(_known("genre"))
 
 
-def _distinct_ids_when(cond: Column) -> Column:
-    return F.count_distinct(F.when(cond, F.col("imdb_id")))
+def _grouped_titles(
+    df: DataFrame, col: str, label: str, titles: str, per_type: dict[str, str],
+    means: dict[str, str] | None = None, mins: dict[str, str] | None = None,
+    maxs: dict[str, str] | None = None,
+) -> DataFrame:
+    """Per group of ``col`` (as the store compares it): distinct imdb_ids, overall in ``titles``
+    and per content type (``per_type`` maps a type to its output column), plus row-level means,
+    minimums and maximums (output column -> input column).
+
+    Several distinct counts in one aggregation make Spark copy every row once per distinct
+    expression. Here the rows are first reduced to one per (group, imdb_id), carrying partial
+    sums and flags, and the groups are then formed from those, so each row is shuffled once.
+    Rows without an imdb_id still count towards the means, minimums and maximums.
+    """
+    means, mins, maxs = means or {}, mins or {}, maxs or {}
+    has_id = F.col("imdb_id").isNotNull()
+    first = [F.min(F.col(col)).alias("_label")]
+    for ct, name in per_type.items():
+        first.append(F.max(has_id & (F.col("content_type") == ct)).alias(f"_t_{name}"))
+    for name, src in means.items():
+        total, n = mean_parts(F.col(src))
+        first += [total.alias(f"_s_{name}"), n.alias(f"_n_{name}")]
+    first += [F.min(src).alias(f"_min_{name}") for name, src in mins.items()]
+    first += [F.max(src).alias(f"_max_{name}") for name, src in maxs.items()]
+    per_title = df.groupBy(store_key(col).alias("_key"), "imdb_id").agg(*first)
+
+    second = [F.min("_label").alias(label), F.count("imdb_id").alias(titles)]
+    for name in means:
+        second.append(mean_of_parts(F.sum(f"_s_{name}"), F.sum(f"_n_{name}"), 2).alias(name))
+    second += [F.min(f"_min_{name}").alias(name) for name in mins]
+    second += [F.max(f"_max_{name}").alias(name) for name in maxs]
+    second += [F.count_if(F.col(f"_t_{name}")).alias(name) for name in per_type.values()]
+    return per_title.groupBy("_key").agg(*second).drop("_key")
 
 
 def genre_distribution(genre_map: DataFrame) -> DataFrame:
-    g = _grouped(
-        _genre_rows_known(genre_map), "genre", "genre",
-        F.count_distinct("imdb_id").alias("unique_titles"),
-        exact_mean(F.col("imdb_rating"), 2).alias("avg_rating"),
-        _distinct_ids_when(F.col("content_type") == "movie").alias("movies"),
-        _distinct_ids_when(F.col("content_type") == "tv_show").alias("shows"),
+    g = _grouped_titles(
+        _genre_rows_known(genre_map), "genre", "genre", "unique_titles",
+        {"movie": "movies", "tv_show": "shows"}, means={"avg_rating": "imdb_rating"},
+    )
+    return g.select("genre", "unique_titles", "avg_rating", "movies", "shows").orderBy(
+        F.desc("unique_titles"), "genre"
     )
-    return g.orderBy(F.desc("unique_titles"), "genre")
 
 
 def era_summary(titles: DataFrame) -> DataFrame:
@@ -195,15 +225,12 @@ def platform_comparison(platforms: DataFrame) -> DataFrame:
 
 
 def genre_performance(genre_map: DataFrame) -> DataFrame:
-    return _grouped(
-        _genre_rows_known(genre_map), "genre", "genre",
-        F.count_distinct("imdb_id").alias("total_titles"),
-        exact_mean(F.col("imdb_rating"), 2).alias("avg_rating"),
-        F.min("year").alias("oldest_year"),
-        F.max("year").alias("newest_year"),
-        _distinct_ids_when(F.col("content_type") == "movie").alias("movies"),
-        _distinct_ids_when(F.col("content_type") == "tv_show").alias("shows"),
+    g = _grouped_titles(
+        _genre_rows_known(genre_map), "genre", "genre", "total_titles",
+        {"movie": "movies", "tv_show": "shows"}, means={"avg_rating": "imdb_rating"},
+        mins={"oldest_year": "year"}, maxs={"newest_year": "year"},
     )
+    return g.select("genre", "total_titles", "avg_rating", "oldest_year", "newest_year", "movies", "shows")
 
 
 def vw_genre_performance(genre_map: DataFrame, view: str = "vw_genre_performance") -> DataFrame:
@@ -251,11 +278,8 @@ def content_mix(df: DataFrame, by: str, distinct_titles: bool = False) -> DataFr
     """Films and shows per ``by`` group: rows, or distinct imdb_id when ``distinct_titles``."""
     ct = F.col("content_type")
     if distinct_titles:
-        aggs = [
-            _distinct_ids_when(ct == "movie").alias("movies"),
-            _distinct_ids_when(ct == "tv_show").alias("tv_shows"),
-            F.count_distinct("imdb_id").alias("titles"),
-        ]
+        g = _grouped_titles(df, by, by, "titles", {"movie": "movies", "tv_show": "tv_shows"})
+        return g.select(by, "movies", "tv_shows", "titles")
     else:
         aggs = [
             F.count_if(ct == "movie").alias("movies"),
