@@ -133,7 +133,8 @@ def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_title
 
     store.create_tables_if_absent()
     fresh = joins.exclude_known_titles(incoming, known_titles)
-    winners = cleaning.dedupe_keep_first(fresh, ["imdb_id"], [F.col("file_name")])
+    # The de-duplicated imports feed four writes (titles, platforms, genre rows, rejects).
+    winners = store.stage(cleaning.dedupe_keep_first(fresh, ["imdb_id"], [F.col("file_name")]), "merge_winners")
     passing, rejects = conform_titles(winners)
     stored = store.read("titles")
     new_titles = passing.join(stored.select("imdb_id"), "imdb_id", "left_anti")
