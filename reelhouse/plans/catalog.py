@@ -103,14 +103,15 @@ def load_catalog(
 def build_catalog(store: CatalogStore, title_rows: DataFrame, offer_rows: DataFrame) -> DataFrame:
     """Build the catalogue from scraped title rows and offers into ``store``.
 
-    Cleaned titles feed three outputs, so they are written once to the store's staging area and
-    read back. Logs the rows removed as duplicates and the data-quality report. Running it again
+    Cleaned titles and cleaned offers feed several outputs, so each is written once to the
+    store's staging area and read back. Logs the rows removed as duplicates and the data-quality report. Running it again
     on the same inputs and store adds no rows. Returns the stored titles table.
     """
     obs = Observation("clean_titles")
     titles = store.stage(jobs.clean_titles(title_rows, obs), "clean_titles")
     jobs.log_duplicates(obs.get["rows_in"], titles.count())
-    platforms = jobs.clean_platforms(offer_rows, titles)
+    # The offers joined to their titles feed the platforms table and the report.
+    platforms = store.stage(jobs.clean_platforms(offer_rows, titles), "clean_platforms")
     genre_map = jobs.genre_map_rows(titles)
     stored = load_catalog(store, titles, platforms, genre_map)
     report = data_quality_report(titles, platforms, genre_map).first()
