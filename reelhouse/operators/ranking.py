@@ -8,7 +8,8 @@ every row in one task. These helpers compute the same values with work spread ov
 * ``row_numbers`` - ROW_NUMBER over a total order: range-partition the rows on the order, number
   them inside each partition, and add the row counts of the partitions before. The numbered rows
   are written once to shared storage so the per-partition counts and the rows always agree.
-* ``neighbour`` - LAG / LEAD: an equi-join on the row number, spread evenly by hash.
+* ``neighbours`` - LAG / LEAD: a window over blocks of consecutive row numbers, each block with
+  copies of the rows at its edges.
 * ``ntile`` - NTILE from the row number and the total count.
 """
 
@@ -73,20 +74,50 @@ def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "_rn", partit
     return numbered.withColumn(out, F.col("_off") + local + 1).drop("_pid", "_off", "_mid")
 
 
+def neighbours(
+    df: DataFrame, rn: str, wanted: Sequence[tuple[int, Sequence[str], str]], same: Sequence[str] = (),
+    block: int = 1 << 20,
+) -> DataFrame:
+    """For each (offset, cols, prefix) add ``prefix + col`` from the row ``offset`` positions
+    earlier (LAG, offset > 0) or later (LEAD, offset < 0) in the 1..n numbering ``rn``.
+
+    The rows are cut into blocks of ``block`` consecutive numbers. Each block also receives copies
+    of the few rows just before and after it (as many as the largest offset), so a plain window
+    partitioned by block finds every neighbour: one shuffle for all offsets, at most ``block``
+    rows (plus the copies) in any window partition. When ``same`` is given the neighbour must
+    share those columns (a partitioned LAG over a numbering that groups them together).
+    """
+    back = max([o for o, _, _ in wanted if o > 0], default=0)
+    ahead = max([-o for o, _, _ in wanted if o < 0], default=0)
+    # A neighbour then lies at most one block away.
+    block = max(block, back, ahead, 1)
+    number = F.col(rn) - F.lit(1)
+    blk = F.floor(number / F.lit(block))
+    pos = F.pmod(number, F.lit(block))
+    targets = [F.struct(blk.alias("b"), F.lit(False).alias("h"))]
+    if back:
+        targets.append(F.when(pos >= block - back, F.struct((blk + 1).alias("b"), F.lit(True).alias("h"))))
+    if ahead:
+        targets.append(F.when(pos < ahead, F.struct((blk - 1).alias("b"), F.lit(True).alias("h"))))
+    copies = df.withColumn("_t", F.explode(F.filter(F.array(*targets), lambda t: t.isNotNull())))
+    w = Window.partitionBy(F.col("_t.b")).orderBy(rn)
+    added = []
+    for offset, cols, prefix in wanted:
+        def at(c: str) -> Column:
+            return F.lag(c, offset).over(w) if offset > 0 else F.lead(c, -offset).over(w)
+
+        match = F.lit(True)
+        for c in same:
+            match = match & at(c).eqNullSafe(F.col(c))
+        added += [F.when(match, at(c)).alias(prefix + c) for c in cols]
+    out = copies.select(*df.columns, "_t", *added)
+    return out.where(~F.col("_t.h")).drop("_t")
+
+
 def neighbour(df: DataFrame, rn: str, offset: int, cols: Sequence[str], prefix: str,
               same: Sequence[str] = ()) -> DataFrame:
-    """Add ``prefix + col`` from the row ``offset`` positions earlier (LAG) or later (negative).
-
-    When ``same`` is given the neighbour must share those columns (a partitioned LAG).
-    """
-    other = df.select(
-        (F.col(rn) + offset).alias("_nrn"),
-        *[F.col(c).alias(f"_ns_{c}") for c in same],
-        *[F.col(c).alias(prefix + c) for c in cols],
-    )
-    cond = [df[rn] == other["_nrn"]] + [df[c].eqNullSafe(other[f"_ns_{c}"]) for c in same]
-    joined = df.join(other, cond, "left")
-    return joined.drop("_nrn", *[f"_ns_{c}" for c in same])
+    """Add ``prefix + col`` from the row ``offset`` positions earlier (LAG) or later (negative)."""
+    return neighbours(df, rn, [(offset, cols, prefix)], same)
 
 
 def ntile(rn: Column, n: Column, tiles: int) -> Column:

@@ -354,11 +354,11 @@ def rolling_rating(titles: DataFrame, size: int = 3) -> DataFrame:
     out = ranking.row_numbers(dated, by_year, "_rn")
     by_type = [F.col("content_type").asc_nulls_first(), *by_year]
     out = ranking.row_numbers(out, by_type, "_trn")
-    prev = []
-    for k in range(1, size):
-        out = ranking.neighbour(out, "_rn", k, ["imdb_rating"], f"_p{k}_")
-        out = ranking.neighbour(out, "_trn", k, ["imdb_rating"], f"_t{k}_", same=["content_type"])
-        prev.append(k)
+    prev = list(range(1, size))
+    out = ranking.neighbours(out, "_rn", [(k, ["imdb_rating"], f"_p{k}_") for k in prev])
+    out = ranking.neighbours(
+        out, "_trn", [(k, ["imdb_rating"], f"_t{k}_") for k in prev], same=["content_type"]
+    )
     rating = F.col("imdb_rating")
     overall = _mean_of([rating] + [F.col(f"_p{k}_imdb_rating") for k in prev], 2)
     typed = _mean_of([rating] + [F.col(f"_t{k}_imdb_rating") for k in prev], 2)
@@ -396,8 +396,7 @@ def rating_percentiles(titles: DataFrame) -> DataFrame:
         F.col("imdb_id").asc_nulls_last(),
     ]
     out = ranking.row_numbers(ranked.withColumn("rating_percentile", pct), order, "_rn")
-    out = ranking.neighbour(out, "_rn", 1, ["title"], "_lag_", same=["content_type"])
-    out = ranking.neighbour(out, "_rn", -1, ["title"], "_lead_", same=["content_type"])
+    out = ranking.neighbours(out, "_rn", [(1, ["title"], "_lag_"), (-1, ["title"], "_lead_")], same=["content_type"])
     return out.select(
         "imdb_id", "title", "content_type", "year", "genre_primary", _rating().alias("imdb_rating"),
         "votes", "rating_percentile",

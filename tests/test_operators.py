@@ -4,10 +4,12 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators import cleaning, external, features, joins, quantiles, ranking, reports, tags
+from reelhouse.operators.scalar import attach_row
 from reelhouse.plans import jobs
 
 
@@ -242,7 +244,7 @@ def test_ranking_helpers_match_plain_windows(spark):
     order = [F.col("r").desc_nulls_last(), F.col("imdb_id")]
     mine = ranking.row_numbers(df, order, "_rn")
     mine = ranking.value_rank(mine, F.col("r"), "rk", partition=F.col("content_type"))
-    mine = mine.crossJoin(mine.agg(F.count(F.lit(1)).alias("_n"))).withColumn(
+    mine = attach_row(mine, mine.agg(F.count(F.lit(1)).alias("_n"))).withColumn(
         "tile", ranking.ntile(F.col("_rn"), F.col("_n"), 4))
     mine = ranking.neighbour(mine, "_rn", 1, ["imdb_id"], "prev_")
     w = Window.orderBy(*order)
@@ -255,6 +257,30 @@ def test_ranking_helpers_match_plain_windows(spark):
     assert sorted(mine.select(*cols).collect(), key=repr) == sorted(plain.select(*cols).collect(), key=repr)
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 1 << 20])
+def test_neighbours_across_blocks_match_lag_and_lead(spark, block):
+    rng = random.Random(5)
+    rows = [(i + 1, rng.choice(["movie", "tv_show", None]), rng.choice([None, 1.0, 2.5])) for i in range(60)]
+    df = spark.createDataFrame(rows, "_rn long, content_type string, r double")
+    mine = ranking.neighbours(df, "_rn", [(1, ["r"], "p1_"), (2, ["r"], "p2_"), (-1, ["r"], "n1_")], block=block)
+    mine = ranking.neighbours(mine, "_rn", [(2, ["r"], "s2_"), (-3, ["r"], "t3_")], same=["content_type"], block=block)
+    w = Window.orderBy("_rn")
+
+    def same_type(col):
+        return F.when(col("content_type").eqNullSafe(F.col("content_type")), col("r"))
+
+    plain = df.select(
+        "_rn", "content_type", "r",
+        F.lag("r", 1).over(w).alias("p1_r"), F.lag("r", 2).over(w).alias("p2_r"),
+        F.lead("r", 1).over(w).alias("n1_r"),
+        same_type(lambda c: F.lag(c, 2).over(w)).alias("s2_r"),
+        same_type(lambda c: F.lead(c, 3).over(w)).alias("t3_r"),
+    )
+    cols = ["_rn", "content_type", "r", "p1_r", "p2_r", "n1_r", "s2_r", "t3_r"]
+    assert mine.count() == len(rows)
+    assert sorted(mine.select(*cols).collect()) == sorted(plain.select(*cols).collect())
+
+
 def test_clean_titles_results_do_not_depend_on_partitioning(spark, sf01):
     raw = spark.read.parquet(f"{sf01}/title_rows.parquet")
     a = jobs.clean_titles(raw).collect()
