@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import taxonomy
@@ -103,13 +103,20 @@ def select_best_offers(
     key = ["external_id", "content_type", "fetched_at"]
     region_rank = F.create_map(*[x for i, r in enumerate(regions) for x in (F.lit(r), F.lit(i))])
     kind_rank = F.create_map(*[x for i, k in enumerate(kinds) for x in (F.lit(k), F.lit(i))])
-    ranked = offers.withColumn("_rr", F.try_element_at(region_rank, F.col("region"))).where(F.col("_rr").isNotNull())
-    best_region = ranked.groupBy(*key).agg(F.min("_rr").alias("_best"))
-    in_region = ranked.join(best_region, key).where(F.col("_rr") == F.col("_best"))
-    order = F.struct(F.try_element_at(kind_rank, F.col("monetization")), F.col("pos"))
-    picked = in_region.groupBy(*key, "platform").agg(
-        F.min_by(F.struct("provider_id", "monetization", "presentation", "region"), order).alias("_o")
+    has_key = F.lit(True)
+    for k in key:
+        has_key = has_key & F.col(k).isNotNull()
+    ranked = offers.where(has_key).withColumn("_rr", F.try_element_at(region_rank, F.col("region")))
+    ranked = ranked.where(F.col("_rr").isNotNull())
+    # Each platform's best offer, region first: if the platform is offered in the response's
+    # best region, this is its best offer there. Repeats of a response collapse on the map side.
+    order = F.struct("_rr", F.try_element_at(kind_rank, F.col("monetization")), F.col("pos"))
+    per_platform = ranked.groupBy(*key, "platform").agg(
+        F.min_by(F.struct("provider_id", "monetization", "presentation", "region", "_rr"), order).alias("_o")
     )
+    # At most one row per platform of a response, so this window stays small per key.
+    best_region = F.min("_o._rr").over(Window.partitionBy(*key))
+    picked = per_platform.withColumn("_best", best_region).where(F.col("_o._rr") == F.col("_best"))
     return picked.select(
         *key, "platform", "_o.provider_id", "_o.monetization", "_o.presentation", "_o.region"
     )
