@@ -295,12 +295,21 @@ def _exports(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def _adapted(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+    """Both import layouts in the common form, written once per version of the two tables.
+
+    The enrichment's vote-quantile passes then scan these rows instead of re-reading and
+    re-adapting both exports for each pass.
+    """
     from reelhouse.operators import external
 
-    scored, listed = _exports(spark, folder)
-    return external.adapt_scored_catalog(scored, keep=keep).unionByName(
-        external.adapt_listed_catalog(listed, keep=keep)
-    )
+    def build() -> DataFrame:
+        scored, listed = _exports(spark, folder)
+        return external.adapt_scored_catalog(scored, keep=keep).unionByName(
+            external.adapt_listed_catalog(listed, keep=keep)
+        )
+
+    name = "-".join(["adapted_imports", *keep])
+    return prepared_table(spark, folder, ["scored_catalog", "listed_catalog"], name, build)
 
 
 def _enriched(spark: SparkSession, folder: str, keep=()) -> DataFrame:
