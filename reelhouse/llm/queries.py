@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import line_dedup, quality_rules, sharding
+from reelhouse.llm import line_dedup, quality_rules, sharding, substring_dedup
 from reelhouse.llm.columns import text_or_empty
 
 
@@ -13,6 +13,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words repeat an earlier document's passages, and a digest of the rest."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by its language's and source's usual range of simple text measures."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"))
