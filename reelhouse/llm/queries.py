@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import line_dedup, quality_rules, sharding, substring_dedup
+from reelhouse.llm import jaccard_join, line_dedup, quality_rules, sharding, substring_dedup
 from reelhouse.llm.columns import text_or_empty
 
 
@@ -41,3 +41,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id it reaches over near-duplicate links."""
+    return jaccard_join.near_duplicate_groups(_table(spark, folder, "documents"))
