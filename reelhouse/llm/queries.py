@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import jaccard_join, line_dedup, quality_rules, sharding, substring_dedup
+from reelhouse.llm import (
+    jaccard_join,
+    line_dedup,
+    packing,
+    quality_rules,
+    sharding,
+    substring_dedup,
+)
 from reelhouse.llm.columns import text_or_empty
 
 
@@ -29,6 +38,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
 
 
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2048 ids, with a checksum of them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(docs, tokenizer, length=2048)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), length=2048)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into as few training sequences as can be."""
+    return packed_documents(_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of equal row counts, each a compact region of language, source and length."""
     text = text_or_empty(F.col("text"))
