@@ -19,3 +19,13 @@ def into_blocks(docs: DataFrame, blocks: int, key: str = "doc_id", text: str = "
     return docs.select(
         F.pmod(F.xxhash64(ids), F.lit(blocks)).cast("int").alias("block"),
         ids.alias("doc_id"), F.encode(F.col(text), "UTF-8").alias("text"))
+
+
+def text_portions(ids: list, texts: list[bytes | None], size: int):
+    """(ids, texts) in runs of about ``size`` bytes of text, so that a task's arrays stay small."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or b"")
+        if held >= size or i == len(texts) - 1:
+            yield ids[start:i + 1], texts[start:i + 1]
+            start, held = i + 1, 0

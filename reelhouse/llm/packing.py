@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.blocks import text_portions
 from reelhouse.llm.words import ranges, split_words
 from reelhouse.session import stage
 
@@ -70,18 +71,6 @@ def _tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def _portions(ids: list, texts: list):
-    """Runs of documents with a few megabytes of text, so that arrays stay small."""
-    a = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or b"")
-        if size >= TEXT_BYTES:
-            yield ids[a:i + 1], texts[a:i + 1]
-            a, size = i + 1, 0
-    if a < len(texts):
-        yield ids[a:], texts[a:]
-
-
 def token_pieces(
     docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -97,7 +86,7 @@ def token_pieces(
 
     def cut(batches):
         for batch in batches:
-            for names, texts in _portions(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for names, texts in text_portions(batch.column(0).to_pylist(), batch.column(1).to_pylist(), TEXT_BYTES):
                 ids, first = _tokens(tokenizer).encode(texts, end)
                 total = np.diff(first)
                 pieces = -(-total // length)
