@@ -69,12 +69,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", keep_emptied: bool = True
+) -> DataFrame:
     """``docs`` with each repeated three-line passage kept only where it stands first.
 
     First means the smallest ``key``, then the highest place in the text. The other columns, also
     ones with the names used in here, pass through unchanged, and so does every row: a document
-    whose lines all stand earlier is left with an empty text. A text of fewer than three lines, a
+    whose lines all stand earlier is left with an empty text, or goes if ``keep_emptied`` is false. A text of fewer than three lines, a
     null text and a row with a null key stay as they are. Rows that share a key count as one
     document.
     """
@@ -83,6 +85,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines"))
     cut = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     joined = docs.join(marked, F.col(key) == F.col("__doc"), "left")
+    if not keep_emptied:
+        joined = joined.where(F.col("__lines").isNull() | has_word(cut))
     return joined.select(*[
         F.when(F.col("__lines").isNull(), F.col(c)).otherwise(cut).alias(c) if c == text else F.col(f"`{c}`")
         for c in docs.columns

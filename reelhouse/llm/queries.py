@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import (
@@ -12,13 +12,19 @@ from reelhouse.llm import (
     jaccard_join,
     line_dedup,
     packing,
+    quality_classifier,
     quality_rules,
     sharding,
     substring_dedup,
+    toxicity,
 )
 from reelhouse.llm.columns import text_or_empty
 
 
+QUALITY_LIMIT = 0.7
+TOXIC_LIMIT = 0.5
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -73,3 +79,32 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold the question and answer of a benchmark item, with the item."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id's digits; one fold is held out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, by a grammar learned outside the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    grammar = toxicity.learn_grammar(docs, _table(spark, folder, "labels"), _fold(5) != 0)
+    scored = docs.select("doc_id", toxicity.toxicity_score(grammar)("text").alias("score"))
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= TOXIC_LIMIT).cast("int").alias("predicted"))
+
+
+def quality_network(docs: DataFrame, labels: DataFrame) -> quality_classifier.ByteNetwork:
+    """The quality network, trained outside its held-out fold."""
+    return quality_classifier.train_quality_network(docs, labels, _fold(4) != 2)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, by a network trained outside the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    network = quality_network(docs, _table(spark, folder, "labels"))
+    scored = docs.select("doc_id", quality_classifier.quality_score(network)("text").alias("score"))
+    return scored.select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_LIMIT).cast("int").alias("predicted"))
