@@ -12,6 +12,7 @@ from reelhouse.llm import (
     jaccard_join,
     line_dedup,
     packing,
+    page_text,
     quality_classifier,
     quality_rules,
     sharding,
@@ -81,6 +82,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text, without what its site repeats around it."""
+    texts = page_text.extract_page_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id's digits; one fold is held out of training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
