@@ -10,22 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values are summed as decimal(27,3) and counts held as decimal(10,0): their quotient then keeps
-# 14 decimal places, so rounding it once to 2 places is exact for any realistic row count.
+# Values are summed as decimal(27,3) and counts held as decimal(19,0), wide enough for any bigint.
+# Their quotient keeps 14 decimal places and is rounded once.
 _VALUE_TYPE = "decimal(17,3)"
 _SUM_TYPE = "decimal(27,3)"
-_COUNT_TYPE = "decimal(10,0)"
+_COUNT_TYPE = "decimal(19,0)"
 
 
 def as_decimal(col: Column, scale: int = 6) -> Column:
     return col.cast(f"decimal({24 + scale},{scale})")
 
 
-def round_half_up(col: Column, places: int) -> Column:
-    """Round a double or decimal half away from zero, returned as double."""
-    return F.round(as_decimal(col), places).cast("double")
-
-
 def exact_mean(col: Column, places: int) -> Column:
     """Mean of the non-null values, computed in decimal and rounded once, as a double.
 
@@ -52,7 +47,7 @@ def mean_of_parts(total: Column, n: Column, places: int) -> Column:
 def exact_pct(part: Column, whole: Column, places: int = 1) -> Column:
     """100 * part / whole, rounded half away from zero; null when whole is 0 or null."""
     num = (part.cast("decimal(20,0)") * F.lit(100)).cast("decimal(22,0)")
-    return F.round(F.try_divide(num, whole.cast("decimal(12,0)")), places).cast("double")
+    return F.round(F.try_divide(num, whole.cast("decimal(19,0)")), places).cast("double")
 
 
 def rint_places(col: Column, places: int) -> Column:

@@ -24,19 +24,3 @@ def store_key(col: Column | str) -> Column:
     """The value as the store compares it: ignoring case and accents."""
     c = F.col(col) if isinstance(col, str) else col
     return F.collate(c, STORE_COLLATION)
-
-
-def binary(col: Column | str) -> Column:
-    """The value compared by code point (the default collation)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.collate(c, "UTF8_BINARY")
-
-
-def blank_to_null(col: Column) -> Column:
-    """Null for an empty string, else the value."""
-    return F.when(col == "", F.lit(None)).otherwise(col)
-
-
-def is_sentinel(col: Column, *values: str) -> Column:
-    """True when the value equals one of ``values`` ignoring case."""
-    return F.lower(col).isin([v.lower() for v in values])

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from reelhouse import taxonomy
 from reelhouse.functions.text import utrim
+from reelhouse.operators.scalar import value_of_group
 
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -26,18 +27,19 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return best.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
-def title_first_order() -> list[Column]:
+def title_first_order(df: DataFrame) -> list[Column]:
     """Order that picks the first scraped row: lowest rank, lowest id (null last), earliest.
 
-    Rows still tied are broken on their remaining values (nulls first) so reruns agree.
+    Rows still tied are broken on ``row_order`` if they carry one, then on their remaining values
+    (nulls first), so reruns agree.
     """
-    rest = ["imdb_rating", "votes", "runtime_min", "genres", "certificate", "plot"]
+    rest = [c for c in ("row_order",) if c in df.columns] + ["imdb_rating", "votes", "runtime_min", "genres", "certificate", "plot"]
     return [F.col("rank"), F.col("imdb_id").isNull(), F.col("imdb_id"), F.col("scraped_at"), *[F.col(c) for c in rest]]
 
 
 def dedupe_titles(title_rows: DataFrame) -> DataFrame:
     """First scraped row per raw (title, year, content_type), compared exactly."""
-    return dedupe_keep_first(title_rows, ["title", "year", "content_type"], title_first_order())
+    return dedupe_keep_first(title_rows, ["title", "year", "content_type"], title_first_order(title_rows))
 
 
 def coerce_numeric(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
@@ -60,17 +62,6 @@ def coerce_numeric(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
     return out
 
 
-def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace nulls (and NaN in doubles) with the given default per column."""
-    out = df
-    for name, value in values.items():
-        c = F.col(name)
-        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-            c = F.nanvl(c, F.lit(None))
-        out = out.withColumn(name, F.coalesce(c, F.lit(value)).cast(df.schema[name].dataType))
-    return out
-
-
 def impute_median(df: DataFrame, col: str) -> DataFrame:
     """Fill nulls in ``col`` with the exact median of its non-null values.
 
@@ -87,11 +78,8 @@ def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
 
     A group with no values stays null; a row whose group key is null keeps its value.
     """
-    med = df.groupBy(by).agg(F.round(F.median(col), 6).alias("_median")).where(F.col(by).isNotNull())
-    filled = df.join(med, on=by, how="left").withColumn(
-        col, F.coalesce(F.col(col), F.col("_median"))
-    )
-    return filled.select(*df.columns)
+    med = df.groupBy(by).agg(F.round(F.median(col), 6).alias("_median"))
+    return df.withColumn(col, F.coalesce(F.col(col), value_of_group(med, by, "_median", F.col(by))))
 
 
 def certificate_standard(col: Column, aliases: Mapping[str, str] = taxonomy.CERTIFICATE_ALIASES) -> Column:

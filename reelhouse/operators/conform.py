@@ -55,7 +55,7 @@ def titles_storage_form(df: DataFrame) -> DataFrame:
         storage_int(F.col("runtime_min")).alias("runtime_min"),
         "runtime_category", "genres", "genre_primary", "certificate", "plot",
         F.col("rank").cast("int").alias("rank"),
-        F.current_timestamp().alias("created_at"),
+        F.current_timestamp().alias("created_at"), *[c for c in ("row_order",) if c in df.columns],
     )
 
 
@@ -67,10 +67,11 @@ def conform_titles(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     its content_type or popularity_tier is outside the allowed values, or a number is outside its
     storage range; such rows are returned only in the rejects frame.
     """
-    base = _no_nan(titles.select(*schemas.TITLE_COLUMNS))
+    order = [c for c in ("row_order",) if c in titles.columns]  # to choose between rows that share an id
+    base = _no_nan(titles.select(*schemas.TITLE_COLUMNS, *order))
     checked = base.withColumn("reason", title_reject_reason(base))
     passing = titles_storage_form(checked.where(F.col("reason").isNull()))
-    rejects = checked.where(F.col("reason").isNotNull()).withColumn("rejected_at", F.current_timestamp())
+    rejects = checked.where(F.col("reason").isNotNull()).withColumn("rejected_at", F.current_timestamp()).drop(*order)
     return passing, rejects
 
 

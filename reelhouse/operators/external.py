@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from reelhouse import taxonomy
 from reelhouse.functions.genres import primary_of_standard, standardize
 from reelhouse.functions.text import utrim
-from reelhouse.operators import features, tags
+from reelhouse.operators import cleaning, features, tags
+from reelhouse.sources.csv_files import header_of, read_csv_records
+
+log = logging.getLogger(__name__)
 
 ADAPTED_COLUMNS = [
     "imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "runtime_min", "genres",
@@ -107,10 +111,10 @@ def adapt_listed_catalog(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _finish(rows, keep)
 
 
-def read_external_catalog(tables: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame | None:
+def read_external_catalog(tables: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Adapted rows of every export, each adapted by the layout its headers show.
 
-    Tables of an unknown layout contribute nothing. Returns None when no table is recognised.
+    Tables of an unknown layout contribute nothing; without any other the result is empty.
     """
     out = None
     for t in tables:
@@ -123,16 +127,37 @@ def read_external_catalog(tables: Sequence[DataFrame], keep: Sequence[str] = ())
         else:
             continue
         out = part if out is None else out.unionByName(part)
+    if out is None:
+        wanted = dict.fromkeys(["id", "title", "type", "release_year", "imdb_score", "imdb_votes", "runtime", "genres",
+                                "age_certification", "file_name", *keep])
+        out = adapt_scored_catalog(tables[0].select(*[F.lit(None).cast("string").alias(c) for c in wanted]), keep=keep)
     return out
 
 
-def read_export_files(spark, paths: Sequence[str]) -> list[DataFrame]:
-    """Read header CSV exports, one frame per path, each row tagged with its ``file_name``."""
-    frames = []
-    for p in paths:
-        df = spark.read.csv(p, header=True, escape='"', multiLine=True)
-        frames.append(df.withColumn("file_name", F.col("_metadata.file_name")))
-    return frames
+# Columns of the two export layouts, and the types of those that hold numbers.
+LAYOUTS = {
+    "scored": ["id", "title", "type", "release_year", "age_certification", "runtime", "genres", "imdb_score", "imdb_votes"],
+    "listed": ["show_id", "type", "title", "release_year", "rating", "listed_in"],
+}
+NUMBERS = {"release_year": "int", "runtime": "double", "imdb_score": "double", "imdb_votes": "bigint"}
+
+
+def read_export_files(files: DataFrame) -> DataFrame:
+    """Adapted rows of third-party exports given as the text of whole CSV files.
+
+    Each file's header tells its layout. A warning names every file of neither layout, and those
+    files give no rows. Text that is no number counts as missing.
+    """
+    header = header_of(F.col("content"))
+    known = files.withColumn("layout", F.when(F.array_contains(header, "imdb_score"), "scored").when(
+        F.array_contains(header, "listed_in"), "listed"))
+    for row in known.where("layout is null").select("file_id", "file_name").toLocalIterator():
+        log.warning("export %s (%s) has no known layout", row.file_name, row.file_id)
+    parts = []
+    for layout, adapt in (("scored", adapt_scored_catalog), ("listed", adapt_listed_catalog)):
+        rows = read_csv_records(known.where(F.col("layout") == layout), LAYOUTS[layout])
+        parts.append(adapt(cleaning.coerce_numeric(rows, NUMBERS)))
+    return parts[0].unionByName(parts[1])
 
 
 def sample_per_file(df: DataFrame, id_col: str, n: int, seed: str = "42") -> DataFrame:

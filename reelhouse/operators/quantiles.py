@@ -1,12 +1,9 @@
-"""Exact quantiles that never gather a column's distinct values into one task.
+"""Exact quantiles that never gather a column into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of the column in one aggregation buffer,
-which is fine for bounded domains (ratings, runtimes) but not for vote counts on a very large
-catalogue. Here an approximate pass (``percentile_approx``, whose rank error is bounded by
-1 / accuracy) brackets each target rank; a second pass counts the rows below each bracket and
-keeps only the distinct values inside it, a small table whose size is bounded by the accuracy.
-The exact order statistics are then read off that table. If a bracket ever misses its rank the
-job fails loudly instead of returning a wrong value.
+The rows are counted per distinct value and the counts range-partitioned by value, so that each task
+sums up a short run of the order. Adding the totals of the partitions before gives every value's
+positions, from which the wanted order statistics are read. The same steps serve any number of
+rows; the only table handled by one task has one row per partition.
 """
 
 from __future__ import annotations
@@ -17,17 +14,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.scalar import attach_row
+from reelhouse.session import stage
 
 _EXACT = "decimal(38,6)"
 
 
 def exact_quantiles(
-    df: DataFrame,
-    col: str,
-    probs: Sequence[str | Decimal] = ("0.33", "0.66"),
-    accuracy: int = 100_000,
-    names: Sequence[str] | None = None,
+    df: DataFrame, col: str, probs: Sequence[str | Decimal] = ("0.33", "0.66"), names: Sequence[str] | None = None
 ) -> DataFrame:
     """One row: ``n`` (non-null values) and, per p, the linearly interpolated quantile.
 
@@ -35,85 +28,32 @@ def exact_quantiles(
     interpolates between the values at floor(h) and ceil(h), in exact decimal arithmetic.
     Columns are named ``names`` (default q0, q1, ...), typed decimal(38,6); null when n = 0.
     """
-    ps = [Decimal(str(p)) for p in probs]
-    names = list(names) if names else [f"q{i}" for i in range(len(ps))]
-    margin = Decimal(5) / Decimal(accuracy)
-    brackets: list[float] = []
-    for p in ps:
-        brackets += [float(max(Decimal(0), p - margin)), float(min(Decimal(1), p + margin))]
-
+    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     values = df.select(F.col(col).cast("decimal(38,0)").alias("v")).where(F.col("v").isNotNull())
-
-    # Below this many rows a bracket of p +/- margin can be narrower than one rank, so the whole
-    # range is used instead; the table of distinct values is then at most this large.
-    small = int(2 / margin) + 1
-    approx = values.agg(
-        F.count("v").alias("n"),
-        F.min("v").alias("_min"),
-        F.max("v").alias("_max"),
-        F.percentile_approx(F.col("v").cast("double"), brackets, accuracy).alias("_b"),
+    # Written once, so that the partition totals and the sums inside the partitions agree.
+    counts = stage(
+        values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).repartitionByRange("v").select(
+            "v", "c", F.spark_partition_id().alias("part")), "value-counts")
+    order = Window.orderBy("part")
+    totals = counts.groupBy("part").agg(F.sum("c").alias("size")).select(
+        F.col("part").alias("_part"),
+        (F.sum("size").over(order) - F.col("size")).alias("before"),
+        F.sum("size").over(Window.partitionBy()).alias("n"),
     )
-    tiny = F.col("n") < small
-    stats_cols = [F.col("n")]
-    for i, p in enumerate(ps):
-        h = (F.col("n") - 1).cast("decimal(20,0)") * F.lit(p)
-        stats_cols += [
-            F.floor(h).cast("long").alias(f"klo{i}"),
-            F.ceil(h).cast("long").alias(f"khi{i}"),
-            (h - F.floor(h)).cast("decimal(20,6)").alias(f"frac{i}"),
-            F.when(tiny, F.col("_min"))
-            .otherwise(F.element_at("_b", 2 * i + 1).cast("decimal(38,0)"))
-            .alias(f"lo{i}"),
-            F.when(tiny, F.col("_max"))
-            .otherwise(F.element_at("_b", 2 * i + 2).cast("decimal(38,0)"))
-            .alias(f"hi{i}"),
-        ]
-    stats = approx.select(*stats_cols)
-
-    # One pass over the values: in-bracket values are counted per distinct value, and every row
-    # adds to the count below each bracket. The result has one row per distinct in-bracket value
-    # plus one for all other values, so it is bounded by the accuracy, not by n.
-    joined = attach_row(values, stats)
-    in_any = F.lit(False)
-    below_aggs = []
-    for i in range(len(ps)):
-        in_any = in_any | F.col("v").between(F.col(f"lo{i}"), F.col(f"hi{i}"))
-        below_aggs.append(F.count_if(F.col("v") < F.col(f"lo{i}")).alias(f"_below{i}"))
-    buckets = joined.groupBy(F.when(in_any, F.col("v")).alias("_key")).agg(
-        F.count(F.lit(1)).alias("c"), *below_aggs
-    )
-
-    everything = Window.partitionBy()
-    w = attach_row(buckets, stats)
-    for i in range(len(ps)):
-        w = w.withColumn(f"below{i}", F.sum(f"_below{i}").over(everything))
-    w = w.where(F.col("_key").isNotNull()).withColumnRenamed("_key", "v")
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picks = []
-    for i in range(len(ps)):
-        inside = F.col("v").between(F.col(f"lo{i}"), F.col(f"hi{i}"))
-        cnt = F.when(inside, F.col("c")).otherwise(0)
-        w = w.withColumn(f"end{i}", F.col(f"below{i}") + F.sum(cnt).over(ordered))
-        w = w.withColumn(f"start{i}", F.col(f"end{i}") - cnt)
-        for side in ("lo", "hi"):
-            k = F.col(f"k{side}{i}")
-            hit = inside & (F.col(f"start{i}") <= k) & (k < F.col(f"end{i}"))
-            picks.append(F.max(F.when(hit, F.col("v"))).alias(f"{side}v{i}"))
-    chosen = w.agg(*picks)
-    result = attach_row(chosen, stats.select("n", *[f"frac{i}" for i in range(len(ps))]))
-
-    out = [F.col("n")]
-    for i, name in enumerate(names):
-        lo_v, hi_v = F.col(f"lov{i}"), F.col(f"hiv{i}")
-        q = (lo_v + (hi_v - lo_v) * F.col(f"frac{i}")).cast(_EXACT)
-        missing = (lo_v.isNull() | hi_v.isNull()) & (F.col("n") > 0)
-        out.append(
-            F.when(missing, F.raise_error(F.lit(f"quantile bracket missed for {col}")))
-            .otherwise(F.when(F.col("n") > 0, q))
-            .cast(_EXACT)
-            .alias(name)
-        )
-    return result.select(*out)
+    inside = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("inside", F.sum("c").over(inside)).join(
+        F.broadcast(totals), F.col("part") == F.col("_part")).withColumn("end", F.col("before") + F.col("inside"))
+
+    found = [F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n")]
+    for i, p in enumerate(probs):
+        at = (F.col("n") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))
+        for side, place in (("low", F.floor(at)), ("high", F.ceil(at))):
+            hit = (F.col("end") - F.col("c") <= place) & (place < F.col("end"))
+            found.append(F.max(F.when(hit, F.col("v"))).alias(f"{side}{i}"))
+        found.append(F.max((at - F.floor(at)).cast("decimal(20,6)")).alias(f"rest{i}"))
+    return placed.agg(*found).select("n", *[
+        (F.col(f"low{i}") + (F.col(f"high{i}") - F.col(f"low{i}")) * F.col(f"rest{i}")).cast(_EXACT).alias(name)
+        for i, name in enumerate(names)])
 
 
 def approx_quantiles(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import exact_mean, exact_pct, mean_of_parts, mean_parts
 from reelhouse.functions.text import store_key
 from reelhouse.operators import ranking
-from reelhouse.operators.scalar import attach_row
+from reelhouse.operators.scalar import attach_row, value_of_group
 
 UNKNOWN = "Unknown"
 
@@ -210,7 +210,8 @@ def platform_kpis(platforms: DataFrame) -> DataFrame:
         F.count_distinct("imdb_id").alias("total_titles"),
         exact_mean(F.col("imdb_rating"), 2).alias("avg_rating"),
         exact_mean(F.col("vote_weighted_score"), 2).alias("avg_weighted_score"),
-        F.count_distinct(store_key("genre_primary")).alias("genre_diversity"),
+        # Genres are few, so a set per group is small and no row is copied for a second distinct count.
+        F.size(F.array_distinct(F.transform(F.collect_set("genre_primary"), store_key))).cast("bigint").alias("genre_diversity"),
         F.sum("is_recent").cast("bigint").alias("recent_titles"),
     )
     total = _grand_total("total_titles")
@@ -302,7 +303,8 @@ def _with_title_ranks(titles: DataFrame) -> DataFrame:
 
 
 def rank_titles(titles: DataFrame) -> DataFrame:
-    out = _with_title_ranks(titles)
+    out = _with_title_ranks(titles.select(
+        "imdb_id", "title", "content_type", "year", "imdb_rating", "votes", "vote_weighted_score"))
     return out.select(
         "imdb_id", "title", "content_type", "year", _rating().alias("imdb_rating"), "votes",
         F.col("vote_weighted_score").cast("double").alias("vote_weighted_score"),
@@ -321,7 +323,7 @@ def rank_within_genre(titles: DataFrame) -> DataFrame:
 
 
 def vw_titles_enriched(titles: DataFrame, view: str = "vw_titles_enriched") -> DataFrame:
-    out = _with_title_ranks(titles)
+    out = _with_title_ranks(titles.drop("genres", "plot", "rank", "created_at"))
     out = ranking.value_rank(out, F.col("imdb_rating"), "rank_in_genre", partition=store_key("genre_primary"))
     out = out.select(
         "imdb_id", "title", "content_type", "year", "era", "decade", "is_recent",
@@ -377,17 +379,17 @@ def rating_percentiles(titles: DataFrame) -> DataFrame:
     rating) and ``next_higher_title`` the row after: the names are swapped on purpose, as in the
     report this reproduces.
     """
+    titles = titles.select("imdb_id", "title", "content_type", "year", "genre_primary", "imdb_rating", "votes")
     ranked = ranking.value_rank(
         titles, F.col("imdb_rating"), "_r", partition=F.col("content_type"), descending=False
     )
-    sizes = titles.groupBy("content_type").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.join(sizes, ranked["content_type"].eqNullSafe(sizes["content_type"]), "left").drop(
-        sizes["content_type"]
-    )
+    kind = F.coalesce(F.col("content_type"), F.lit(""))
+    sizes = titles.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = ranked.withColumn("_n", value_of_group(sizes, "kind", "n", kind))
     pct = F.when(
         F.col("_n") == 1, F.lit(0.0)
     ).otherwise(
-        F.round(((F.col("_r") - 1) * 100).cast("decimal(20,0)") / (F.col("_n") - 1).cast("decimal(12,0)"), 1)
+        F.round(((F.col("_r") - 1) * 100).cast("decimal(20,0)") / (F.col("_n") - 1).cast("decimal(19,0)"), 1)
         .cast("double")
     )
     order = [
@@ -423,10 +425,7 @@ def genre_era_change(titles: DataFrame, chronological: bool = False) -> DataFram
     g = known.groupBy(store_key("genre_primary").alias("_g"), store_key("era").alias("_e")).agg(
         F.min("genre_primary").alias("genre"),
         F.min("era").alias("era"),
-        F.round(
-            F.try_divide(F.sum(F.col("imdb_rating").cast("decimal(17,3)")).cast("decimal(27,3)"),
-                         F.count("imdb_rating").cast("decimal(10,0)")), 2
-        ).alias("_avg"),
+        exact_mean(F.col("imdb_rating"), 2).cast("decimal(17,2)").alias("_avg"),
         F.count(F.lit(1)).alias("title_count"),
     )
     era_order = F.col("era")
@@ -477,11 +476,6 @@ def hidden_gems(titles: DataFrame, min_rating: float = 8.5, k: int = 10) -> Data
     )
 
 
-def value_counts(df: DataFrame, col: str, name: str = "cnt") -> DataFrame:
-    """Rows per value (nulls kept as a value), largest first."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name)).orderBy(F.desc(name), F.asc_nulls_first(col))
-
-
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One (tbl, rows) row per table."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("tbl"), "rows") for name, df in tables.items()]

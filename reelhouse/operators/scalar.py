@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,14 @@ def attach_row(df: DataFrame, stats: DataFrame, prefix: str = "") -> DataFrame:
     return df.withColumn("_row", packed).select(
         *[F.col(c) for c in df.columns], *[F.col("_row")[c].alias(prefix + c) for c in cols]
     )
+
+
+def value_of_group(groups: DataFrame, key: str, value: str, of: Column) -> Column:
+    """The ``value`` that ``groups`` holds for the key ``of``; null for an absent or null key.
+
+    For tables with one row for each of a handful of keys (content types). They reach every row as
+    one map, so the rows are not shuffled by a key that only takes a few values.
+    """
+    entries = F.collect_list(F.struct(key, value))
+    lookup = groups.where(F.col(key).isNotNull()).agg(F.map_from_entries(entries).alias("_lookup")).scalar()
+    return F.try_element_at(lookup, of)

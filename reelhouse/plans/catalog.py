@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import exact_mean
@@ -17,12 +19,13 @@ from reelhouse.sources.store import CatalogStore
 log = logging.getLogger(__name__)
 
 
-def films_first_order() -> list[Column]:
+def films_first_order(df: DataFrame | None = None) -> list[Column]:
     """Among rows sharing an id: films before shows, then lowest rank.
 
-    Rows still tied are broken on their remaining values (nulls first) so reruns agree.
+    Rows still tied are broken on ``row_order`` if ``df`` carries one, then on their remaining values
+    (nulls first), so reruns agree.
     """
-    rest = ["title", "year", "imdb_rating", "votes", "runtime_min", "genres", "certificate", "plot"]
+    rest = [c for c in ("row_order",) if df is not None and c in df.columns] + ["title", "year", "imdb_rating", "votes", "runtime_min", "genres", "certificate", "plot"]
     return [F.col("content_type") != F.lit("movie"), F.col("rank"), *[F.col(c) for c in rest]]
 
 
@@ -69,14 +72,17 @@ def append_new_children(store: CatalogStore, name: str, rows: DataFrame, key: st
     store.append(name, fresh)
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame, written: str) -> DataFrame:
+    """The rows that ``stored`` lacks, comparing all values but the time they were ``written``."""
+    values = [c for c in rows.columns if c != written]
+    known = stored.select(*[F.col(c).alias(f"_{c}") for c in values])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values])
+    return rows.join(known, same, "left_anti")
+
+
 def append_rejects(store: CatalogStore, rejects: DataFrame) -> None:
     """Append rejected title rows not already recorded (compared on all their values)."""
-    value_cols = [c for c in rejects.columns if c != "rejected_at"]
-    digest = F.xxhash64(*value_cols)
-    stored = store.read("title_rejects")
-    known = stored.select(F.xxhash64(*value_cols).alias("_h")).distinct()
-    fresh = rejects.withColumn("_h", digest).join(known, "_h", "left_anti").drop("_h")
-    store.append("title_rejects", fresh)
+    store.append("title_rejects", _not_stored(rejects, store.read("title_rejects"), "rejected_at"))
 
 
 def load_catalog(
@@ -93,7 +99,7 @@ def load_catalog(
     """
     store.create_tables_if_absent()
     passing, rejects = conform.conform_titles(titles)
-    insert_if_absent(store, "titles", passing, "imdb_id", title_order or films_first_order())
+    insert_if_absent(store, "titles", passing, "imdb_id", title_order or films_first_order(passing))
     append_new_children(store, "platforms", conform.platforms_storage_form(platforms))
     append_new_children(store, "genre_map", conform.genre_map_storage_form(genre_map))
     append_rejects(store, rejects)
@@ -107,9 +113,7 @@ def build_catalog(store: CatalogStore, title_rows: DataFrame, offer_rows: DataFr
     store's staging area and read back. Logs the rows removed as duplicates and the data-quality report. Running it again
     on the same inputs and store adds no rows. Returns the stored titles table.
     """
-    obs = Observation("clean_titles")
-    titles = store.stage(jobs.clean_titles(title_rows, obs), "clean_titles")
-    jobs.log_duplicates(obs.get["rows_in"], titles.count())
+    titles = store.stage(jobs.clean_titles(title_rows), "clean_titles")
     # The offers joined to their titles feed the platforms table and the report.
     platforms = store.stage(jobs.clean_platforms(offer_rows, titles), "clean_platforms")
     genre_map = jobs.genre_map_rows(titles)
@@ -122,31 +126,31 @@ def build_catalog(store: CatalogStore, title_rows: DataFrame, offer_rows: DataFr
 def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_titles: DataFrame) -> DataFrame:
     """Merge enriched import rows (with ``file_name``) into the stored catalogue.
 
-    Imports whose trimmed, lower-cased title is already known are skipped. Of the rest each
-    imdb_id not yet stored is inserted once (the row from the file name that sorts first wins),
-    in storage form, as a new snapshot of ``titles``; its platform row and genre rows are
-    appended. Rows breaking the schema go to ``title_rejects``. Rerunning adds nothing.
+    Imports whose trimmed, lower-cased title is already known are skipped, and rows breaking the
+    schema go to ``title_rejects``. Of the rest each imdb_id not yet stored is inserted once (the
+    row from the file name that sorts first wins), in storage form, as a new snapshot of
+    ``titles``; its platform row and genre rows are appended before that. A merge that was stopped
+    is completed by running it again, and running it once more adds nothing.
     """
     from reelhouse.operators import external, joins
     from reelhouse.operators.conform import (
-        conform_titles, genre_map_storage_form, platforms_storage_form,
+        conform_titles, genre_map_storage_form, platforms_storage_form, title_reject_reason,
     )
 
     store.create_tables_if_absent()
     fresh = joins.exclude_known_titles(incoming, known_titles)
-    # The de-duplicated imports feed four writes (titles, platforms, genre rows, rejects).
-    winners = store.stage(cleaning.dedupe_keep_first(fresh, ["imdb_id"], [F.col("file_name")]), "merge_winners")
-    passing, rejects = conform_titles(winners)
+    fresh = store.stage(fresh.withColumn("_reason", title_reject_reason(fresh)), "merge_imports")
     stored = store.read("titles")
-    new_titles = passing.join(stored.select("imdb_id"), "imdb_id", "left_anti")
-    staged = store.stage(new_titles, "merge_new_titles")
-    store.write_snapshot("titles", stored.unionByName(staged))
-    inserted = winners.join(staged.select("imdb_id"), "imdb_id", "left_semi")
-    store.append("platforms", platforms_storage_form(
-        external.derive_platform_rows(inserted).withColumn("presentation", F.lit(None).cast("string"))
-    ))
-    store.append("genre_map", genre_map_storage_form(external.import_genre_rows(inserted)))
-    append_rejects(store, rejects.drop("file_name") if "file_name" in rejects.columns else rejects)
+    first = cleaning.dedupe_keep_first(
+        fresh.where("_reason is null").join(stored.select("imdb_id"), "imdb_id", "left_anti"),
+        ["imdb_id"], [F.col("file_name"), *[F.col(c) for c in ("title", "year", "votes", "genres", "platform")]])
+    # The chosen imports feed three writes. Titles come last: they mark an import as merged.
+    inserted = store.stage(first, "merge_inserted")
+    append_new_children(store, "platforms", platforms_storage_form(
+        external.derive_platform_rows(inserted).withColumn("presentation", F.lit(None).cast("string"))))
+    append_new_children(store, "genre_map", genre_map_storage_form(external.import_genre_rows(inserted)))
+    append_rejects(store, conform_titles(fresh.where("_reason is not null"))[1])
+    store.write_snapshot("titles", stored.unionByName(conform_titles(inserted)[0]))
     return store.read("titles")
 
 
@@ -192,8 +196,9 @@ def repair_genres(store: CatalogStore, title_rows: DataFrame) -> DataFrame:
 def replace_children(store: CatalogStore, name: str, changes: DataFrame, key: str = "imdb_id") -> None:
     """Replace all stored child rows of every key present in ``changes`` with the change rows.
 
-    Rows of other keys stay as they are, repeats included; null keys never match. The result is
-    written as the table's next snapshot, so applying the same changes twice gives the same table.
+    Rows of other keys stay as they are, repeats included. Null keys never match: a change row without
+    a key is added unless the table already has it. The result is written as the table's next
+    snapshot, so applying the same changes twice gives the same table.
     """
     from reelhouse.operators.conform import platforms_storage_form
 
@@ -201,5 +206,7 @@ def replace_children(store: CatalogStore, name: str, changes: DataFrame, key: st
     rows = platforms_storage_form(changes) if name == "platforms" else changes
     staged = store.stage(rows, f"{name}_changes")
     keys = staged.select(key).where(F.col(key).isNotNull()).distinct()
-    kept = store.read(name).join(keys, key, "left_anti")
-    store.write_snapshot(name, kept.unionByName(staged))
+    stored = store.read(name)
+    without_key = _not_stored(staged.where(F.col(key).isNull()), stored.where(F.col(key).isNull()), "created_at")
+    kept = stored.join(keys, key, "left_anti")
+    store.write_snapshot(name, kept.unionByName(staged.where(F.col(key).isNotNull())).unionByName(without_key))

@@ -14,40 +14,35 @@ from reelhouse.session import stage
 log = logging.getLogger(__name__)
 
 
-def kept_title_rows(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def kept_title_rows(raw: DataFrame) -> DataFrame:
     """The first scraped row per raw (title, year, content_type), null votes counted as 0.
 
     Written once to shared storage (see :func:`reelhouse.session.stage`), so this call runs one
     job eagerly. These are exactly the rows :func:`clean_titles` goes on to clean, with the same
-    votes, so vote statistics can be read from them directly.
+    votes, so vote statistics can be read from them directly. Logs how many duplicates went.
     """
-    if observation is not None:
-        raw = raw.observe(observation, F.count(F.lit(1)).alias("rows_in"))
-    kept = cleaning.dedupe_titles(raw)
-    kept = kept.withColumn("votes", F.coalesce(F.col("votes"), F.lit(0)).cast("bigint"))
-    return stage(kept, "clean_titles_kept")
+    seen = Observation("title_rows")
+    kept = cleaning.dedupe_titles(raw.observe(seen, F.count(F.lit(1)).alias("rows")))
+    kept = stage(kept.withColumn("votes", F.coalesce(F.col("votes"), F.lit(0)).cast("bigint")), "clean_titles_kept")
+    rows, left = seen.get["rows"], kept.count()
+    log.info("clean_titles removed %d duplicate rows (%d in, %d kept)", rows - left, rows, left)
+    return kept
 
 
-def clean_titles(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_titles(raw: DataFrame) -> DataFrame:
     """One cleaned, scored and categorised row per distinct raw (title, year, content_type).
 
     Order matters: de-duplication runs on the raw text before any trimming, and the median
     fills run before the weighted score and runtime band are derived. All statistics passes
-    (rating median, runtime medians, vote cuts) scan the stored de-duplicated rows. When an
-    ``Observation`` is given it records the input row count (``rows_in``) with no extra pass,
-    so the caller can log the rows removed as duplicates once the result has been computed.
+    (rating median, runtime medians, vote cuts) scan the stored de-duplicated rows.
     """
-    kept = kept_title_rows(raw, observation)
+    kept = kept_title_rows(raw)
     out = cleaning.impute_median(kept, "imdb_rating")
     out = cleaning.impute_group_median(out, "runtime_min", "content_type")
     out = cleaning.normalize_certificate(out)
     out = features.add_title_features(out, vote_basis=kept)
     out = cleaning.clean_text(out)
-    return cleaning.select_present(out, schemas.TITLE_COLUMNS)
-
-
-def log_duplicates(rows_in: int, rows_kept: int) -> None:
-    log.info("clean_titles removed %d duplicate rows (%d in, %d kept)", rows_in - rows_kept, rows_in, rows_kept)
+    return cleaning.select_present(out, [*schemas.TITLE_COLUMNS, "row_order"])
 
 
 def title_features(raw: DataFrame) -> DataFrame:

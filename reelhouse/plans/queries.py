@@ -7,16 +7,21 @@ Reports over "the stored catalogue" read the tables that :func:`build_catalog` s
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import cleaning, features, quantiles, reports, tags
+from reelhouse.operators import breadth, cleaning, features, quantiles, reports, tags
 from reelhouse.plans import catalog, jobs
-from reelhouse.plans.stores import prepared_store, prepared_table
+from reelhouse.plans.stores import job_store, prepared_store, prepared_table
 from reelhouse.sources.store import CatalogStore
 from reelhouse.sources.tables import read_table
 
 
+NEW_YEAR_2026 = datetime(2026, 1, 1, tzinfo=UTC)
+
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -141,16 +146,39 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned titles in storage form; rows that break the schema go to a rejects table."""
     from reelhouse.operators import conform
 
-    passing, _ = conform.conform_titles(_clean_titles(spark, folder))
+    passing, rejects = conform.conform_titles(_clean_titles(spark, folder))
+    store = job_store(spark, "conform")
+    store.create_tables_if_absent()
+    catalog.append_rejects(store, rejects)
     return passing
 
 
 # ---- the stored catalogue ------------------------------------------------------------------
 
 def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_store(spark, folder).read("titles")
+    """The build job itself, run on the title and offer rows."""
+    return catalog.build_catalog(
+        job_store(spark, "catalog"), _read(spark, folder, "title_rows"), _read(spark, folder, "offer_rows"))
+
+
+def catalog_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the catalogue from raw CSV files of scraped titles and offers."""
+    from reelhouse import schemas
+    from reelhouse.sources.csv_files import read_csv_records
+
+    store = job_store(spark, "csv")
+    files = _read(spark, folder, "csv_files")
+
+    def records(kind: str, schema) -> DataFrame:
+        rows = read_csv_records(files.where(F.col("folder") == kind), [c for c in schema.names if c != "scraped_at"])
+        numbers = {f.name: f.dataType.simpleString() for f in schema if f.dataType.simpleString() not in ("string", "timestamp")}
+        return cleaning.coerce_numeric(rows, numbers).drop("file_name")
+
+    titles = records("titles", schemas.TITLE_ROWS).withColumn("scraped_at", F.lit(None).cast("timestamp"))
+    return catalog.build_catalog(store, store.stage(titles, "csv_titles"), records("offers", schemas.OFFER_ROWS))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,13 +190,13 @@ def insert_titles_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Target: catalogue of rows scraped before 2026; batch: all rows in storage form."""
     from reelhouse.operators import conform
 
-    def prepare(store: CatalogStore) -> None:
-        early = _read(spark, folder, "title_rows").where(F.col("scraped_at") < F.lit("2026-01-01").cast("timestamp"))
-        catalog.build_catalog(store, early, _read(spark, folder, "offer_rows"))
-        batch, _ = conform.conform_titles(_clean_titles(spark, folder))
+    store = job_store(spark, "insert-batch")
+    store.create_tables_if_absent()
+    rows = _read(spark, folder, "title_rows")
+    early = jobs.clean_titles(rows.where(F.col("scraped_at") < F.lit(NEW_YEAR_2026)))
+    for titles in (early, _clean_titles(spark, folder)):
+        batch, _ = conform.conform_titles(titles)
         catalog.insert_if_absent(store, "titles", batch, "imdb_id", catalog.films_first_order())
-
-    store = prepared_store(spark, folder, ["title_rows", "offer_rows"], "insert-batch", prepare)
     return store.read("titles")
 
 
@@ -280,6 +308,28 @@ def hidden_gems(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hidden_gems(_stored(spark, folder)[0])
 
 
+def platform_genre_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles per platform group and genre, to compare how broad each catalogue is."""
+    _, platforms, genre_map = _stored(spark, folder)
+    return breadth.platform_genre_mix(platforms, genre_map)
+
+
+def title_platform_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many platforms carry each title, to tell exclusives from widely licensed titles."""
+    titles, platforms, _ = _stored(spark, folder)
+    return breadth.title_platform_count(titles, platforms)
+
+
+def platform_rating_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Each platform's titles per rating band, to compare quality beyond the mean."""
+    return breadth.platform_rating_band(_stored(spark, folder)[1])
+
+
+def platform_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that every two platforms share, to see which services duplicate each other."""
+    return breadth.platform_overlap(_stored(spark, folder)[1])
+
+
 def platform_kpis_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Which platform has the best catalogue, straight from raw titles and offers."""
     from reelhouse.operators import conform
@@ -294,7 +344,7 @@ def _exports(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [_read(spark, folder, "scored_catalog"), _read(spark, folder, "listed_catalog")]
 
 
-def _adapted(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+def _adapted(spark: SparkSession, folder: str) -> DataFrame:
     """Both import layouts in the common form, written once per version of the two tables.
 
     The enrichment's vote-quantile passes then scan these rows instead of re-reading and
@@ -304,18 +354,17 @@ def _adapted(spark: SparkSession, folder: str, keep=()) -> DataFrame:
 
     def build() -> DataFrame:
         scored, listed = _exports(spark, folder)
-        return external.adapt_scored_catalog(scored, keep=keep).unionByName(
-            external.adapt_listed_catalog(listed, keep=keep)
+        return external.adapt_scored_catalog(scored, keep=["file_name"]).unionByName(
+            external.adapt_listed_catalog(listed, keep=["file_name"])
         )
 
-    name = "-".join(["adapted_imports", *keep])
-    return prepared_table(spark, folder, ["scored_catalog", "listed_catalog"], name, build)
+    return prepared_table(spark, folder, ["scored_catalog", "listed_catalog"], "adapted_imports", build)
 
 
 def _enriched(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     from reelhouse.operators import external
 
-    return external.enrich_external(_adapted(spark, folder, keep), keep=keep)
+    return external.enrich_external(_adapted(spark, folder), keep=keep)
 
 
 def tag_platform_from_filename(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +406,15 @@ def sample_external(spark: SparkSession, folder: str) -> DataFrame:
     return s.unionByName(ls)
 
 
+def import_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Third-party exports read from their raw CSV text, typed and enriched as catalogue rows."""
+    from reelhouse.operators import external
+    from reelhouse.session import stage
+
+    files = _read(spark, folder, "csv_files").where(F.col("folder") == "exports")
+    return external.enrich_external(stage(external.read_export_files(files), "csv_exports"))
+
+
 def enrich_external(spark: SparkSession, folder: str) -> DataFrame:
     return _enriched(spark, folder)
 
@@ -385,22 +443,20 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     return t.unionByName(e, allowMissingColumns=True)
 
 
-def _merged_store(spark: SparkSession, folder: str) -> CatalogStore:
-    def prepare(store: CatalogStore) -> None:
-        catalog_store(spark, folder).copy_into(store)
-        incoming = _enriched(spark, folder, keep=["file_name"])
-        catalog.merge_external_catalog(store, incoming, _clean_titles(spark, folder))
-
-    inputs = ["title_rows", "offer_rows", "scored_catalog", "listed_catalog"]
-    return prepared_store(spark, folder, inputs, "merged", prepare)
+def _merge_exports(spark: SparkSession, folder: str, store: CatalogStore) -> DataFrame:
+    catalog_store(spark, folder).copy_into(store)
+    return catalog.merge_external_catalog(store, _enriched(spark, folder, keep=["file_name"]), _clean_titles(spark, folder))
 
 
 def merge_external_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return _merged_store(spark, folder).read("titles")
+    """The merge job itself, run on a copy of the built catalogue."""
+    return _merge_exports(spark, folder, job_store(spark, "merged"))
 
 
 def merged_platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.platform_comparison(_merged_store(spark, folder).read("platforms"))
+    inputs = ["title_rows", "offer_rows", "scored_catalog", "listed_catalog"]
+    merged = prepared_store(spark, folder, inputs, "merged", lambda store: _merge_exports(spark, folder, store))
+    return reports.platform_comparison(merged.read("platforms"))
 
 
 # ---- genre repair --------------------------------------------------------------------------
@@ -422,20 +478,20 @@ def update_genres_by_key(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _repaired_store(spark: SparkSession, folder: str) -> CatalogStore:
-    def prepare(store: CatalogStore) -> None:
-        catalog_store(spark, folder).copy_into(store)
-        catalog.repair_genres(store, _read(spark, folder, "title_rows"))
-
-    return prepared_store(spark, folder, ["title_rows", "offer_rows"], "repaired", prepare)
+def _repair(spark: SparkSession, folder: str, store: CatalogStore) -> DataFrame:
+    catalog_store(spark, folder).copy_into(store)
+    return catalog.repair_genres(store, _read(spark, folder, "title_rows"))
 
 
 def repair_genres(spark: SparkSession, folder: str) -> DataFrame:
-    return _repaired_store(spark, folder).read("titles")
+    """The repair job itself, run on a copy of the built catalogue."""
+    return _repair(spark, folder, job_store(spark, "repaired"))
 
 
 def repaired_genre_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.genre_performance(_repaired_store(spark, folder).read("genre_map"))
+    repaired = prepared_store(
+        spark, folder, ["title_rows", "offer_rows"], "repaired", lambda store: _repair(spark, folder, store))
+    return reports.genre_performance(repaired.read("genre_map"))
 
 
 # ---- stored pages and responses ------------------------------------------------------------
@@ -501,6 +557,13 @@ def select_latest_responses(spark: SparkSession, folder: str) -> DataFrame:
     return availability.select_latest_responses(_read(spark, folder, "provider_responses"))
 
 
+def availability_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each title joined and left each platform."""
+    from reelhouse.operators import history
+
+    return history.availability_history(_read(spark, folder, "provider_responses"))
+
+
 def build_availability(spark: SparkSession, folder: str) -> DataFrame:
     from reelhouse.operators import availability
 
@@ -523,35 +586,25 @@ def catalog_from_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The whole flow from stored pages and responses to the stored catalogue."""
     from reelhouse.operators import availability
 
-    def prepare(store: CatalogStore) -> None:
-        rows = store.stage(
-            _titles_from_pages(spark, folder).withColumn("scraped_at", F.lit(None).cast("timestamp")),
-            "titles_from_pages",
-        )
-        offers = availability.offers_from_responses(
-            rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses")
-        )
-        catalog.build_catalog(store, rows, offers)
-
-    inputs = ["listing_pages", "detail_pages", "search_responses", "provider_responses"]
-    return prepared_store(spark, folder, inputs, "documents", prepare).read("titles")
+    store = job_store(spark, "documents")
+    rows = store.stage(
+        _titles_from_pages(spark, folder).withColumn("scraped_at", F.lit(None).cast("timestamp")), "titles_from_pages")
+    offers = availability.offers_from_responses(
+        rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses"))
+    return catalog.build_catalog(store, rows, offers)
 
 
 def upsert_platform_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored offers of every title that has fresh provider responses."""
     from reelhouse.operators import availability
 
-    def prepare(store: CatalogStore) -> None:
-        rows = _read(spark, folder, "title_rows")
-        catalog_store(spark, folder).copy_into(store)
-        fresh = availability.offers_from_responses(
-            rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses")
-        )
-        changes = jobs.clean_platforms(fresh, _clean_titles(spark, folder))
-        catalog.replace_children(store, "platforms", changes)
-
-    inputs = ["title_rows", "offer_rows", "search_responses", "provider_responses"]
-    return prepared_store(spark, folder, inputs, "upserted", prepare).read("platforms")
+    store = job_store(spark, "upserted")
+    catalog_store(spark, folder).copy_into(store)
+    fresh = availability.offers_from_responses(
+        _read(spark, folder, "title_rows"), _read(spark, folder, "search_responses"),
+        _read(spark, folder, "provider_responses"))
+    catalog.replace_children(store, "platforms", jobs.clean_platforms(fresh, _clean_titles(spark, folder)))
+    return store.read("platforms")
 
 
 # ---- streams and files ---------------------------------------------------------------------
@@ -561,12 +614,9 @@ def catalog_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     from reelhouse.sources.tables import table_path
     from reelhouse.streaming import catalog_stream
 
-    def prepare(store: CatalogStore) -> None:
-        s = catalog_stream.catalog_store_for_stream(spark, store.root)
-        catalog_stream.run_catalog_stream(spark, table_path(folder, "title_rows"), s, f"{store.root}/_stream")
-
-    store = prepared_store(spark, folder, ["title_rows"], "title-stream", prepare)
-    return catalog_stream.catalog_store_for_stream(spark, store.root).read(catalog_stream.TABLE)
+    root = job_store(spark, "title-stream").root
+    store = catalog_stream.catalog_store_for_stream(spark, root)
+    return catalog_stream.run_catalog_stream(spark, table_path(folder, "title_rows"), store, f"{root}/_stream")
 
 
 def provider_offers_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -574,12 +624,9 @@ def provider_offers_stream(spark: SparkSession, folder: str) -> DataFrame:
     from reelhouse.sources.tables import table_path
     from reelhouse.streaming import provider_stream
 
-    def prepare(store: CatalogStore) -> None:
-        s = provider_stream.provider_store(spark, store.root)
-        provider_stream.run_provider_stream(spark, table_path(folder, "provider_responses"), s, f"{store.root}/_stream")
-
-    store = prepared_store(spark, folder, ["provider_responses"], "provider-stream", prepare)
-    return provider_stream.provider_store(spark, store.root).read("current_offers")
+    root = job_store(spark, "provider-stream").root
+    store = provider_stream.provider_store(spark, root)
+    return provider_stream.run_provider_stream(spark, table_path(folder, "provider_responses"), store, f"{root}/_stream")
 
 
 def export_titles_csv(spark: SparkSession, folder: str) -> DataFrame:

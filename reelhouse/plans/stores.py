@@ -1,20 +1,21 @@
 """Stored catalogues built from an input folder, kept below ``spark.checkpoint.dir``.
 
 Reports read the stored tables the way a dashboard would: the catalogue is built once per set of
-inputs (keyed by the inputs' paths, sizes and modification times) and reused by every report
-over the same inputs. Jobs that change a catalogue (merging imports, repairing genres, replacing
-offers) work on their own copy, keyed by the job, so the base catalogue stays as built.
+inputs (keyed by the inputs' files, their sizes and modification times) and reused by every report
+over the same inputs. A job that builds or changes a catalogue runs whenever it is called, in a store
+of its own, so the one that reports read stays as built.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources.store import CatalogStore
 from reelhouse.sources.tables import table_path
-from reelhouse.session import input_fingerprint, path_exists, shared_path, write_text
+from reelhouse.session import fresh_path, input_fingerprint, list_dirs, path_exists, shared_path, write_text
 
 _BUILT = "_BUILT"
 _known_built: set[str] = set()
@@ -52,8 +53,17 @@ def prepared_table(
     later readers scan the written files instead of re-running the job.
     """
     paths = [table_path(folder, n) for n in inputs]
-    path = shared_path(spark, "reelhouse", "tables", f"{name}-{input_fingerprint(spark, paths)}")
-    if path not in _known_built and not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("errorifexists").parquet(path)
-    _known_built.add(path)
-    return spark.read.parquet(path)
+    base = shared_path(spark, "reelhouse", "tables", f"{name}-{input_fingerprint(spark, paths)}")
+
+    def finished() -> list[str]:
+        return [d for d in sorted(list_dirs(spark, base)) if path_exists(spark, f"{base}/{d}/_SUCCESS")]
+
+    # Each attempt has a folder of its own, so one that was stopped never blocks the next.
+    if not finished():
+        build().write.parquet(f"{base}/{uuid.uuid4().hex}")
+    return spark.read.parquet(f"{base}/{finished()[0]}")
+
+
+def job_store(spark: SparkSession, variant: str) -> CatalogStore:
+    """A new, empty store for one run of a job."""
+    return CatalogStore(spark, fresh_path(spark, "reelhouse", "jobs", variant))

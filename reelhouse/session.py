@@ -72,19 +72,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small marker file, or None when it does not exist."""
-    fs, hpath = _fs_for(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_for(spark, path)
@@ -109,7 +96,7 @@ _CODE_DIGEST = _code_digest()
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the given inputs' paths, sizes and modification times, and the code."""
+    """A short digest of the given inputs' files, their sizes and modification times, and the code."""
     import hashlib
 
     digest = hashlib.sha1(_CODE_DIGEST.encode())
@@ -117,9 +104,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         fs, hpath = _fs_for(spark, p)
         digest.update(p.encode())
         if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            digest.update(f":{summary.getLength()}:{status.getModificationTime()}".encode())
+            files, found = fs.listFiles(hpath, True), []
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            digest.update("\n".join(sorted(found)).encode())
     return digest.hexdigest()[:16]
 
 

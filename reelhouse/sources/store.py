@@ -28,14 +28,20 @@ class CatalogStore:
         self.root = root.rstrip("/")
         self.tables = dict(tables or schemas.STORED_TABLES)
 
-    def _snapshots(self, name: str) -> list[int]:
+    def _snapshots(self, name: str, committed: bool = True) -> list[int]:
+        """Numbers of the table's snapshots; a write that was stopped leaves one uncommitted."""
         base = f"{self.root}/{name}"
         found = []
         for d in list_dirs(self.spark, base):
-            if d.startswith(_PREFIX) and path_exists(self.spark, f"{base}/{d}/_SUCCESS"):
+            if d.startswith(_PREFIX) and (not committed or path_exists(self.spark, f"{base}/{d}/_SUCCESS")):
                 found.append(int(d[len(_PREFIX):]))
         return sorted(found)
 
+    def _next_path(self, name: str) -> str:
+        """A folder that no earlier write, finished or stopped, has used."""
+        used = self._snapshots(name, committed=False)
+        return self._snapshot_path(name, used[-1] + 1 if used else 0)
+
     def _snapshot_path(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/{_PREFIX}{number:06d}"
 
@@ -53,7 +59,7 @@ class CatalogStore:
         for name, schema in self.tables.items():
             if not self.exists(name):
                 empty = self.spark.createDataFrame([], schema)
-                empty.write.mode("overwrite").parquet(self._snapshot_path(name, 0))
+                empty.write.parquet(self._next_path(name))
 
     def read(self, name: str) -> DataFrame:
         """Full scan of a stored table's current snapshot."""
@@ -69,9 +75,7 @@ class CatalogStore:
 
     def write_snapshot(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as the table's next snapshot; readers switch to it once it is committed."""
-        snaps = self._snapshots(name)
-        nxt = (snaps[-1] + 1) if snaps else 0
-        self._conformed(name, df).write.mode("errorifexists").parquet(self._snapshot_path(name, nxt))
+        self._conformed(name, df).write.parquet(self._next_path(name))
 
     def copy_into(self, target: "CatalogStore") -> None:
         """Write the current snapshot of each table as ``target``'s first snapshot.
@@ -82,12 +86,7 @@ class CatalogStore:
         """
         for name in self.tables:
             if self.exists(name) and not target.exists(name):
-                self.read(name).write.mode("errorifexists").parquet(target._snapshot_path(name, 0))
-
-    def register_views(self, prefix: str = "") -> None:
-        """Register each stored table as a temporary view named ``<prefix><table>``."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+                self.read(name).write.parquet(target._next_path(name))
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write an intermediate result once below the store and read it back.

@@ -12,8 +12,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet input table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full scan of a table or view registered in the session catalog."""
-    return spark.table(name)

@@ -56,19 +56,6 @@ REPAIR_SUBGENRES = {
     "Musical": "Music",
 }
 
-# Mood and keyword tags that genre repair drops (25 entries). Any token that is neither a
-# standard genre nor a mapped sub-genre is dropped as well; the list documents the known ones.
-MOOD_TAGS = (
-    "Japanese", "Atmospheric", "Authentic emotion",
-    "Cinematography", "Direction", "Performance",
-    "Character development", "Iconic lines", "Iconic score",
-    "Narration", "Soundtrack", "Friendship", "Heartfelt",
-    "Inspirational", "Social commentary", "Thought-provoking",
-    "Philosophical elements", "Dark tone", "Gritty",
-    "Rewatchable", "Nostalgic", "Educational",
-    "Visual spectacle", "Technical achievement", "Realism",
-)
-
 # Sub-genre -> standard genre used when importing third-party catalogues (62 entries).
 # "Sports Documentary" maps to "Documentary" in this preset.
 IMPORT_SUBGENRES = {

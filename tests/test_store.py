@@ -94,10 +94,8 @@ def test_catalog_stream_survives_restart_and_batch_cuts(spark, sf01):
     assert whole.join(earliest, "imdb_id").where("scraped_at != m").count() == 0
 
 
-def test_clean_titles_observation_counts_input(spark, sf01):
-    from pyspark.sql import Observation
-
+def test_cleaning_logs_the_duplicates_it_removes(spark, sf01, caplog):
     rows = spark.read.parquet(f"{sf01}/title_rows.parquet")
-    obs = Observation("clean")
-    n = jobs.clean_titles(rows, obs).count()
-    assert obs.get["rows_in"] == rows.count() and n < rows.count()
+    with caplog.at_level("INFO", logger="reelhouse.plans.jobs"):
+        kept = jobs.clean_titles(rows).count()
+    assert f"removed {rows.count() - kept} duplicate rows" in caplog.text
