@@ -120,6 +120,9 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
+_staged: list[str] = []
+
+
 def stage(df, label: str):
     """Write ``df`` once below the shared checkpoint folder and return it read back.
 
@@ -130,4 +133,17 @@ def stage(df, label: str):
     spark = df.sparkSession
     path = fresh_path(spark, "reelhouse", "staging", label)
     df.write.parquet(path)
+    _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the staged results that this process has written, and return their number.
+
+    Call it once the results that read them have been stored or shown.
+    """
+    removed = 0
+    while _staged:
+        fs, path = _fs_for(spark, _staged.pop())
+        removed += bool(fs.delete(path, True))
+    return removed
