@@ -94,12 +94,15 @@ class ByteNetwork:
                 "combine": error @ np.maximum(strongest, 0), "bias": error.sum(keepdims=True)}
 
     def fit(self, texts: list[bytes | None], labels: list[int], steps: int = STEPS, rate: float = 0.01) -> ByteNetwork:
-        """Train with Adam on small random batches."""
+        """Train with Adam on small random batches. Unless both labels occur, every text passes."""
         random = np.random.default_rng(2)
         labels = np.array(labels, np.float32)
+        if len(np.unique(labels)) < 2:
+            self.weights["combine"][:], self.weights["bias"][:] = 0, 5
+            return self
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         spread = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        for step in range(1, steps + 1 if len(texts) else 1):
+        for step in range(1, steps + 1):
             own = random.choice(len(texts), min(BATCH, len(texts)), replace=False)
             for k, g in self.gradients([texts[j] for j in own], labels[own]).items():
                 mean[k] += 0.1 * (g - mean[k])
@@ -128,7 +131,7 @@ def train_quality_network(
     """A network trained on at most ``per_class`` good and as many bad texts of the labelled rows.
 
     ``labels`` has the key and a column ``quality`` (1 good, 0 bad; others are passed over). Without
-    any labelled text the network stays untrained.
+    texts of both labels, every text passes.
     """
     sample = labelled_sample(docs, labels, "quality", per_class, allowed, key, text)
     return ByteNetwork().fit([t for t, _ in sample], [y for _, y in sample])
