@@ -365,7 +365,8 @@ def rolling_rating(titles: DataFrame, size: int = 3) -> DataFrame:
     overall = _mean_of([rating] + [F.col(f"_p{k}_imdb_rating") for k in prev], 2)
     typed = _mean_of([rating] + [F.col(f"_t{k}_imdb_rating") for k in prev], 2)
     per_year = dated.groupBy("year").agg(F.count(F.lit(1)).alias("titles_same_year"))
-    out = out.join(per_year, "year")
+    # Stored years fit a smallint, which bounds this table.
+    out = out.join(F.broadcast(per_year), "year")
     return out.select(
         "imdb_id", "year", "title", "content_type", _rating().alias("imdb_rating"),
         overall.alias("rolling_3_avg_rating"), typed.alias("rolling_avg_by_type"), "titles_same_year",
