@@ -10,6 +10,7 @@ the gaps before a sequence has to close.
 from __future__ import annotations
 
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,45 +25,57 @@ from reelhouse.session import stage
 OPEN_SEQUENCES = 1024
 PIECES_PER_TASK = 1 << 17
 PIECES_PER_WAVE = 4 * OPEN_SEQUENCES
-TEXT_BYTES = 4 << 20
-KNOWN_WORDS = 400_000
+TEXT_BYTES = 2 << 20
+KNOWN_WORDS = 1_500_000
+WORDS_AT_ONCE = 10_000
 
 
 class WordTokens:
     """Token ids by word, for tokenizers that never merge across white space.
 
-    Each distinct word is encoded once and remembered, up to a fixed number of words.
+    Each distinct word is encoded once and remembered by its hash, up to a fixed number of words.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def of(self, words: list[bytes]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = words
-        coded = self.tokenizer.encode_batch_fast([str(w, "utf-8") for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(c.ids, np.uint32) for c in coded), strict=True))
-        return [self.known[w] for w in words]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # sorted hashes
+        self.begin = np.zeros(0, np.int32)
+        self.size = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        coded = []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = self.tokenizer.encode_batch_fast(words[i:i + WORDS_AT_ONCE], add_special_tokens=False)
+            coded += [c.ids for c in some]
+        size = np.array([len(c) for c in coded], np.int32)
+        begin = len(self.ids) + np.cumsum(size, dtype=np.int32) - size
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(size.sum()))))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.begin, self.size = np.insert(self.begin, at, begin), np.insert(self.size, at, size)
 
     def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each followed by the id ``end``, and where each text's ids begin."""
         words = split_words(texts)
-        coded = words.arrow().dictionary_encode()
-        tokens = self.of([w[:-1] for w in coded.dictionary.to_pylist()])
-        size = np.array([len(t) for t in tokens], np.int64)
-        begin = np.cumsum(size) - size
-        word = coded.indices.to_numpy()
-        lengths = size[word]
+        distinct, stands, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if len(self.known) + len(distinct) > KNOWN_WORDS:
+            self.forget()
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
+            data = memoryview(words.data)
+            self.learn(distinct[new], [str(data[words.at[i]:words.at[i + 1] - 1], "utf-8") for i in stands[new]])
+        entry = np.searchsorted(self.known, distinct)[word]
+        lengths = self.size[entry].astype(np.int64)
         first = np.concatenate(([0], np.cumsum(lengths)))[words.first] + np.arange(len(texts) + 1)
         ids = np.full(first[-1], end, np.uint32)
-        if len(word):
-            place = np.arange(lengths.sum()) + np.repeat(words.doc, lengths)
-            ids[place] = np.concatenate(tokens)[ranges(begin[word], lengths)]
+        place = np.arange(lengths.sum()) + np.repeat(words.doc, lengths)
+        ids[place] = self.ids[ranges(self.begin[entry].astype(np.int64), lengths)]
         return ids, first
 
 
