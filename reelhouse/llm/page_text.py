@@ -6,7 +6,8 @@ has a low entropy, the article a high one. Branches of low importance are remove
 along with those whose element or name says that they are no article (menus, forms, adverts).
 
 Only counts per node travel to build the tree. A host that holds a third of all pages is counted in
-parts first, and a page later meets just the few branches to remove.
+parts first. Most sites have no branch to remove, so the list of them is mostly small enough to send to
+every task, and the pages stay where they are; a longer list is joined by host.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import stage
+
 # Elements that never hold main text.
 SKIPPED = frozenset(
     "head title script style noscript template iframe object svg canvas nav footer aside form button select"
@@ -38,6 +41,7 @@ OTHER_PARTS = re.compile(
 
 LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.2
+BROADCAST_BYTES = 8 << 20
 
 
 class PageBlocks(HTMLParser):
@@ -145,7 +149,11 @@ def extract_page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     Pages without a host are one site; repeated rows give repeated results. Sites of fewer than
     eight pages lose no branch by its entropy.
     """
-    low = unimportant_branches(style_tree(pages, url, html)).select(F.col("host").alias("site"), "branches")
+    low = stage(unimportant_branches(style_tree(pages, url, html)), "unimportant-branches").select(
+        F.col("host").alias("site"), "branches")
+    size = low.agg(F.sum(F.length("site") + F.length(F.array_join("branches", " ")))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        low = F.broadcast(low)
     met = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html")).withColumn(
         "host", host_of(F.col("url"))).join(low, F.col("host") == F.col("site"), "left")
     kind = dict(met.dtypes)["page_id"]
