@@ -23,7 +23,7 @@ from reelhouse.llm.words import split_words
 CELL = 16  # a chunk is two cells, and the next chunk starts one cell later
 DEPTH = 6
 FILTERS = 16
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 18
 SAMPLE = 1500  # labelled texts of each class to train on, at most
 STEPS = 1000
 BATCH = 32
