@@ -2,8 +2,9 @@
 
 Pages of one host share templates. Merged into one style tree, its nodes show how much each branch
 varies from page to page: text that reads the same everywhere (a notice, a byline, a call to subscribe)
-has a low entropy, the article a high one. Branches of low importance are removed from each page,
-along with those whose element or name says that they are no article (menus, forms, adverts).
+has a low entropy, the article a high one. The text that stands directly in a branch of low importance is
+removed from each page; branches below it are judged by their own text. Parts whose element or name says
+that they are no article (menus, forms, adverts) are removed as a whole.
 
 Only counts per node travel to build the tree. A host that holds a third of all pages is counted in
 parts first. Most sites have no branch to remove, so the list of them is mostly small enough to send to
@@ -162,10 +163,8 @@ def extract_page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
         for batch in batches:
             texts = []
             for page, branches in zip(batch.column("html").to_pylist(), batch.column("branches").to_pylist(), strict=True):
-                dropped = tuple(branches or ())
-                texts.append(" ".join(
-                    text for branch, text in main_blocks(page)
-                    if not any(branch == d or branch.startswith(d + "/") for d in dropped)))
+                dropped = set(branches or ())
+                texts.append(" ".join(text for branch, text in main_blocks(page) if branch not in dropped))
             yield pa.record_batch(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 

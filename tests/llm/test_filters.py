@@ -101,3 +101,15 @@ def test_page_text_leaves_out_what_the_site_repeats(spark):
     assert got == [(i, f"Title {i} One & two w{i}x y {sentence(i, 9)}") for i in range(12)] + [
         (50, ""), (51, ""), (52, "just this"), (52, "just this")]
     assert extract_page_text(pages.limit(0)).collect() == []
+
+
+def page_texts(spark, pages: list[str]) -> list[str]:
+    """The texts of a site's pages."""
+    rows = [(i, f"https://site.example/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in extract_page_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_a_repeated_link_does_not_take_the_article_with_it(spark):
+    pages = [f"<article><a href=/>Back to top</a><p>{sentence(i, 20)}</p></article>" for i in range(12)]
+    assert page_texts(spark, pages) == [sentence(i, 20) for i in range(12)]
