@@ -14,7 +14,7 @@ every task, and the pages stay where they are; a longer list is joined by host.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -103,43 +103,50 @@ def main_blocks(html: str | None) -> list[tuple[str, str]]:
     return [(branch, text) for branch, within, text in blocks if within or not inside]
 
 
+def digest(text: str) -> int:
+    """64 bits that stand for a text."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def host_of(url: Column) -> Column:
     """The host in an address, in lower case; empty where there is none."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
 def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, branch, pages, entropy) of every branch that holds text; branch '' is the whole page.
+    """(host, branch, pages, importance) of every branch that holds text on two different pages or more.
 
-    The entropy is that of the branch's text over the host's pages.
+    The importance is the entropy of the branch's text over the pages that hold it, as a share of the
+    highest one that so many pages allow: 0 if all read the same, 1 if all differ, on sites of any size.
+    Copies of a page count as one page.
     """
     def count(batches):
         for batch in batches:
-            seen: Counter = Counter()
+            seen: set[tuple[str, str, int, int]] = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                texts: dict[str, list[str]] = {"": []}
-                for branch, text in main_blocks(page):
-                    texts[""].append(text)
+                texts: dict[str, list[str]] = {}
+                blocks = main_blocks(page)
+                for branch, text in blocks:
                     texts.setdefault(branch, []).append(text)
-                seen.update((host, branch, " ".join(parts)) for branch, parts in texts.items())
-            keys = list(seen)
+                whole = digest(" ".join(text for _, text in blocks))
+                seen.update((host, branch, digest(" ".join(parts)), whole) for branch, parts in texts.items())
+            hosts, branches, held_texts, wholes = zip(*seen, strict=True) if seen else ((), (), (), ())
             yield pa.record_batch({
-                "host": pa.array([k[0] for k in keys], pa.string()), "branch": pa.array([k[1] for k in keys], pa.string()),
-                "text": pa.array([k[2] for k in keys], pa.string()), "n": pa.array(list(seen.values()), pa.int64())})
+                "host": pa.array(hosts, pa.string()), "branch": pa.array(branches, pa.string()),
+                "text": pa.array(held_texts, pa.int64()), "page": pa.array(wholes, pa.int64())})
 
-    counted = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(
-        count, "host string, branch string, text string, n long")
-    times = counted.groupBy("host", "branch", F.xxhash64("text").alias("text")).agg(F.sum("n").alias("n"))
-    return times.groupBy("host", "branch").agg(
-        F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
+    held = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(
+        count, "host string, branch string, text long, page long").distinct()
+    times = held.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("n"))
+    entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
+    return times.groupBy("host", "branch").agg(F.sum("n").alias("pages"), entropy.alias("entropy")).where(
+        F.col("pages") > 1).select("host", "branch", "pages", (F.col("entropy") / F.log("pages")).alias("importance"))
 
 
 def unimportant_branches(tree: DataFrame) -> DataFrame:
-    """(host, branches): those that vary far less than the host's pages do as a whole."""
-    whole = tree.where("branch = ''").select(F.col("host").alias("site"), F.col("entropy").alias("whole"))
-    return tree.where(F.col("branch") != "").where(F.col("pages") >= LEAST_PAGES).join(
-        whole, F.col("host") == F.col("site")).where(
-        F.col("entropy") < LEAST_IMPORTANCE * F.col("whole")).groupBy("host").agg(F.collect_set("branch").alias("branches"))
+    """(host, branches): those whose text hardly varies from page to page."""
+    return tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)).groupBy("host").agg(
+        F.collect_set("branch").alias("branches"))
 
 
 def extract_page_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -6,7 +6,7 @@ from corpus import documents, frame, sentence, words
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import drop_leaked_documents, find_leaks
-from reelhouse.llm.page_text import extract_page_text
+from reelhouse.llm.page_text import extract_page_text, style_tree, unimportant_branches
 from reelhouse.llm.quality_classifier import quality_score, train_quality_network
 from reelhouse.llm.quality_rules import judge_documents, text_measures
 from reelhouse.llm.toxicity import Grammar, learn_grammar, toxicity_score
@@ -113,3 +113,12 @@ def page_texts(spark, pages: list[str]) -> list[str]:
 def test_a_repeated_link_does_not_take_the_article_with_it(spark):
     pages = [f"<article><a href=/>Back to top</a><p>{sentence(i, 20)}</p></article>" for i in range(12)]
     assert page_texts(spark, pages) == [sentence(i, 20) for i in range(12)]
+
+
+def test_a_rare_branch_is_judged_by_its_own_pages(spark):
+    # 40,000 pages of one host, eight of which hold a box whose text always differs.
+    pages = spark.range(40_000).select(F.lit("https://site.example/").alias("url"), F.concat(
+        F.lit("<article><p>text "), "id", F.when(F.col("id") < 8, F.concat(F.lit("</p><h2>box "), "id")).otherwise(""),
+    ).alias("html"))
+    assert unimportant_branches(style_tree(pages)).collect() == []
+    assert {(r.pages, round(r.importance, 9)) for r in style_tree(pages).collect()} == {(40_000, 1.0), (8, 1.0)}
