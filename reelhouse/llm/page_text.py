@@ -40,8 +40,9 @@ OTHER_PARTS = re.compile(
     r"|comments?|disqus|respond|reply|replies|share|sharing|social|related|recommended|search|toolbar|pager"
     r"|pagination|complementary|contentinfo)(?![a-z])")
 
-LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.2
+# How many pages the first guess about a branch counts for: it is as important as its share of the pages' text.
+GUESS_PAGES = 2
 BROADCAST_BYTES = 8 << 20
 
 
@@ -116,36 +117,47 @@ def host_of(url: Column) -> Column:
 def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(host, branch, pages, importance) of every branch that holds text on two different pages or more.
 
-    The importance is the entropy of the branch's text over the pages that hold it, as a share of the
-    highest one that so many pages allow: 0 if all read the same, 1 if all differ, on sites of any size.
-    Copies of a page count as one page.
+    The importance starts from the entropy of the branch's text over the pages that hold it, as a share of
+    the highest one that so many pages allow: 0 if all read the same, 1 if all differ, on sites of any size.
+    A few pages prove little, as two of them may be versions of one article. So the branch's share of their
+    text is averaged in with the weight of two pages: a short notice is found on two pages, while text that
+    makes up nearly the whole page has to be the same on eight. Copies of a page count as one page.
     """
     def count(batches):
         for batch in batches:
-            seen: set[tuple[str, str, int, int]] = set()
+            seen: set[tuple[str, str, int, int, float]] = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 texts: dict[str, list[str]] = {}
                 blocks = main_blocks(page)
                 for branch, text in blocks:
                     texts.setdefault(branch, []).append(text)
-                whole = digest(" ".join(text for _, text in blocks))
-                seen.update((host, branch, digest(" ".join(parts)), whole) for branch, parts in texts.items())
-            hosts, branches, held_texts, wholes = zip(*seen, strict=True) if seen else ((), (), (), ())
+                whole = " ".join(text for _, text in blocks)
+                page_digest = digest(whole)
+                for branch, parts in texts.items():
+                    text = " ".join(parts)
+                    seen.add((host, branch, digest(text), page_digest, len(text) / len(whole)))
+            hosts, branches, held_texts, wholes, parts_of_page = zip(*seen, strict=True) if seen else ((),) * 5
             yield pa.record_batch({
                 "host": pa.array(hosts, pa.string()), "branch": pa.array(branches, pa.string()),
-                "text": pa.array(held_texts, pa.int64()), "page": pa.array(wholes, pa.int64())})
+                "text": pa.array(held_texts, pa.int64()), "page": pa.array(wholes, pa.int64()),
+                "share": pa.array(parts_of_page, pa.float64())})
 
     held = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(
-        count, "host string, branch string, text long, page long").distinct()
-    times = held.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("n"))
+        count, "host string, branch string, text long, page long, share double").distinct()
+    times = held.groupBy("host", "branch", "text").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("share").alias("share"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    return times.groupBy("host", "branch").agg(F.sum("n").alias("pages"), entropy.alias("entropy")).where(
-        F.col("pages") > 1).select("host", "branch", "pages", (F.col("entropy") / F.log("pages")).alias("importance"))
+    branches = times.groupBy("host", "branch").agg(
+        F.sum("n").alias("pages"), entropy.alias("entropy"), (F.sum("share") / F.sum("n")).alias("share"))
+    seen_part = F.col("pages") * F.col("entropy") / F.log("pages")
+    return branches.where(F.col("pages") > 1).select(
+        "host", "branch", "pages",
+        ((seen_part + GUESS_PAGES * F.col("share")) / (F.col("pages") + GUESS_PAGES)).alias("importance"))
 
 
 def unimportant_branches(tree: DataFrame) -> DataFrame:
     """(host, branches): those whose text hardly varies from page to page."""
-    return tree.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)).groupBy("host").agg(
+    return tree.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(
         F.collect_set("branch").alias("branches"))
 
 
@@ -154,8 +166,8 @@ def extract_page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
 
     ``text`` joins the page's remaining blocks in order by one space, with white space inside a block
     turned into one space and character references decoded. It is empty for a null or empty page.
-    Pages without a host are one site; repeated rows give repeated results. Sites of fewer than
-    eight pages lose no branch by its entropy.
+    Pages without a host are one site; repeated rows give repeated results. What a site repeats is
+    found from its second page on.
     """
     low = stage(unimportant_branches(style_tree(pages, url, html)), "unimportant-branches").select(
         F.col("host").alias("site"), "branches")

@@ -121,4 +121,12 @@ def test_a_rare_branch_is_judged_by_its_own_pages(spark):
         F.lit("<article><p>text "), "id", F.when(F.col("id") < 8, F.concat(F.lit("</p><h2>box "), "id")).otherwise(""),
     ).alias("html"))
     assert unimportant_branches(style_tree(pages)).collect() == []
-    assert {(r.pages, round(r.importance, 9)) for r in style_tree(pages).collect()} == {(40_000, 1.0), (8, 1.0)}
+    assert {r.pages: r.importance > 0.8 for r in style_tree(pages).collect()} == {40_000: True, 8: True}
+
+
+def test_small_sites_lose_what_they_repeat_too(spark):
+    page = lambda i, byline="By our staff": f"<article><h6>{byline}</h6><p>{sentence(i, 20)}</p></article>"
+    assert page_texts(spark, [page(0), page(1)]) == [sentence(0, 20), sentence(1, 20)]
+    # Two versions of one article keep it, as do copies of one page.
+    assert page_texts(spark, [page(0, "Page 1"), page(0, "Page 2")]) == [f"Page {n} {sentence(0, 20)}" for n in (1, 2)]
+    assert page_texts(spark, [page(0)] * 3) == [f"By our staff {sentence(0, 20)}"] * 3
