@@ -14,6 +14,7 @@ every task, and the pages stay where they are; a longer list is joined by host.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -33,12 +34,27 @@ INLINE = frozenset(
     " sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
 MAIN = frozenset(("article", "main"))
-# Words in a class, id or role that name other parts of a page.
-OTHER_PARTS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
+# Words that name other parts of a page, and those that may stand before and after them in one name. A class,
+# id or role counts only as a whole: "site-search" and "share-buttons" do, "has-sidebar" and "tag-search" don't.
+PARTS = (
+    r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
     r"|newsletter|subscribe|signup|login|sidebar|widget|menu|nav\w*|breadcrumbs?|masthead|site-?header|footer"
-    r"|comments?|disqus|respond|reply|replies|share|sharing|social|related|recommended|search|toolbar|pager"
-    r"|pagination|complementary|contentinfo)(?![a-z])")
+    r"|share|sharing|social|search|toolbar|pager|pagination|complementary|contentinfo")
+# Parts that often consist of articles themselves: readers' comments, and teasers of other pages.
+ARTICLE_LISTS = (
+    r"comments?|disqus|respond|reply|replies|(?:related|recommended)(?:-(?:articles?|content|pages|posts|reads|stories))?")
+BEFORE = r"article|bottom|entry|google|main|mobile|post|primary|secondary|site|top"
+AFTER = (
+    r"area|bar|block|box|buttons?|container|form|group|icons?|inner|items?|links?|list|section|slot|title|unit"
+    r"|wrap|wrapper|\d+")
+
+
+def whole_names(parts: str) -> re.Pattern:
+    """Finds names that consist of ``parts`` and the words around them."""
+    return re.compile(rf"(?<!\S)(?:(?:{BEFORE}|{PARTS})-+)*(?:{parts})\d*(?:-+(?:{AFTER}|{PARTS}|{ARTICLE_LISTS}))*(?!\S)")
+
+
+OTHER_PARTS, OTHER_ARTICLES = whole_names(PARTS), whole_names(ARTICLE_LISTS)
 
 LEAST_IMPORTANCE = 0.2
 # How many pages the first guess about a branch counts for: it is as important as its share of the pages' text.
@@ -46,13 +62,28 @@ GUESS_PAGES = 2
 BROADCAST_BYTES = 8 << 20
 
 
+@lru_cache(maxsize=1 << 12)
+def meaning(name: str) -> tuple[bool, bool]:
+    """Whether an element's names stand for another part of the page, and for a list of other articles."""
+    name = name.replace("_", "-")
+    return bool(OTHER_PARTS.search(name)), bool(OTHER_ARTICLES.search(name))
+
+
+OUTSIDE = ("", "", False, False, False, 0)
+
+
 class PageBlocks(HTMLParser):
-    """A page's text blocks in order: (branch of the style tree, inside an article, text)."""
+    """A page's text blocks in order: (branch of the style tree, place, text).
+
+    The place is 2 inside an article, 1 inside one that stands among comments or teasers, else 0. The name of
+    an element, or of one around it, never hides an article.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # element, branch, skipped, inside an article
-        self.blocks: list[tuple[str, bool, str]] = []
+        # Element, branch, skipped for good, skipped by name, among comments or teasers, place.
+        self.open: list[tuple[str, str, bool, bool, bool, int]] = []
+        self.blocks: list[tuple[str, int, str]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -62,8 +93,8 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            _, branch, _, inside = self.open[-1] if self.open else ("", "", False, False)
-            self.blocks.append((branch, inside, text))
+            _, branch, *_, place = self.open[-1] if self.open else OUTSIDE
+            self.blocks.append((branch, place, text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE and not (tag == "span" and attrs):
@@ -75,14 +106,18 @@ class PageBlocks(HTMLParser):
             self.end_block()
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:  # the last one was left open
             self.open.pop()
-        _, branch, skipped, inside = self.open[-1] if self.open else ("", "", False, False)
+        _, branch, skipped, named_other, listed, place = self.open[-1] if self.open else OUTSIDE
         named = {k: (v or "").lower() for k, v in attrs}
         name = " ".join(named.get(k, "") for k in ("class", "id", "role"))
         skipped = (
-            skipped or tag in SKIPPED or (tag == "header" and not inside) or "hidden" in named
-            or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", "")
-            or (tag not in ("html", "body") and bool(OTHER_PARTS.search(name.replace("_", "-")))))
-        self.open.append((tag, f"{branch}/{tag}.{named.get('class', '')}", skipped, inside or tag in MAIN))
+            skipped or tag in SKIPPED or (tag == "header" and not place) or "hidden" in named
+            or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", ""))
+        if tag in MAIN:
+            named_other, place = False, 1 if listed else 2
+        elif tag not in ("html", "body"):
+            other_part, other_articles = meaning(name)
+            listed, named_other = listed or other_articles, named_other or other_part or other_articles
+        self.open.append((tag, f"{branch}/{tag}.{named.get('class', '')}", skipped, named_other, listed, place))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -93,15 +128,18 @@ class PageBlocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and (self.open[-1][2] or self.open[-1][3])):
             self.text.append(data)
 
 
 def main_blocks(html: str | None) -> list[tuple[str, str]]:
-    """(branch, text) of the blocks in a page's articles, or of all blocks if it has none."""
+    """(branch, text) of the blocks in a page's articles, or of all blocks if it has none.
+
+    Articles among comments or teasers count only on pages without others.
+    """
     blocks = PageBlocks(html or "").blocks
-    inside = any(block[1] for block in blocks)
-    return [(branch, text) for branch, within, text in blocks if within or not inside]
+    best = max((place for _, place, _ in blocks), default=0)
+    return [(branch, text) for branch, place, text in blocks if place == best]
 
 
 def digest(text: str) -> int:

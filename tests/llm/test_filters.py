@@ -6,7 +6,7 @@ from corpus import documents, frame, sentence, words
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import drop_leaked_documents, find_leaks
-from reelhouse.llm.page_text import extract_page_text, style_tree, unimportant_branches
+from reelhouse.llm.page_text import extract_page_text, main_blocks, style_tree, unimportant_branches
 from reelhouse.llm.quality_classifier import quality_score, train_quality_network
 from reelhouse.llm.quality_rules import judge_documents, text_measures
 from reelhouse.llm.toxicity import Grammar, learn_grammar, toxicity_score
@@ -130,3 +130,15 @@ def test_small_sites_lose_what_they_repeat_too(spark):
     # Two versions of one article keep it, as do copies of one page.
     assert page_texts(spark, [page(0, "Page 1"), page(0, "Page 2")]) == [f"Page {n} {sentence(0, 20)}" for n in (1, 2)]
     assert page_texts(spark, [page(0)] * 3) == [f"By our staff {sentence(0, 20)}"] * 3
+
+
+def test_names_of_layouts_and_topics_hide_no_article():
+    text = lambda html: " ".join(text for _, text in main_blocks(html))
+    for opening in ('<div class="content has-sidebar">', '<div id="main" class="no-sidebar">', '<article class="post tag-search">',
+                    '<article class="notice">', '<div class="search"><article>', '<div class="related"><article>',
+                    '<main><div class="social"><article>'):
+        assert text(f"{opening}<p>the story") == "the story"
+    for name in ("ad", "top-ad", "ad-slot-2", "share_buttons", "related-posts", "site-footer", "comments-area", "x cookie-banner"):
+        assert text(f'<div class="{name}"><p>other</div><p>the story') == "the story"
+    comments = '<div class="comments-area"><article><p>me too</article></div>'
+    assert text(f"<article><p>the story</article>{comments}") == text(f"<article><p>the story</p>{comments}</article>") == "the story"
