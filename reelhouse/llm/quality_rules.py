@@ -24,12 +24,12 @@ MAX_REPEAT_PCT = 30
 
 # Shares to judge, each with the least distance from the upper quartile that counts as unusual.
 # It keeps groups whose documents are all alike from dropping every small deviation.
-SHARES = {"symbol_share": 0.05, "dup_line_share": 0.05, "repeat_share": 0.3, "chars_per_word": 3.0}
+SHARES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.15, "chars_per_word": 3.0}
 FENCE = 3.0
 
 
 def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple = ()) -> DataFrame:
-    """Counts per document: words, their characters, symbols, repeated lines and repeated words.
+    """Counts per document: words, their characters, symbols, repeated lines, repeated words and lines.
 
     ``n_repeat_words`` counts the words inside eight-word windows that the text holds twice or
     more. A null or empty text has zeros.
@@ -41,6 +41,7 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text", carr
         key, *carry,
         F.size("words").cast("long").alias("n_words"),
         F.array_join("words", "").alias("chars"),
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
     )
@@ -76,6 +77,7 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text", carr
         symbols.cast("long").alias("n_symbols"),
         "n_dup_lines",
         covered.alias("n_repeat_words"),
+        "n_lines",
     )
 
 
@@ -83,7 +85,7 @@ def _shares(measures: DataFrame) -> DataFrame:
     words = F.greatest(F.col("n_words"), F.lit(1))
     return measures.withColumns({
         "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / words,
         "chars_per_word": F.col("word_chars") / words,
     })

@@ -18,7 +18,7 @@ def test_measures_equal_a_plain_count(spark):
         times = Counter(tuple(w[i:i + 8]) for i in range(len(w) - 7))
         again = {j for i in range(len(w) - 7) if times[tuple(w[i:i + 8])] > 1 for j in range(i, i + 8)}
         lines = [x for x in (text or "").split("\n") if words(x)]
-        return len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in "".join(w)), len(lines) - len(set(lines)), len(again)
+        return len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in "".join(w)), len(lines) - len(set(lines)), len(again), len(lines)
 
     rows = [*documents(), (900, "a # b\na # b\n" * 9 + "<c>", None, None, None, None, None, None)]
     got = {(r.doc_id, tuple(r)[1:]) for r in text_measures(frame(spark, rows)).collect()}
@@ -142,3 +142,15 @@ def test_names_of_layouts_and_topics_hide_no_article():
         assert text(f'<div class="{name}"><p>other</div><p>the story') == "the story"
     comments = '<div class="comments-area"><article><p>me too</article></div>'
     assert text(f"<article><p>the story</article>{comments}") == text(f"<article><p>the story</p>{comments}</article>") == "the story"
+
+
+def test_repetition_is_judged_by_what_is_usual_in_a_source(spark):
+    row = lambda i, text, source: (i, text, "en", source, 0, 0, "", 0)
+    repeating = lambda i: f"{sentence(i, 72)} {sentence(i + 1000, 14)} {sentence(i + 1000, 14)}"  # 28 % of the words
+    lines = lambda i: "\n".join(sentence(i * 50 + (k if k % 2 or k > 8 else 0), 6) for k in range(12))  # 4 of 12 lines
+    rows = [row(i, sentence(i, 100), "books") for i in range(30)]
+    rows += [row(100 + i, repeating(i), "songs") for i in range(30)] + [row(200 + i, lines(i), "lists") for i in range(30)]
+    strays = [row(300, repeating(50), "books"), row(301, lines(50), "books")]
+    kept = {r.doc_id: r.kept for r in judge_documents(frame(spark, [*rows, *strays])).collect()}
+    assert all(kept[r[0]] for r in rows)
+    assert not kept[300] and not kept[301]
