@@ -36,9 +36,15 @@ def plain_words(texts: list[bytes | None]) -> Words:
 
 
 def question_and_answer(text: str | None) -> tuple[str, str]:
-    """An item's last sentence is its answer. An item of one sentence is both at once."""
+    """An item's last sentence is its answer. An item of one sentence is both at once.
+
+    Sentences without a word, such as a lone sign, belong to the one before, so that both parts can be found.
+    """
     parts = re.split(r"(?<=[.?!:])\s+", (text or "").strip())
-    return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (parts[0], parts[0])
+    worded = [i for i, part in enumerate(parts) if part.encode().translate(_PLAIN).split()]
+    if len(worded) < 2:
+        return " ".join(parts), " ".join(parts)
+    return " ".join(parts[:worded[-1]]), " ".join(parts[worded[-1]:])
 
 
 class Lists:

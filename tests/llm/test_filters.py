@@ -154,3 +154,11 @@ def test_repetition_is_judged_by_what_is_usual_in_a_source(spark):
     kept = {r.doc_id: r.kept for r in judge_documents(frame(spark, [*rows, *strays])).collect()}
     assert all(kept[r[0]] for r in rows)
     assert not kept[300] and not kept[301]
+
+
+def test_items_that_end_or_begin_in_signs_are_found(spark):
+    items = [f"{sentence(90, 12)}? <", f"{sentence(91, 9)}. {sentence(92, 9)}: }}", f"***: {sentence(93, 12)}."]
+    texts = [f"{sentence(94 + i, 50)} {item} {sentence(98 + i, 50)}" for i, item in enumerate(items)]
+    docs = frame(spark, [(i, t, None, None, None, None, None, None) for i, t in enumerate([*texts, sentence(99, 90)])])
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
