@@ -28,12 +28,31 @@ SAMPLE = 2500  # labelled texts of each class to learn from, at most
 PORTION_BYTES = 2 << 20
 REACH = 4  # words over which a negation or an address reaches
 
-# English words by their part in a clause; stems match every word that begins with them.
+# Words by their part in a clause, in English, German, French and Spanish. Words that mean something else in
+# another of these languages are left out. Insults are stems and match every word that begins with them.
 INSULTS = "idiot moron stupid imbecile scum loser worthless pathetic disgusting vermin clown trash"
-THREATS = "kill hurt destroy beat stab shoot hang burn punish"
-TARGETS = "you your yourself he she they them these those"
-NEGATIONS = "not never no nobody isn't aren't don't won't wouldn't"
-REPORTS = "said says wrote writes claimed quoted called reported according"
+THREATS = (
+    "kill hurt destroy beat stab shoot hang burn punish"
+    " töten töte tötet umbringen umbringe schlagen schlage verprügeln verprügle erstechen erschießen erschieße"
+    " aufhängen verbrennen verbrenne zerstören vernichten vernichte bestrafen verletzen"
+    " tuer tue tuerai tuerons frapper frapperai tabasser détruire détruirai poignarder pendre brûler brûlerai punir"
+    " punirai matar mato mataré mataremos matarte matarlo golpear golpearé destruir destruiré apuñalar disparar"
+    " colgar quemar quemaré castigar")
+TARGETS = (
+    "you your yourself he she they them these those"
+    " du dich dir dein deine deiner ihr euch eure er ihn ihm sie diese dieser"
+    " tu te toi t'es tes vous votre vos il elle ils elles ces"
+    " tú ti tus usted ustedes vosotros vosotras él ella ellos ellas esos esas estos estas eres sois")
+NEGATIONS = (
+    "not never no nobody isn't aren't don't won't wouldn't"
+    " nicht nie niemals kein keine keinen keiner keinem niemand nein"
+    " ne pas jamais aucun aucune non n'es n'est n'êtes n'était"
+    " nunca jamás nadie ningún ninguna ninguno tampoco")
+REPORTS = (
+    "said says wrote writes claimed quoted called reported according"
+    " sagt sagte sagten schreibt schrieb behauptet behauptete nannte zitiert zitierte berichtet berichtete laut"
+    " dit disait disent écrit écrivait affirme affirmait prétend prétendait selon rapporte déclaré"
+    " dijo dijeron decía escribe escribió afirma afirmó llamó citó según informó declaró")
 
 # Lower case; clause ends become a mark on their word, other ASCII punctuation vanishes.
 _END = 1
@@ -91,7 +110,8 @@ class Grammar:
     def __init__(self, stems: dict[str, float] | None = None):
         whole = {w: (kind, 1.0) for kind, words in (
             ("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words.split()}
-        self.whole = {w.encode(): v for w, v in whole.items()}
+        # Only ASCII letters are put in lower case in texts, so other capitals get entries of their own.
+        self.whole = {form.encode().translate(_PLAIN): v for w, v in whole.items() for form in (w, w.capitalize(), w.upper())}
         stems = {w: 1.0 for w in INSULTS.split()} | (stems or {})
         self.stems = {w.encode(): v for w, v in stems.items()}
         longest_first = sorted(self.stems, key=len, reverse=True)

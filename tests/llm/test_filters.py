@@ -162,3 +162,15 @@ def test_items_that_end_or_begin_in_signs_are_found(spark):
     docs = frame(spark, [(i, t, None, None, None, None, None, None) for i, t in enumerate([*texts, sentence(99, 90)])])
     found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_the_grammar_knows_the_clauses_of_other_languages():
+    # Insults and threats made up for the test.
+    score = lambda text: Grammar().score([text.encode()])[0]
+    for aimed, denied, reported, threat, denied_threat in (
+        ("du bist ein idiot", "du bist kein idiot", "er schrieb idiot", "ich werde dich TÖTEN", "ich werde dich nicht töten"),
+        ("tu es un idiot", "tu n'es pas un idiot", "Écrit idiot", "je vais te tuer", "je ne vais pas te tuer"),
+        ("eres un idiota", "no eres un idiota", "él escribió idiota", "te mataré", "nunca te mataré"),
+    ):
+        assert score(aimed) > score("idiot") > score(reported) > score("nice day")
+        assert score(denied) < 0.5 < score(threat) and score(denied_threat) < 0.5
