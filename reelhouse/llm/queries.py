@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import (
+    collocations,
     decontamination,
+    filter_audit,
     jaccard_join,
     line_dedup,
     packing,
     page_text,
+    piece_tokens,
     quality_classifier,
     quality_rules,
     sharding,
@@ -115,3 +118,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score",
         (F.col("score") >= QUALITY_LIMIT).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove per language, alone and in every order, and what good text that costs."""
+    return filter_audit.audit_fixed_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most closely bound phrases of two and three words."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = piece_tokens.encode_texts(_table(spark, folder, "documents"), model)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return piece_tokens.decode_ids(tokens, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.encode(listed, "UTF-8"), 256).alias("ids_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
