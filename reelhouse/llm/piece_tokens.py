@@ -24,10 +24,31 @@ from reelhouse.llm.blocks import text_portions
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 TEXT_BYTES = 2 << 20
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 32 << 20
 ENTRY_BYTES = 200  # what an entry takes besides its characters
 
 
+class Remembered:
+    """Values by key, up to about twice ``TABLE_BYTES``; what was not asked for lately goes first."""
+
+    def __init__(self):
+        self.recent: dict = {}
+        self.older: dict = {}
+        self.held = 0
+
+    def of(self, keys: set, work_out) -> dict:
+        """A table that holds all ``keys``; ``work_out`` gives the values of a list of new ones."""
+        if self.held > TABLE_BYTES:
+            self.recent, self.older, self.held = {}, self.recent, 0
+        missing = keys.difference(self.recent)
+        again = missing.intersection(self.older)
+        new = list(missing - again)
+        self.recent.update((key, self.older[key]) for key in again)
+        self.recent.update(zip(new, work_out(new), strict=True))
+        self.held += sum(map(len, missing)) + ENTRY_BYTES * len(missing)
+        return self.recent
+
+
 class MarkedWords:
     """The ids of marked words, and the text of runs of ids, for one model."""
 
@@ -41,17 +62,7 @@ class MarkedWords:
             raise ValueError(f"{path}: pieces cross words or white space is changed, so words can't be encoded apart")
         self.marked = np.array([piece.startswith(MARK) for piece in pieces])
         self.only_marks = np.array([piece.strip(MARK) == "" for piece in pieces])
-        self.ids: dict[str, bytes] = {}
-        self.texts: dict[bytes, str] = {}
-        self.held = 0
-
-    def _learn(self, table: dict, keys: set, values) -> None:
-        if self.held > TABLE_BYTES:
-            table.clear()
-            self.held = 0
-        missing = list(keys.difference(table))
-        table.update(zip(missing, values(missing), strict=True))
-        self.held += sum(map(len, missing)) + ENTRY_BYTES * len(missing)
+        self.ids, self.texts = Remembered(), Remembered()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         # The library puts a mark in front of what it is given; a lone space is that mark.
@@ -62,8 +73,8 @@ class MarkedWords:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Every text's ids, as 32-bit integers."""
         words = [MARKED_WORD.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
-        self._learn(self.ids, set(chain.from_iterable(words)), self._encode_words)
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        known = self.ids.of(set(chain.from_iterable(words)), self._encode_words)
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
     def _decode_runs(self, runs: list[bytes]) -> list[str]:
         # The library drops the first mark of what it is given; it stands for a space.
@@ -79,8 +90,8 @@ class MarkedWords:
         at = np.flatnonzero(begins)
         data, cuts = ids.astype("i4").tobytes(), [*(4 * at).tolist(), 4 * len(ids)]
         runs = [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-        self._learn(self.texts, set(runs), self._decode_runs)
-        texts, held = [self.texts[run] for run in runs], np.searchsorted(at, first).tolist()
+        known = self.texts.of(set(runs), self._decode_runs)
+        texts, held = [known[run] for run in runs], np.searchsorted(at, first).tolist()
         joined = ["".join(texts[a:b]) for a, b in zip(held, held[1:], strict=False)]
         leads = [a < b and self.marked[ids[at[a]]] for a, b in zip(held, held[1:], strict=False)]
         return [text[1:] if lead else text for text, lead in zip(joined, leads, strict=True)]
@@ -91,39 +102,47 @@ def _words(path: str) -> MarkedWords:
     return MarkedWords(path)
 
 
-def encode_texts(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: str, decoded: bool = False, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``doc_id`` and ``ids`` of every row: its whole text as the SentencePiece library encodes it.
 
-    ``model`` is the model file's path, readable on every executor. No begin or end ids are added. Null
-    and empty texts have no ids. Repeated rows and null keys stay as they are, other columns are left
-    out, and an empty table gives an empty result. A model whose pieces cross words raises an error.
+    ``model`` is the model file's path, readable on every executor. No begin or end ids are added.
+    ``decoded`` adds the column ``text``, what the library decodes the ids to. Null and empty texts have no
+    ids and decode to an empty text. Repeated rows and null keys stay as they are, other columns are left out,
+    and an empty table gives an empty result. A model whose pieces cross words raises an error.
     """
     kept = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    if decoded:
+        kept = kept.append(pa.field("text", pa.string()))
 
     def encode(batches):
         for batch in batches:
             for names, texts in text_portions(batch.column(0).to_pylist(), batch.column(1).to_pylist(), TEXT_BYTES):
-                ids = _words(model).encode([t or "" for t in texts])
-                first = np.cumsum([0, *map(len, ids)]) // 4
-                column = pa.ListArray.from_arrays(
-                    pa.array(first, pa.int32()), pa.Array.from_buffers(pa.int32(), int(first[-1]), [None, pa.py_buffer(b"".join(ids))]))
-                yield pa.record_batch([pa.array(names, pa.int64()), column], schema=kept)
+                coded = _words(model).encode([t or "" for t in texts])
+                first = np.cumsum([0, *map(len, coded)]) // 4
+                ids = np.frombuffer(b"".join(coded), np.int32)
+                columns = [pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))]
+                if decoded:
+                    columns.append(pa.array(_words(model).decode(ids, first), pa.string()))
+                yield pa.record_batch(columns, schema=kept)
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
+        encode, "doc_id long, ids array<int>" + (", text string" if decoded else ""))
 
 
 def decode_ids(tokens: DataFrame, model: str) -> DataFrame:
-    """``tokens`` (``doc_id``, ``ids``) with the ``text`` that the library decodes each row's ids to.
+    """``doc_id`` and ``text`` of every row of ``tokens``: what the library decodes its whole ``ids`` to.
 
     Meant for ids that ``encode_texts`` gives, without control ids. Null and empty ids give an empty text.
     """
-    kept = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("text", pa.string())])
+    kept = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 
     def decode(batches):
         for batch in batches:
-            ids = batch.column(1)
-            first = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-            texts = _words(model).decode(ids.flatten().to_numpy(), first.astype(np.int64))
-            yield pa.record_batch([batch.column(0), ids, pa.array(texts, pa.string())], schema=kept)
+            sizes = batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            first = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+            texts = _words(model).decode(batch.column(1).flatten().to_numpy(), first)
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], schema=kept)
 
-    return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")

@@ -133,8 +133,8 @@ def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    tokens = piece_tokens.encode_texts(_table(spark, folder, "documents"), model)
+    tokens = piece_tokens.encode_texts(_table(spark, folder, "documents"), model, decoded=True)
     listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
-    return piece_tokens.decode_ids(tokens, model).select(
+    return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.encode(listed, "UTF-8"), 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))

@@ -18,18 +18,21 @@ def test_whole_texts_come_back_as_the_library_gives_them(spark):
     odd = ["".join(pick.choice(" ▁▁a the\n\t\r0語🎉é​<s>") for _ in range(pick.randint(0, 14))) for _ in range(3000)]
     odd += [" ", "  ", "a ", " " * 5000, "x" * 20_000, ("two  words " * 30_000)]
     rows = [*documents(), *[(i + 1000, t, "en", None, 1, 1, "x", 1) for i, t in enumerate(odd)]]
-    tokens = piece_tokens.encode_texts(frame(spark, rows), MODEL)
-    got = sorted(((r.doc_id or 0, tuple(r.ids), r.text) for r in piece_tokens.decode_ids(tokens, MODEL).collect()), key=repr)
-    ids = [(r[0] or 0, library.encode(r[1] or "")) for r in rows]
-    assert got == sorted(((doc, tuple(i), library.decode(i)) for doc, i in ids), key=repr)
+    tokens = piece_tokens.encode_texts(frame(spark, rows), MODEL, decoded=True)
+    want = [(r[0] or 0, tuple(library.encode(r[1] or ""))) for r in rows]
+    texts = sorted((doc, library.decode(list(ids))) for doc, ids in want)
+    got = tokens.collect()
+    assert sorted((r.doc_id or 0, tuple(r.ids)) for r in got) == sorted(want)
+    assert sorted((r.doc_id or 0, r.text) for r in got) == texts
+    assert sorted((r.doc_id or 0, r.text) for r in piece_tokens.decode_ids(tokens, MODEL).collect()) == texts
 
 
 def test_a_full_table_is_emptied_without_changing_results(monkeypatch):
-    monkeypatch.setattr(piece_tokens, "TABLE_BYTES", 1000)
+    monkeypatch.setattr(piece_tokens, "TABLE_BYTES", 500)
     words = piece_tokens.MarkedWords(MODEL)
     for text in ["one two three", "two four  five", "one six", "", "two"]:
         assert words.encode([text, text]) == [piece_tokens.array("i", words.model.encode(text)).tobytes()] * 2
-    assert len(words.ids) < 7
+    assert len(words.ids.recent) < 7
 
 
 def test_models_whose_pieces_cross_words_are_refused(monkeypatch):
