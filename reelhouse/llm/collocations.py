@@ -26,8 +26,9 @@ from reelhouse.llm.words import Words, mix, ranges, split_words
 from reelhouse.session import stage
 
 PORTION_BYTES = 2 << 20
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 21
 LONGEST = 3
+SHARES = 64
 BUCKET_BYTES = 12 << 20
 NO_PREFIX = np.uint64(0)
 
@@ -259,10 +260,14 @@ def collocations(
     )
     three = triples.select("lang", F.concat_ws(" ", "word1", "rest").alias("phrase"), "a", cuts.alias("cut")).select(
         "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # Ranking shares of a language first leaves a bounded number of rows to rank in one task.
+    order, share = [F.desc("score"), F.desc("a"), F.col("phrase")], F.pmod(F.hash("phrase"), F.lit(SHARES))
+    best = Window.partitionBy("lang").orderBy(*order)
+    found = two.unionByName(three).withColumn("share", share).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= most)
     total = counted.where("level = -1").groupBy("lang").agg(F.sum("count").alias("n"))
     return (
-        two.unionByName(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+        found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
         .join(total, "lang")
         .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
     )
