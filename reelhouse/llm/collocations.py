@@ -21,15 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.blocks import text_bytes
+from reelhouse.llm.blocks import text_bytes, text_portions
 from reelhouse.llm.words import Words, mix, ranges, split_words
 from reelhouse.session import stage
 
 PORTION_BYTES = 2 << 20
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 19
 LONGEST = 3
 SHARES = 64
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
 NO_PREFIX = np.uint64(0)
 
 # A-Z in lower case; a tab separates words; these characters end a piece, here as a line break.
@@ -91,25 +91,25 @@ class Reader:
         self.piece += len(words.first) - 2
         self.held += len(words)
 
-    def stripes(self) -> list[Stripes]:
-        """The stripes of all words since the last call, by length of prefix."""
+    def stripes(self):
+        """The stripes of all words since the last call, one level after the other."""
         hashes = np.concatenate([self.tail[0], *[h for _, h, _ in self.parts]])
         piece = np.concatenate([self.tail[1], *[p for _, _, p in self.parts]])
         data = np.concatenate([w.data for w, _, _ in self.parts])
         size = np.concatenate([np.diff(w.at) for w, _, _ in self.parts])
         words = Words(data, np.concatenate(([0], np.cumsum(size))), np.array([0, len(size)]))
         new = len(self.tail[0])
-        made = [merge(np.full(len(words), NO_PREFIX), hashes[new:], None, words)]
+        keep = max(0, len(hashes) - LONGEST + 1)
+        self.tail, self.parts, self.held = (hashes[keep:].copy(), piece[keep:].copy()), [], 0
+        yield merge(np.full(len(words), NO_PREFIX), hashes[new:], None, words)
+        del data, size, words
         prefix = hashes
         for n in range(1, LONGEST):
             # A phrase is counted when its last word is read, so none is lost or counted twice at a seam.
             last = np.arange(max(n, new), len(hashes))
             last = last[piece[last] == piece[last - n]]
-            made.append(merge(prefix[last - n], hashes[last], None))
+            yield merge(prefix[last - n], hashes[last], None)
             prefix = phrase_id(prefix[:len(hashes) - n], hashes[n:])
-        keep = max(0, len(hashes) - LONGEST + 1)
-        self.tail, self.parts, self.held = (hashes[keep:], piece[keep:]), [], 0
-        return made
 
 
 def portions(data: bytes, size: int):
@@ -123,20 +123,20 @@ def portions(data: bytes, size: int):
         at = end
 
 
-def _packed(lang: str, stripes: list[Stripes], buckets: int):
-    """Rows of packed stripe slices, one per bucket and level."""
-    for level, s in enumerate(stripes):
-        bucket = (s.id % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-        count = np.minimum(s.count, 255).astype(np.uint8)
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            at = order[a:b]
-            # Counts take one byte each; the few that need more follow as (place, count).
-            large = np.flatnonzero(count[at] == 255)
-            more = np.stack((large, s.count[at[large]]), axis=1)
-            yield (int(bucket[at[0]]), lang, level, b"" if level == 0 else s.prefix[at].tobytes(), s.next[at].tobytes(),
-                   count[at].tobytes() + more.tobytes(), _spelled(s.spelling, at).data.tobytes() if s.spelling else None)
+def _packed(lang: str, level: int, stripes: Stripes, buckets: int):
+    """Rows of packed stripe slices, one per bucket."""
+    bucket = (stripes.id % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    count = np.minimum(stripes.count, 255).astype(np.uint8)
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        at = order[a:b]
+        # Counts take one byte each; the few that need more follow as (place, count).
+        large = np.flatnonzero(count[at] == 255)
+        more = np.stack((large, stripes.count[at[large]]), axis=1)
+        yield (int(bucket[at[0]]), lang, level, stripes.prefix[at].tobytes() if level else b"", stripes.next[at].tobytes(),
+               count[at].tobytes() + more.tobytes(),
+               _spelled(stripes.spelling, at).data.tobytes() if stripes.spelling else None)
 
 
 def _unpacked(nexts: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -166,21 +166,22 @@ def count_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str = "
         readers: dict[str, Reader] = {}
 
         def send(name):
-            if readers[name].held:
-                columns = zip(*_packed(name, readers[name].stripes(), buckets), strict=True)
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, packed, strict=True)], schema=packed)
+            for level, stripes in enumerate(readers[name].stripes() if readers[name].held else []):
+                if len(stripes.id):
+                    columns = zip(*_packed(name, level, stripes, buckets), strict=True)
+                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, packed, strict=True)], schema=packed)
 
         for batch in batches:
-            langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for name in dict.fromkeys(langs):
-                reader = readers.setdefault(name, Reader())
-                data = b"".join(t + b"\n" for t, of in zip(texts, langs, strict=True) if of == name).translate(PLAIN)
-                for portion in portions(data, PORTION_BYTES):
-                    reader.read(portion)
-                    if reader.held > WORDS_AT_ONCE:
-                        yield from send(name)
-            while sum(r.held for r in readers.values()) > WORDS_AT_ONCE:
-                yield from send(max(readers, key=lambda name: readers[name].held))
+            for langs, texts in text_portions(batch.column(0).to_pylist(), batch.column(1).to_pylist(), PORTION_BYTES):
+                for name in dict.fromkeys(langs):
+                    reader = readers.setdefault(name, Reader())
+                    data = b"".join(t + b"\n" for t, of in zip(texts, langs, strict=True) if of == name).translate(PLAIN)
+                    for portion in portions(data, PORTION_BYTES):
+                        reader.read(portion)
+                        if reader.held > WORDS_AT_ONCE:
+                            yield from send(name)
+                while sum(r.held for r in readers.values()) > WORDS_AT_ONCE:
+                    yield from send(max(readers, key=lambda name: readers[name].held))
         for name in readers:
             yield from send(name)
 
