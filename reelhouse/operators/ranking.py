@@ -3,8 +3,8 @@
 A window with no PARTITION BY (or one partitioned by a two-valued key such as content type) sorts
 every row in one task. These helpers compute the same values with work spread over the cluster:
 
-* ``value_rank`` - RANK over a value whose domain is bounded (a one-decimal rating, a score to
-  three places): count rows per value, take a running sum over that small table, join it back.
+* ``sorted_ranks`` - RANK over one order, for all rows and within groups: ranks are read off range-sorted
+  partitions, and a value that runs on into the next partition takes its first position along.
 * ``row_numbers`` - ROW_NUMBER over a total order: range-partition the rows on the order, number
   them inside each partition, and add the row counts of the partitions before. The numbered rows
   are written once to shared storage so the per-partition counts and the rows always agree.
@@ -20,34 +20,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import fresh_path
+from reelhouse.session import stage
 
 _LOCAL_BITS = 33
 
 
-def value_rank(
-    df: DataFrame, value: Column, out: str, partition: Column | None = None, descending: bool = True
+def sorted_ranks(
+    df: DataFrame, value: Column, ties: Sequence[Column], ranks: dict[str, Column | None],
+    descending: bool = True, number: str | None = None, partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = 1 + the number of rows in the partition with a strictly better value.
+    """Add ranks by ``value``: per name in ``ranks``, RANK within the given group, or over all rows for None.
 
-    Ties share a rank and leave gaps. Descending order puts nulls last, ascending puts them first.
-    The per-value table is bounded by the value's domain, so its running sum is cheap.
+    Rows with equal values share a rank and leave a gap. Descending order puts nulls last, ascending puts
+    them first. ``ties`` makes the order total, so that many equal values still spread over partitions, and
+    ``number`` adds each row's 1-based position in that order.
+
+    The rows are range-partitioned on the order and ranked within their partition, then written once. One
+    small row per partition and group says how many rows came before and at which rank the value began
+    that the partition starts with. Titles are never joined or shuffled on the value.
     """
-    keyed = df.withColumn("_rv", value)
-    keys = ["_rv"]
-    if partition is not None:
-        keyed = keyed.withColumn("_rp", partition)
-        keys = ["_rp", "_rv"]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    order = F.col("_rv").desc_nulls_last() if descending else F.col("_rv").asc_nulls_first()
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if partition is not None:
-        w = w.partitionBy("_rp")
-    ranks = counts.withColumn(out, F.sum("_c").over(w) - F.col("_c") + 1)
-    ranks = ranks.select(*[F.col(k).alias(f"{k}_r") for k in keys], F.col(out).cast("bigint").alias(out))
-    cond = [keyed[k].eqNullSafe(ranks[f"{k}_r"]) for k in keys]
-    joined = keyed.join(ranks, cond, "left")
-    return joined.drop(*keys, *[f"{k}_r" for k in keys])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("_v").desc_nulls_last() if descending else F.col("_v").asc_nulls_first(), *ties]
+    groups = {out: F.lit(0) if group is None else group for out, group in ranks.items()}
+    if number:
+        groups[number] = F.lit(0)
+    keyed = df.withColumn("_v", value).withColumns({f"_g_{out}": group for out, group in groups.items()})
+    local = keyed.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    for out in groups:
+        within = Window.partitionBy("_pid", f"_g_{out}")
+        local = local.withColumn(
+            out, F.row_number().over(within.orderBy(*order)) if out == number else F.rank().over(within.orderBy(order[0])))
+    local = stage(local, "sorted-ranks")
+
+    result = local
+    for out in groups:
+        group = f"_g_{out}"
+        borders = local.groupBy("_pid", group).agg(
+            F.count(F.lit(1)).alias("_n"), F.max(out).alias("_last_rank"),
+            F.min_by("_v", out).alias("_first"), F.max_by("_v", out).alias("_last"))
+        so_far = Window.partitionBy(group).orderBy("_pid")
+        before = F.coalesce(F.sum("_n").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        borders = borders.withColumn("_before", before).withColumn(
+            "_began", F.min(F.col("_before") + F.col("_last_rank")).over(Window.partitionBy(group, "_last")))
+        goes_on = F.lag("_last").over(so_far).eqNullSafe(F.col("_first")) & F.lag(F.lit(True)).over(so_far)
+        borders = borders.select(
+            F.col("_pid").alias("_p"), F.col(group).alias("_g"), "_before", "_first",
+            F.when(goes_on, F.lag("_began").over(so_far)).alias("_began"))
+        here = F.col("_before") + F.col(out)
+        carried = F.col("_began").isNotNull() & F.col("_v").eqNullSafe(F.col("_first"))
+        rank = here if out == number else F.when(carried, F.col("_began")).otherwise(here)
+        result = (
+            result.join(borders, (F.col("_pid") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g")))
+            .withColumn(out, rank.cast("bigint")).drop("_p", "_g", "_before", "_first", "_began")
+        )
+    return result.drop("_v", "_pid", *[f"_g_{out}" for out in groups])
 
 
 def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "_rn", partitions: int | None = None) -> DataFrame:
@@ -62,9 +88,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column], out: str = "_rn", partit
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    path = fresh_path(spark, "reelhouse", "staging", "row-numbers")
-    tagged.write.parquet(path)
-    staged = spark.read.schema(tagged.schema).parquet(path)
+    staged = stage(tagged, "row-numbers")
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = staged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_c"))

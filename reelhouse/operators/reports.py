@@ -292,12 +292,12 @@ def content_mix(df: DataFrame, by: str, distinct_titles: bool = False) -> DataFr
 
 # ---- window reports -----------------------------------------------------------------------
 
-def _with_title_ranks(titles: DataFrame) -> DataFrame:
-    score = F.col("vote_weighted_score")
-    out = ranking.value_rank(titles, score, "overall_rank")
-    out = ranking.value_rank(out, score, "rank_in_type", partition=F.col("content_type"))
-    order = [F.col("imdb_rating").desc_nulls_last(), F.col("imdb_id").asc_nulls_last()]
-    out = ranking.row_numbers(out, order, "_qrn")
+def _with_title_ranks(titles: DataFrame, by_rating: dict[str, Column] | None = None) -> DataFrame:
+    """Ranks by score, overall and in the title's type, and quartile (and ranks ``by_rating``) by rating."""
+    ties = [F.col("imdb_id").asc_nulls_last()]
+    out = ranking.sorted_ranks(
+        titles, F.col("vote_weighted_score"), ties, {"overall_rank": None, "rank_in_type": F.col("content_type")})
+    out = ranking.sorted_ranks(out, F.col("imdb_rating"), ties, by_rating or {}, number="_qrn")
     out = attach_row(out, out.agg(F.count(F.lit(1)).alias("_n")))
     return out.withColumn("rating_quartile", ranking.ntile(F.col("_qrn"), F.col("_n"), 4)).drop("_qrn", "_n")
 
@@ -313,8 +313,10 @@ def rank_titles(titles: DataFrame) -> DataFrame:
 
 
 def rank_within_genre(titles: DataFrame) -> DataFrame:
-    known = titles.where(_known("genre_primary"))
-    out = ranking.value_rank(known, F.col("imdb_rating"), "rank_in_genre", partition=store_key("genre_primary"))
+    known = titles.where(_known("genre_primary")).select(
+        "imdb_id", "genre_primary", "title", "content_type", "year", "imdb_rating", "vote_weighted_score")
+    out = ranking.sorted_ranks(
+        known, F.col("imdb_rating"), [F.col("imdb_id").asc_nulls_last()], {"rank_in_genre": store_key("genre_primary")})
     return out.select(
         "imdb_id", F.col("genre_primary").alias("genre"), "title", "content_type", "year",
         _rating().alias("imdb_rating"),
@@ -323,8 +325,8 @@ def rank_within_genre(titles: DataFrame) -> DataFrame:
 
 
 def vw_titles_enriched(titles: DataFrame, view: str = "vw_titles_enriched") -> DataFrame:
-    out = _with_title_ranks(titles.drop("genres", "plot", "rank", "created_at"))
-    out = ranking.value_rank(out, F.col("imdb_rating"), "rank_in_genre", partition=store_key("genre_primary"))
+    out = _with_title_ranks(
+        titles.drop("genres", "plot", "rank", "created_at"), {"rank_in_genre": store_key("genre_primary")})
     out = out.select(
         "imdb_id", "title", "content_type", "year", "era", "decade", "is_recent",
         _rating().alias("imdb_rating"), "votes",
@@ -381,9 +383,8 @@ def rating_percentiles(titles: DataFrame) -> DataFrame:
     report this reproduces.
     """
     titles = titles.select("imdb_id", "title", "content_type", "year", "genre_primary", "imdb_rating", "votes")
-    ranked = ranking.value_rank(
-        titles, F.col("imdb_rating"), "_r", partition=F.col("content_type"), descending=False
-    )
+    ranked = ranking.sorted_ranks(
+        titles, F.col("imdb_rating"), [F.col("imdb_id").asc_nulls_last()], {"_r": F.col("content_type")}, descending=False)
     kind = F.coalesce(F.col("content_type"), F.lit(""))
     sizes = titles.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("n"))
     ranked = ranked.withColumn("_n", value_of_group(sizes, "kind", "n", kind))
@@ -442,10 +443,13 @@ def genre_era_change(titles: DataFrame, chronological: bool = False) -> DataFram
 
 
 def top_title_per_genre(titles: DataFrame) -> DataFrame:
-    """Every title whose score equals the best score of its known primary genre (ties kept)."""
-    known = titles.where(_known("genre_primary")).withColumn("_g", store_key("genre_primary"))
-    best = known.groupBy("_g").agg(F.max("vote_weighted_score").alias("_best"))
-    top = known.join(best, "_g").where(F.col("vote_weighted_score") == F.col("_best"))
+    """Every title whose score equals the best score of its known primary genre (ties kept).
+
+    Spark filters ranks per task before it shuffles, so only each task's best titles travel.
+    """
+    known = titles.where(_known("genre_primary") & F.col("vote_weighted_score").isNotNull())
+    best = Window.partitionBy("_g").orderBy(F.desc("vote_weighted_score"))
+    top = known.withColumn("_g", store_key("genre_primary")).withColumn("_r", F.rank().over(best)).where("_r = 1")
     return top.select(
         "imdb_id", F.col("genre_primary").alias("genre"), "title", "year", _rating().alias("imdb_rating"),
         F.col("vote_weighted_score").cast("double").alias("vote_weighted_score"), "content_type",

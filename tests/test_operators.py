@@ -243,7 +243,7 @@ def test_ranking_helpers_match_plain_windows(spark):
     df = spark.createDataFrame(rows, "imdb_id string, content_type string, r double")
     order = [F.col("r").desc_nulls_last(), F.col("imdb_id")]
     mine = ranking.row_numbers(df, order, "_rn")
-    mine = ranking.value_rank(mine, F.col("r"), "rk", partition=F.col("content_type"))
+    mine = ranking.sorted_ranks(mine, F.col("r"), [F.col("imdb_id")], {"rk": F.col("content_type")})
     mine = attach_row(mine, mine.agg(F.count(F.lit(1)).alias("_n"))).withColumn(
         "tile", ranking.ntile(F.col("_rn"), F.col("_n"), 4))
     mine = ranking.neighbour(mine, "_rn", 1, ["imdb_id"], "prev_")
