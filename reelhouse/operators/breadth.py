@@ -45,20 +45,24 @@ def title_platform_count(titles: DataFrame, platforms: DataFrame) -> DataFrame:
 
 
 def platform_rating_band(platforms: DataFrame) -> DataFrame:
-    """Distinct titles per named platform group and rating band, by each title's highest rating."""
-    rated = platforms.where(_has_id() & ~_is_one_of("platform_group", "Not Available", "Other")).groupBy(
-        F.col("platform_group").alias("platform"), "imdb_id").agg(F.max("imdb_rating").alias("rating"))
-    r = F.col("rating")
+    """Distinct titles per named platform group and rating band, by each title's highest rating.
+
+    A group whose offers all lack an id names no title and gets zeros.
+    """
+    rated = platforms.where(~_is_one_of("platform_group", "Not Available", "Other")).groupBy(
+        F.col("platform_group").alias("platform"), F.when(_has_id(), F.col("imdb_id")).alias("id")).agg(
+        F.max("imdb_rating").alias("rating"))
+    r = F.when(F.col("id").isNotNull(), F.col("rating"))
     return rated.groupBy("platform").agg(
         F.count_if(r < 6).alias("below_6"), F.count_if((r >= 6) & (r < 7)).alias("from_6"),
         F.count_if((r >= 7) & (r < 8)).alias("from_7"), F.count_if(r >= 8).alias("from_8"),
-        F.count_if(r.isNull()).alias("unrated"))
+        F.count_if(F.col("id").isNotNull() & r.isNull()).alias("unrated"))
 
 
 def platform_overlap(platforms: DataFrame) -> DataFrame:
     """Titles that every two platforms share, and their share of the titles on either."""
-    offers = platforms.where(_has_id() & (F.col("platform") != "") & ~_is_one_of("platform", "Not Available"))
-    carried = offers.groupBy(store_key("platform").alias("_key"), "imdb_id").agg(F.lit(1).alias("one")).join(
+    offers = platforms.where((F.col("platform") != "") & ~_is_one_of("platform", "Not Available"))
+    carried = offers.where(_has_id()).groupBy(store_key("platform").alias("_key"), "imdb_id").agg(F.lit(1).alias("one")).join(
         _labels(offers, "platform", "platform"), "_key").select("platform", "imdb_id")
     sizes = carried.groupBy("platform").agg(F.count(F.lit(1)).alias("titles"))
     # A title has one name for each platform that carries it, so its pairs stay few.

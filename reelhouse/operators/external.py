@@ -12,7 +12,7 @@ from reelhouse import taxonomy
 from reelhouse.functions.genres import primary_of_standard, standardize
 from reelhouse.functions.text import utrim
 from reelhouse.operators import cleaning, features, tags
-from reelhouse.sources.csv_files import header_of, read_csv_records
+from reelhouse.sources.csv_files import read_csv_headers, read_csv_records
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,9 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
-def layout_of(df: DataFrame) -> str | None:
+def layout_of(columns: Sequence[str]) -> str | None:
     """'scored' when the export has imdb_score, else 'listed' when it has listed_in, else None."""
-    cols = {c.strip().lower() for c in df.columns}
+    cols = {c.strip().lower() for c in columns}
     if "imdb_score" in cols:
         return "scored"
     if "listed_in" in cols:
@@ -119,7 +119,7 @@ def read_external_catalog(tables: Sequence[DataFrame], keep: Sequence[str] = ())
     out = None
     for t in tables:
         t = normalize_headers(t)
-        layout = layout_of(t)
+        layout = layout_of(t.columns)
         if layout == "scored":
             part = adapt_scored_catalog(t, keep=keep)
         elif layout == "listed":
@@ -148,14 +148,12 @@ def read_export_files(files: DataFrame) -> DataFrame:
     Each file's header tells its layout. A warning names every file of neither layout, and those
     files give no rows. Text that is no number counts as missing.
     """
-    header = header_of(F.col("content"))
-    known = files.withColumn("layout", F.when(F.array_contains(header, "imdb_score"), "scored").when(
-        F.array_contains(header, "listed_in"), "listed"))
-    for row in known.where("layout is null").select("file_id", "file_name").toLocalIterator():
-        log.warning("export %s (%s) has no known layout", row.file_name, row.file_id)
+    known = F.array_contains("header", "imdb_score") | F.array_contains("header", "listed_in")
+    for row in read_csv_headers(files).where(~known).toLocalIterator():
+        log.warning("export %s (%s) has no known layout", row.file_name, row.file)
     parts = []
     for layout, adapt in (("scored", adapt_scored_catalog), ("listed", adapt_listed_catalog)):
-        rows = read_csv_records(known.where(F.col("layout") == layout), LAYOUTS[layout])
+        rows = read_csv_records(files, LAYOUTS[layout], wanted=lambda header, layout=layout: layout_of(header) == layout)
         parts.append(adapt(cleaning.coerce_numeric(rows, NUMBERS)))
     return parts[0].unionByName(parts[1])
 

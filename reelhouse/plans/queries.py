@@ -564,6 +564,20 @@ def availability_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.availability_history(_read(spark, folder, "provider_responses"))
 
 
+def title_availability_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """When titles left every platform and came back."""
+    from reelhouse.operators import history
+
+    return history.title_availability_gaps(_read(spark, folder, "provider_responses"))
+
+
+def platform_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles gained and lost per platform and month."""
+    from reelhouse.operators import history
+
+    return history.platform_churn(_read(spark, folder, "provider_responses"))
+
+
 def build_availability(spark: SparkSession, folder: str) -> DataFrame:
     from reelhouse.operators import availability
 

@@ -1,6 +1,7 @@
 """Expected results of single operators on small rows; all rows are made up for the tests."""
 
 import datetime as dt
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from reelhouse import schemas
 from reelhouse.functions.numbers import exact_pct, mean_of_parts
 from reelhouse.operators import availability, breadth, external, extract, history, joins, quantiles
 from reelhouse.session import fresh_path, input_fingerprint
-from reelhouse.sources.csv_files import read_csv_records
+from reelhouse.sources.csv_files import parse_csv, read_csv_records
 
 
 def at(day: int) -> dt.datetime:
@@ -83,6 +84,26 @@ def test_availability_history_has_a_row_per_unbroken_run(spark):
         ("movie", "Netflix", at(6), at(6), None, 1), ("movie", "Shop", at(6), at(6), None, 1), ("tv", "Shop", at(1), at(1), None, 1)])
 
 
+def test_gaps_and_monthly_churn(spark):
+    def body(*names):
+        listed = ", ".join(f'{{"provider_name": "{n}"}}' for n in names)
+        return f'{{"results": {{"IN": {{"flatrate": [{listed}]}}}}}}'
+
+    seen = [  # title 1 leaves everything twice, title 2 moves over and never comes back
+        (1, dt.datetime(2025, 1, 1), body("A")), (1, dt.datetime(2025, 1, 9), body()), (1, dt.datetime(2025, 1, 20), '{"results": {}}'),
+        (1, dt.datetime(2025, 2, 2, 12), body("A", "B")), (1, dt.datetime(2025, 2, 3), body()), (1, dt.datetime(2025, 3, 1), body("B")),
+        (1, dt.datetime(2025, 1, 15), "cut off {"), (1, dt.datetime(2025, 3, 1), body("B")),
+        (2, dt.datetime(2025, 1, 5), body()), (2, dt.datetime(2025, 1, 6), body("A")), (2, dt.datetime(2025, 1, 7), body("B")),
+        (2, dt.datetime(2025, 3, 7), body())]
+    responses = spark.createDataFrame([(i, "tv", b, t) for i, t, b in seen], "external_id long, content_type string, body string, fetched_at timestamp")
+    assert sorted(tuple(r) for r in history.title_availability_gaps(responses).collect()) == [
+        (1, "tv", dt.datetime(2025, 1, 9), dt.datetime(2025, 2, 2, 12), 24.5), (1, "tv", dt.datetime(2025, 2, 3), dt.datetime(2025, 3, 1), 26.0)]
+    month = lambda m: dt.date(2025, m, 1)
+    assert sorted(tuple(r) for r in history.platform_churn(responses).collect()) == [
+        ("A", month(1), 1, 1, 2, 0), ("A", month(2), 0, 1, 1, 0),
+        ("B", month(1), 0, 1, 0, 1), ("B", month(2), 0, 1, 1, 1), ("B", month(3), 0, 1, 1, 1)]
+
+
 def test_offers_without_ids_are_enriched_by_title(spark):
     offers = spark.createDataFrame([("Dune", None), ("dune", None)], "title string, imdb_id string")
     known = titles(spark)
@@ -125,6 +146,26 @@ def test_csv_records(spark):
         ("Old", None, None, 8, 0), (None, None, None, 9, 0)]
 
 
+def test_blank_lines_before_the_header_change_nothing(spark):
+    blank = csv_files(spark).withColumn("content", F.concat(F.lit("\n  \r\n"), "content"))
+    for read in (external.read_export_files, lambda files: read_csv_records(files, ["title", "id", "show_id"])):
+        assert sorted(map(repr, read(blank).collect())) == sorted(map(repr, read(csv_files(spark)).collect()))
+    assert external.read_export_files(blank).count() == 3
+
+
+def test_a_large_file_is_read_in_steady_memory():
+    def peak(records: int) -> int:
+        text = "id,title\n" + 'tt1,"A, ""B"""\r\n' * records
+        tracemalloc.start()
+        header, rows = parse_csv(text)
+        assert header == ["id", "title"] and sum(r == ["tt1", 'A, "B"'] for r in rows) == records
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(200_000) < peak(2_000) + 100_000
+
+
 def test_csv_exports_keep_their_numbers(spark, caplog):
     rows = {r.imdb_id: r for r in external.enrich_external(external.read_export_files(csv_files(spark))).collect()}
     assert set(rows) == {"KGL_tm1", "KGL_tm3", "KGL_s1"}
@@ -167,3 +208,7 @@ def test_platform_breadth(spark):
         ("tt1", "A", 2, "Netflix|Other"), ("tt2", "B", 1, "Netflix"), ("", "C", 0, ""), ("tt3", "D", 1, "Other")}
     assert [tuple(r) for r in breadth.platform_rating_band(platforms).collect()] == [("Netflix", 0, 0, 1, 0, 1)]
     assert [tuple(r) for r in breadth.platform_overlap(platforms).collect()] == [("Netflix", "Shop", 2, 2, 1, 33.3)]
+    # Offers without an id carry no title, but still name their platform.
+    more = platforms.unionByName(spark.createDataFrame([(None, "NETFLIX", "Empty", None)], platforms.schema))
+    assert [r.platform_a for r in breadth.platform_overlap(more).collect()] == ["NETFLIX"]
+    assert {tuple(r) for r in breadth.platform_rating_band(more).collect()} == {("Netflix", 0, 0, 1, 0, 1), ("Empty", 0, 0, 0, 0, 0)}
