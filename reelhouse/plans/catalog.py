@@ -14,6 +14,7 @@ from reelhouse.functions.numbers import exact_mean
 from reelhouse.operators import cleaning, conform
 from reelhouse.operators.scalar import attach_row
 from reelhouse.plans import jobs
+from reelhouse.session import stage
 from reelhouse.sources.store import CatalogStore
 
 log = logging.getLogger(__name__)
@@ -109,13 +110,13 @@ def load_catalog(
 def build_catalog(store: CatalogStore, title_rows: DataFrame, offer_rows: DataFrame) -> DataFrame:
     """Build the catalogue from scraped title rows and offers into ``store``.
 
-    Cleaned titles and cleaned offers feed several outputs, so each is written once to the
-    store's staging area and read back. Logs the rows removed as duplicates and the data-quality report. Running it again
+    Cleaned titles and cleaned offers feed several outputs, so each is written once and
+    read back. Logs the rows removed as duplicates and the data-quality report. Running it again
     on the same inputs and store adds no rows. Returns the stored titles table.
     """
-    titles = store.stage(jobs.clean_titles(title_rows), "clean_titles")
+    titles = stage(jobs.clean_titles(title_rows), "clean_titles")
     # The offers joined to their titles feed the platforms table and the report.
-    platforms = store.stage(jobs.clean_platforms(offer_rows, titles), "clean_platforms")
+    platforms = stage(jobs.clean_platforms(offer_rows, titles), "clean_platforms")
     genre_map = jobs.genre_map_rows(titles)
     stored = load_catalog(store, titles, platforms, genre_map)
     report = data_quality_report(titles, platforms, genre_map).first()
@@ -128,8 +129,7 @@ def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_title
 
     Imports whose trimmed, lower-cased title is already known are skipped, and rows breaking the
     schema go to ``title_rejects``. Of the rest each imdb_id not yet stored is inserted once (the
-    row from the file name that sorts first wins), in storage form, as a new snapshot of
-    ``titles``; its platform row and genre rows are appended before that. A merge that was stopped
+    row from the file name that sorts first wins), in storage form; its platform row and genre rows are appended before that. A merge that was stopped
     is completed by running it again, and running it once more adds nothing.
     """
     from reelhouse.operators import external, joins
@@ -139,18 +139,18 @@ def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_title
 
     store.create_tables_if_absent()
     fresh = joins.exclude_known_titles(incoming, known_titles)
-    fresh = store.stage(fresh.withColumn("_reason", title_reject_reason(fresh)), "merge_imports")
+    fresh = stage(fresh.withColumn("_reason", title_reject_reason(fresh)), "merge_imports")
     stored = store.read("titles")
     first = cleaning.dedupe_keep_first(
         fresh.where("_reason is null").join(stored.select("imdb_id"), "imdb_id", "left_anti"),
         ["imdb_id"], [F.col("file_name"), *[F.col(c) for c in ("title", "year", "votes", "genres", "platform")]])
     # The chosen imports feed three writes. Titles come last: they mark an import as merged.
-    inserted = store.stage(first, "merge_inserted")
+    inserted = stage(first, "merge_inserted")
     append_new_children(store, "platforms", platforms_storage_form(
         external.derive_platform_rows(inserted).withColumn("presentation", F.lit(None).cast("string"))))
     append_new_children(store, "genre_map", genre_map_storage_form(external.import_genre_rows(inserted)))
     append_rejects(store, conform_titles(fresh.where("_reason is not null"))[1])
-    store.write_snapshot("titles", stored.unionByName(conform_titles(inserted)[0]))
+    store.append("titles", conform_titles(inserted)[0])
     return store.read("titles")
 
 
@@ -160,36 +160,34 @@ def repair_genres(store: CatalogStore, title_rows: DataFrame) -> DataFrame:
     For each stored title with raw rows (non-empty imdb_id) the last raw row (latest scraped_at,
     then highest rank) gives the new genres and primary genre; ids not stored are never inserted.
     The genre rows of repaired ids are rebuilt from the updated titles and their platform rows
-    get the new primary genre. All three tables are written as new snapshots.
+    get the new primary genre. Only the parts of the tables that hold raw rows' ids are rewritten, and a
+    repair that was stopped is completed by running it again.
     """
     from reelhouse.functions.genres import primary_of_standard
     from reelhouse.operators import joins, tags
     from reelhouse.operators.conform import genre_map_storage_form
 
-    changes = tags.standardize_genres(
+    standard = tags.standardize_genres(
         title_rows.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "")), preset="repair"
     ).select(
         "imdb_id", F.col("genres_std").alias("genres"),
         primary_of_standard(F.col("genres_std")).alias("genre_primary"), "scraped_at", "rank",
     )
-    order = [F.col("scraped_at"), F.col("rank")]
-    titles = store.read("titles")
-    updated = store.stage(
-        joins.update_by_key(titles, changes, "imdb_id", ["genres", "genre_primary"], order), "repaired_titles"
-    )
-    repaired_ids = updated.select("imdb_id").join(changes.select("imdb_id").distinct(), "imdb_id", "left_semi")
-    rebuilt = genre_map_storage_form(
-        tags.genre_rows(updated.join(repaired_ids, "imdb_id", "left_semi"), keep_unknown=True)
-    )
-    old_gm = store.read("genre_map").join(repaired_ids, "imdb_id", "left_anti")
-    new_primary = updated.join(repaired_ids, "imdb_id", "left_semi").select(
-        "imdb_id", F.col("genre_primary").alias("_gp")
-    )
-    platforms = store.read("platforms").join(new_primary, "imdb_id", "left")
-    platforms = platforms.withColumn("genre_primary", F.coalesce(F.col("_gp"), F.col("genre_primary"))).drop("_gp")
-    store.write_snapshot("genre_map", old_gm.unionByName(rebuilt))
-    store.write_snapshot("platforms", platforms)
-    store.write_snapshot("titles", updated)
+    changes, order = stage(standard, "genre_changes"), [F.col("scraped_at"), F.col("rank")]
+    store.update(
+        "titles", changes, lambda titles: joins.update_by_key(titles, changes, "imdb_id", ["genres", "genre_primary"], order))
+    repaired = stage(
+        store.read("titles", changes).join(changes.select("imdb_id").distinct(), "imdb_id", "left_semi"), "repaired_titles")
+    rebuilt = genre_map_storage_form(tags.genre_rows(repaired, keep_unknown=True))
+    store.update(
+        "genre_map", changes,
+        lambda rows: rows.join(repaired.select("imdb_id"), "imdb_id", "left_anti").unionByName(rebuilt))
+
+    def with_new_primary(platforms: DataFrame) -> DataFrame:
+        joined = platforms.join(repaired.select("imdb_id", F.col("genre_primary").alias("_gp")), "imdb_id", "left")
+        return joined.withColumn("genre_primary", F.coalesce(F.col("_gp"), F.col("genre_primary"))).drop("_gp")
+
+    store.update("platforms", changes, with_new_primary)
     return store.read("titles")
 
 
@@ -197,16 +195,18 @@ def replace_children(store: CatalogStore, name: str, changes: DataFrame, key: st
     """Replace all stored child rows of every key present in ``changes`` with the change rows.
 
     Rows of other keys stay as they are, repeats included. Null keys never match: a change row without
-    a key is added unless the table already has it. The result is written as the table's next
-    snapshot, so applying the same changes twice gives the same table.
+    a key is added unless the table already has it. Only the parts of the table that the changes' keys
+    fall into are rewritten, and applying the same changes twice gives the same table.
     """
     from reelhouse.operators.conform import platforms_storage_form
 
     store.create_tables_if_absent()
-    rows = platforms_storage_form(changes) if name == "platforms" else changes
-    staged = store.stage(rows, f"{name}_changes")
-    keys = staged.select(key).where(F.col(key).isNotNull()).distinct()
-    stored = store.read(name)
-    without_key = _not_stored(staged.where(F.col(key).isNull()), stored.where(F.col(key).isNull()), "created_at")
-    kept = stored.join(keys, key, "left_anti")
-    store.write_snapshot(name, kept.unionByName(staged.where(F.col(key).isNotNull())).unionByName(without_key))
+    staged = stage(platforms_storage_form(changes) if name == "platforms" else changes, f"{name}_changes")
+    with_key = staged.where(F.col(key).isNotNull())
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        kept = stored.join(with_key.select(key).distinct(), key, "left_anti")
+        without_key = _not_stored(staged.where(F.col(key).isNull()), stored.where(F.col(key).isNull()), "created_at")
+        return kept.unionByName(with_key).unionByName(without_key)
+
+    store.update(name, staged, replaced)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import breadth, cleaning, features, quantiles, reports, tags
 from reelhouse.plans import catalog, jobs
 from reelhouse.plans.stores import job_store, prepared_store, prepared_table
+from reelhouse.session import stage
 from reelhouse.sources.store import CatalogStore
 from reelhouse.sources.tables import read_table
 
@@ -178,7 +179,7 @@ def catalog_from_csv(spark: SparkSession, folder: str) -> DataFrame:
         return cleaning.coerce_numeric(rows, numbers).drop("file_name")
 
     titles = records("titles", schemas.TITLE_ROWS).withColumn("scraped_at", F.lit(None).cast("timestamp"))
-    return catalog.build_catalog(store, store.stage(titles, "csv_titles"), records("offers", schemas.OFFER_ROWS))
+    return catalog.build_catalog(store, stage(titles, "csv_titles"), records("offers", schemas.OFFER_ROWS))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -601,7 +602,7 @@ def catalog_from_documents(spark: SparkSession, folder: str) -> DataFrame:
     from reelhouse.operators import availability
 
     store = job_store(spark, "documents")
-    rows = store.stage(
+    rows = stage(
         _titles_from_pages(spark, folder).withColumn("scraped_at", F.lit(None).cast("timestamp")), "titles_from_pages")
     offers = availability.offers_from_responses(
         rows, _read(spark, folder, "search_responses"), _read(spark, folder, "provider_responses"))

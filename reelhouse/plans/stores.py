@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources.store import CatalogStore
 from reelhouse.sources.tables import table_path
-from reelhouse.session import fresh_path, input_fingerprint, list_dirs, path_exists, shared_path, write_text
+from reelhouse.session import input_fingerprint, list_dirs, made_path, path_exists, shared_path, write_text
 
 _BUILT = "_BUILT"
 _known_built: set[str] = set()
@@ -65,5 +65,5 @@ def prepared_table(
 
 
 def job_store(spark: SparkSession, variant: str) -> CatalogStore:
-    """A new, empty store for one run of a job."""
-    return CatalogStore(spark, fresh_path(spark, "reelhouse", "jobs", variant))
+    """A new, empty store for one run of a job; ``session.remove_staged`` deletes it."""
+    return CatalogStore(spark, made_path(spark, "reelhouse", "jobs", variant))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,12 +73,45 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name only when it is whole; the name must be unused."""
+    fs, target = _fs_for(spark, path)
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if not fs.rename(_fs_for(spark, draft)[1], target):
+        raise FileExistsError(f"{path} could not be published; is there a second writer?")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs_for(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def remove_path(spark: SparkSession, path: str) -> bool:
+    """Delete a file or folder; callers pass only what they have written themselves."""
+    fs, hpath = _fs_for(spark, path)
+    return bool(fs.delete(hpath, True))
+
+
+def _list(spark: SparkSession, path: str, wanted) -> list[str]:
+    fs, hpath = _fs_for(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if wanted(s)] if fs.exists(hpath) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs_for(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return _list(spark, path, lambda s: s.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    return _list(spark, path, lambda s: s.isFile())
 
 
 def _code_digest() -> str:
@@ -131,19 +165,34 @@ def stage(df, label: str):
     lost executor re-reads files rather than re-running the lineage.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, "reelhouse", "staging", label)
+    path = made_path(spark, "reelhouse", "staging", label)
     df.write.parquet(path)
-    _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def remove_staged(spark: SparkSession) -> int:
-    """Delete the staged results that this process has written, and return their number.
+def made_path(spark: SparkSession, *parts: str) -> str:
+    """A new path for results that ``remove_staged`` may delete."""
+    path = fresh_path(spark, *parts)
+    _staged.append(path)
+    return path
+
+
+def remove_staged(spark: SparkSession, after: int = 0) -> int:
+    """Delete the staged results and job stores that this process has written, and return their number.
 
-    Call it once the results that read them have been stored or shown.
+    Call it once the results that read them have been stored or shown. ``after`` spares the first ones.
     """
     removed = 0
-    while _staged:
-        fs, path = _fs_for(spark, _staged.pop())
-        removed += bool(fs.delete(path, True))
+    while len(_staged) > after:
+        removed += remove_path(spark, _staged.pop())
     return removed
+
+
+@contextmanager
+def staged_within(spark: SparkSession):
+    """Delete what is staged inside the block when it ends."""
+    before = len(_staged)
+    try:
+        yield
+    finally:
+        remove_staged(spark, before)

@@ -1,104 +1,158 @@
 """The stored catalogue: ``titles``, ``platforms``, ``genre_map`` and ``title_rejects``.
 
-Each table is a Parquet folder of numbered snapshots under one root folder on shared storage::
+Each table is split into parts by a hash of its key. A small version file names the folders that hold
+each part's rows, so an update writes only the parts that its keys fall into::
 
-    <root>/titles/snapshot-000000/part-*.parquet
-    <root>/titles/snapshot-000001/...
+    <root>/titles/_versions/000007          which folders make up the table now
+    <root>/titles/<write>/_part=3/*.parquet
 
-Appends (inserting new titles, adding child rows) write new files into the current snapshot;
-rewrites (updating genres, replacing a title's offers) write the next snapshot in full, so a job
-never overwrites a folder it is reading. Readers always take the highest committed snapshot.
-One writer at a time is assumed.
+A write never touches files that a version names. It adds folders and then the next version, so readers see
+all of it or nothing, and what a stopped write leaves is never read. One writer at a time is assumed.
+
+``spark.reelhouse.parts`` sets the number of parts of new tables (8 unless set). Updates of few keys cost
+least with parts of about a gigabyte.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.session import list_dirs, path_exists
+from reelhouse.session import list_dirs, list_files, publish_text, read_text, remove_path
 
-_PREFIX = "snapshot-"
+# Folders that a version of another store names too; they outlive their replacement.
+_shared: set[str] = set()
 
 
 class CatalogStore:
-    def __init__(self, spark: SparkSession, root: str, tables: dict | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, tables: dict | None = None, key: Sequence[str] = ("imdb_id",),
+        parts: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables or schemas.STORED_TABLES)
+        self.key = list(key)
+        self.parts = parts or int(spark.conf.get("spark.reelhouse.parts", "8"))
+        self._written: dict[str, set[str]] = {}
+
+    # ---- versions ------------------------------------------------------------------------------
+
+    def _versions(self, name: str) -> list[str]:
+        folder = f"{self.root}/{name}/_versions"
+        return [f"{folder}/{v}" for v in sorted(list_files(self.spark, folder)) if v.isdigit()]
 
-    def _snapshots(self, name: str, committed: bool = True) -> list[int]:
-        """Numbers of the table's snapshots; a write that was stopped leaves one uncommitted."""
-        base = f"{self.root}/{name}"
-        found = []
-        for d in list_dirs(self.spark, base):
-            if d.startswith(_PREFIX) and (not committed or path_exists(self.spark, f"{base}/{d}/_SUCCESS")):
-                found.append(int(d[len(_PREFIX):]))
-        return sorted(found)
-
-    def _next_path(self, name: str) -> str:
-        """A folder that no earlier write, finished or stopped, has used."""
-        used = self._snapshots(name, committed=False)
-        return self._snapshot_path(name, used[-1] + 1 if used else 0)
-
-    def _snapshot_path(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/{_PREFIX}{number:06d}"
-
-    def current_path(self, name: str) -> str:
-        snaps = self._snapshots(name)
-        if not snaps:
+    def _version(self, name: str) -> dict:
+        """The table's number of ``parts``, and the ``folders`` of each part that has rows."""
+        versions = self._versions(name)
+        if not versions:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
-        return self._snapshot_path(name, snaps[-1])
+        return json.loads(read_text(self.spark, versions[-1]))
+
+    def _commit(self, name: str, parts: int, folders: dict[str, list[str]]) -> None:
+        versions = self._versions(name)
+        number = int(versions[-1].rsplit("/", 1)[1]) + 1 if versions else 0
+        publish_text(self.spark, f"{self.root}/{name}/_versions/{number:06d}", json.dumps({"parts": parts, "folders": folders}))
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(parts))
+
+    def _write(self, name: str, df: DataFrame, parts: int) -> dict[str, list[str]]:
+        """Write rows below a new folder and return the folders by part."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.tables[name].fields])
+        # Rebalancing gathers a part's rows in few files, but splits a part that one hot key makes too large.
+        rows.withColumn("_part", self._part(parts)).hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(folder)
+        found = {d.split("=")[1]: [f"{folder}/{d}"] for d in list_dirs(self.spark, folder) if d.startswith("_part=")}
+        self._written.setdefault(name, set()).update(f for fs in found.values() for f in fs)
+        return found
+
+    # ---- tables --------------------------------------------------------------------------------
 
     def exists(self, name: str) -> bool:
-        return bool(self._snapshots(name))
+        return bool(self._versions(name))
 
     def create_tables_if_absent(self) -> None:
-        """Create every table that has no snapshot yet, empty and with its declared schema."""
-        for name, schema in self.tables.items():
+        """Create every table that does not exist, empty."""
+        for name in self.tables:
             if not self.exists(name):
-                empty = self.spark.createDataFrame([], schema)
-                empty.write.parquet(self._next_path(name))
-
-    def read(self, name: str) -> DataFrame:
-        """Full scan of a stored table's current snapshot."""
-        return self.spark.read.schema(self.tables[name]).parquet(self.current_path(name))
+                self._commit(name, self.parts, {})
 
-    def _conformed(self, name: str, df: DataFrame) -> DataFrame:
+    def _read(self, name: str, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [f for fs in folders.values() for f in fs]
         schema = self.tables[name]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to the current snapshot (columns are matched by name)."""
-        self._conformed(name, df).write.mode("append").parquet(self.current_path(name))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write_snapshot(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as the table's next snapshot; readers switch to it once it is committed."""
-        self._conformed(name, df).write.parquet(self._next_path(name))
+    def _touched(self, version: dict, keys: DataFrame) -> set[str]:
+        """The parts that ``keys`` fall into: at most as many as the table has."""
+        return {str(r[0]) for r in keys.select(self._part(version["parts"])).distinct().collect()}
 
-    def copy_into(self, target: "CatalogStore") -> None:
-        """Write the current snapshot of each table as ``target``'s first snapshot.
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A stored table as it is now; with ``keys``, only the parts that hold rows with these keys."""
+        version = self._version(name)
+        folders = version["folders"]
+        if keys is not None:
+            touched = self._touched(version, keys)
+            folders = {p: f for p, f in folders.items() if p in touched}
+        return self._read(name, folders)
 
-        Lets a maintenance job run on its own copy of a built catalogue (a plain scan and write
-        per table, no shuffle) while the original stays as it is. Tables ``target`` already
-        has are left alone.
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows (columns are matched by name)."""
+        version = self._version(name)
+        folders = version["folders"]
+        for part, new in self._write(name, df, version["parts"]).items():
+            folders[part] = [*folders.get(part, []), *new]
+        self._commit(name, version["parts"], folders)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Make ``df``, which may read the table itself, the table's only rows."""
+        parts = self._version(name)["parts"] if self.exists(name) else self.parts
+        self._commit(name, parts, self._write(name, df, parts))
+
+    def update(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the parts that ``keys`` fall into, as ``change`` makes them from their present rows.
+
+        ``change`` may add, alter and drop rows with these keys; it must not invent other keys.
+        """
+        version = self._version(name)
+        touched = self._touched(version, keys)
+        present = {p: f for p, f in version["folders"].items() if p in touched}
+        written = self._write(name, change(self._read(name, present)), version["parts"])
+        if not touched.issuperset(written):
+            raise ValueError(f"the update of {name} made rows for keys that it did not name")
+        others = {p: f for p, f in version["folders"].items() if p not in touched}
+        self._commit(name, version["parts"], others | written)
+
+    def copy_into(self, target: CatalogStore) -> None:
+        """Give ``target`` the tables it lacks, as they are now, without copying any rows.
+
+        Both stores then name the same folders, which neither changes, so each goes its own way from here.
         """
         for name in self.tables:
             if self.exists(name) and not target.exists(name):
-                self.read(name).write.parquet(target._next_path(name))
+                version = self._version(name)
+                _shared.update(f for fs in version["folders"].values() for f in fs)
+                target._commit(name, version["parts"], version["folders"])
 
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write an intermediate result once below the store and read it back.
+    def remove_replaced(self, keep: int = 2) -> int:
+        """Delete folders that none of a table's last ``keep`` versions names; returns their number.
 
-        Cuts the lineage of results that feed several outputs, on shared storage, so a lost
-        executor re-reads the files instead of recomputing the whole input.
+        A reader is safe until ``keep`` further writes have replaced what it reads. Only folders that this
+        object has written are deleted, and none that a copy of the store still names.
         """
-        import uuid
-
-        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        removed = 0
+        for name, written in self._written.items():
+            recent = [json.loads(read_text(self.spark, v)) for v in self._versions(name)[-keep:]]
+            named = {f for v in recent for fs in v["folders"].values() for f in fs}
+            for folder in written - named - _shared:
+                removed += remove_path(self.spark, folder)
+                written.discard(folder)
+        return removed
 
 
 def create_catalog_tables(spark: SparkSession, root: str) -> CatalogStore:

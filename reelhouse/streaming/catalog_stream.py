@@ -18,7 +18,7 @@ from reelhouse import schemas
 from reelhouse.functions.genres import primary_genre
 from reelhouse.functions.text import utrim
 from reelhouse.operators import cleaning, features
-from reelhouse.session import stream_source
+from reelhouse.session import stage, staged_within, stream_source
 from reelhouse.sources.store import CatalogStore
 
 STREAM_TITLES = T.StructType([
@@ -65,11 +65,11 @@ def _earliest(df: DataFrame) -> DataFrame:
 
 
 def merge_batch(store: CatalogStore, batch: DataFrame) -> None:
-    """Merge one micro-batch of raw title rows into the stored table by imdb_id."""
-    incoming = _earliest(row_level_titles(batch))
-    staged = store.stage(incoming, "stream_batch")
-    current = store.read(TABLE)
-    store.write_snapshot(TABLE, _earliest(current.unionByName(staged)))
+    """Merge one micro-batch of raw title rows into the parts of the stored table that hold their ids."""
+    with staged_within(store.spark):
+        incoming = stage(_earliest(row_level_titles(batch)), "stream_batch")
+        store.update(TABLE, incoming, lambda current: _earliest(current.unionByName(incoming)))
+    store.remove_replaced()
 
 
 def run_catalog_stream(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators import availability
-from reelhouse.session import stream_source
+from reelhouse.session import stage, staged_within, stream_source
 from reelhouse.sources.store import CatalogStore
 
 RESPONSES = T.StructType([
@@ -38,20 +38,20 @@ KEY = ["external_id", "content_type"]
 
 
 def provider_store(spark: SparkSession, root: str) -> CatalogStore:
-    return CatalogStore(spark, root, {"current_responses": RESPONSES, "current_offers": CURRENT_OFFERS})
+    return CatalogStore(spark, root, {"current_responses": RESPONSES, "current_offers": CURRENT_OFFERS}, key=KEY)
 
 
 def merge_batch(store: CatalogStore, batch: DataFrame) -> None:
-    newest = store.stage(availability.select_latest_responses(batch), "provider_batch")
-    current = availability.select_latest_responses(store.read("current_responses").unionByName(newest))
-    current = store.stage(current, "provider_current")
-    touched = newest.select(*KEY).distinct()
-    fresh = availability.select_best_offers(
-        availability.flatten_provider_offers(current.join(touched, KEY, "left_semi"))
-    ).select(*CURRENT_OFFERS.fieldNames())
-    kept = store.read("current_offers").join(touched, KEY, "left_anti")
-    store.write_snapshot("current_offers", kept.unionByName(fresh))
-    store.write_snapshot("current_responses", current)
+    """Bring the responses and offers of one micro-batch's titles up to date, in their parts alone."""
+    latest = availability.select_latest_responses
+    with staged_within(store.spark):
+        newest = stage(latest(batch), "provider_batch")
+        store.update("current_responses", newest, lambda current: latest(current.unionByName(newest)))
+        touched = newest.select(*KEY).distinct()
+        current = store.read("current_responses", newest).join(touched, KEY, "left_semi")
+        fresh = availability.select_best_offers(availability.flatten_provider_offers(current)).select(*CURRENT_OFFERS.names)
+        store.update("current_offers", newest, lambda offers: offers.join(touched, KEY, "left_anti").unionByName(fresh))
+    store.remove_replaced()
 
 
 def run_provider_stream(

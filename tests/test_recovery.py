@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.operators import external
 from reelhouse.plans import catalog, stores
-from reelhouse.session import fresh_path
+from reelhouse.session import fresh_path, write_text
 from reelhouse.sources.store import CatalogStore
 from reelhouse.streaming import catalog_stream
 
@@ -45,17 +45,17 @@ def test_a_stopped_merge_is_completed_by_the_next(spark, monkeypatch):
     catalog.merge_external_catalog(whole, imports(spark), known)
     assert contents(whole, *tables) == once
 
-    for step in ("append", "write_snapshot"):
+    append = CatalogStore.append
+    for last in ("genre_map", "titles"):
         stopped = new_store(spark)
-        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            done = getattr(CatalogStore, step)
 
-            def stop(self, name, rows, done=done):
-                if name in ("genre_map", "titles"):
-                    raise KeyboardInterrupt
-                done(self, name, rows)
+        def stop(self, name, rows, last=last):
+            if name == last:
+                raise KeyboardInterrupt
+            append(self, name, rows)
 
-            patch.setattr(CatalogStore, step, stop)
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(CatalogStore, "append", stop)
             catalog.merge_external_catalog(stopped, imports(spark), known)
         catalog.merge_external_catalog(stopped, imports(spark), known)
         assert contents(stopped, *tables) == once
@@ -84,7 +84,7 @@ def test_genre_repair_uses_the_last_raw_row(spark):
     for f in schemas.STORED_TITLES:
         if f.name not in titles.columns:
             titles = titles.withColumn(f.name, F.lit(None).cast(f.dataType))
-    store.write_snapshot("titles", titles)
+    store.replace("titles", titles)
     raw = spark.createDataFrame(
         [("tt1", "Comedy", 1, dt.datetime(2025, 1, 1)), ("tt1", "War|Gritty|Drama", 1, dt.datetime(2025, 1, 2)), ("tt9", "War", 1, None), (None, "War", 1, None)],
         "imdb_id string, genres string, rank int, scraped_at timestamp")
@@ -100,9 +100,10 @@ def leave_half_written(spark, path: str) -> None:
 
 def test_half_written_folders_do_not_block_later_writes(spark, sf01):
     store = new_store(spark)
-    leave_half_written(spark, f"{store.root}/titles/snapshot-000001")
-    store.write_snapshot("titles", store.read("titles"))
-    assert store.current_path("titles").endswith("snapshot-000002")
+    leave_half_written(spark, f"{store.root}/titles/0000/_part=1")
+    write_text(spark, f"{store.root}/titles/_versions/_000001-0000", '{"parts": 8, "fold')
+    store.replace("titles", store.read("titles"))
+    assert store.read("titles").collect() == []
 
     rows = lambda: spark.range(5)
     table = stores.prepared_table(spark, sf01, ["title_rows"], "recovery-test", rows)
@@ -121,17 +122,16 @@ def test_a_stopped_stream_goes_on_from_its_checkpoint(spark, monkeypatch):
                 df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
         df.select(*schemas.TITLE_ROWS.names).coalesce(1).write.mode("append").parquet(folder)
     store = catalog_stream.catalog_store_for_stream(spark, root)
-    merge, calls = catalog_stream.merge_batch, []
+    commit, calls = CatalogStore._commit, []
 
-    def merge_once(store, batch):
-        if calls:
-            leave_half_written(spark, store._next_path(catalog_stream.TABLE))
+    def commit_once(self, name, parts, folders):
+        calls.append(name)
+        if len(calls) == 3:  # the tables' creation, the first batch, then the second one's rows are written
             raise RuntimeError("stopped")
-        calls.append(1)
-        merge(store, batch)
+        commit(self, name, parts, folders)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(catalog_stream, "merge_batch", merge_once)
+        patch.setattr(CatalogStore, "_commit", commit_once)
         catalog_stream.run_catalog_stream(spark, folder, store, f"{root}/_progress")
     got = catalog_stream.run_catalog_stream(spark, folder, store, f"{root}/_progress").collect()
     assert {r.imdb_id: r.title for r in got} == {"tt0": "day 1", "tt1": "A", "tt2": "A", "tt3": "A"}
