@@ -94,7 +94,11 @@ def add_popularity_tier(
     ``votes`` values as ``df`` to take the cuts from (a stored copy, for instance), so the cut
     passes scan it instead of recomputing the plan that produced ``df``.
     """
-    q = vote_cuts(df if basis is None else basis, cuts)
+    return tier_by_cuts(df, vote_cuts(df if basis is None else basis, cuts))
+
+
+def tier_by_cuts(df: DataFrame, q: DataFrame) -> DataFrame:
+    """``popularity_tier`` by the vote cuts ``q33`` and ``q66`` of the one-row table ``q``."""
     v = F.col("votes").cast("decimal(38,6)")
     tier = (
         F.when(v >= F.col("q66"), F.lit("High"))

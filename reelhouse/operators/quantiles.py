@@ -20,19 +20,22 @@ _EXACT = "decimal(38,6)"
 
 
 def exact_quantiles(
-    df: DataFrame, col: str, probs: Sequence[str | Decimal] = ("0.33", "0.66"), names: Sequence[str] | None = None
+    df: DataFrame, col: str, probs: Sequence[str | Decimal] = ("0.33", "0.66"), names: Sequence[str] | None = None,
+    times: str | None = None,
 ) -> DataFrame:
     """One row: ``n`` (non-null values) and, per p, the linearly interpolated quantile.
 
     For p the position is h = (n - 1) * p counted from 0 in ascending order; the result
     interpolates between the values at floor(h) and ceil(h), in exact decimal arithmetic.
     Columns are named ``names`` (default q0, q1, ...), typed decimal(38,6); null when n = 0.
+    ``times`` names a column that says how often a row's value counts, for rows that were counted before.
     """
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    values = df.select(F.col(col).cast("decimal(38,0)").alias("v")).where(F.col("v").isNotNull())
+    weight = (F.col(times) if times else F.lit(1)).cast("bigint").alias("w")
+    values = df.select(F.col(col).cast("decimal(38,0)").alias("v"), weight).where(F.col("v").isNotNull())
     # Written once, so that the partition totals and the sums inside the partitions agree.
     counts = stage(
-        values.groupBy("v").agg(F.count(F.lit(1)).alias("c")).repartitionByRange("v").select(
+        values.groupBy("v").agg(F.sum("w").alias("c")).repartitionByRange("v").select(
             "v", "c", F.spark_partition_id().alias("part")), "value-counts")
     order = Window.orderBy("part")
     totals = counts.groupBy("part").agg(F.sum("c").alias("size")).select(

@@ -88,45 +88,56 @@ def _genre_rows_known(genre_map: DataFrame) -> DataFrame:
     return genre_map.where(_known("genre"))
 
 
-def _grouped_titles(
-    df: DataFrame, col: str, label: str, titles: str, per_type: dict[str, str],
-    means: dict[str, str] | None = None, mins: dict[str, str] | None = None,
-    maxs: dict[str, str] | None = None,
+def _title_parts(
+    df: DataFrame, col: str, per_type: dict[str, str], means: dict[str, str] | None = None,
+    mins: dict[str, str] | None = None, maxs: dict[str, str] | None = None, units: list[str] | None = None,
 ) -> DataFrame:
-    """Per group of ``col`` (as the store compares it): distinct imdb_ids, overall in ``titles``
-    and per content type (``per_type`` maps a type to its output column), plus row-level means,
-    minimums and maximums (output column -> input column).
+    """What :func:`_from_parts` needs, per group of ``col`` (as the store compares it) and unit.
 
     Several distinct counts in one aggregation make Spark copy every row once per distinct
     expression. Here the rows are first reduced to one per (group, imdb_id), carrying partial
     sums and flags, and the groups are then formed from those, so each row is shuffled once.
     Rows without an imdb_id still count towards the means, minimums and maximums.
     """
-    means, mins, maxs = means or {}, mins or {}, maxs or {}
+    units = units or []
     has_id = F.col("imdb_id").isNotNull()
-    first = [F.min(F.col(col)).alias("_label")]
+    first, second = [F.min(F.col(col)).alias("_label")], [F.min("_label").alias("_label"), F.count("imdb_id").alias("_titles")]
     for ct, name in per_type.items():
         first.append(F.max(has_id & (F.col("content_type") == ct)).alias(f"_t_{name}"))
-    for name, src in means.items():
+        second.append(F.count_if(F.col(f"_t_{name}")).alias(f"_t_{name}"))
+    for name, src in (means or {}).items():
         total, n = mean_parts(F.col(src))
         first += [total.alias(f"_s_{name}"), n.alias(f"_n_{name}")]
-    first += [F.min(src).alias(f"_min_{name}") for name, src in mins.items()]
-    first += [F.max(src).alias(f"_max_{name}") for name, src in maxs.items()]
-    per_title = df.groupBy(store_key(col).alias("_key"), "imdb_id").agg(*first)
+        second += [F.sum(f"_{part}_{name}").alias(f"_{part}_{name}") for part in "sn"]
+    for take, ends in ((F.min, mins or {}), (F.max, maxs or {})):
+        first += [take(src).alias(f"_end_{name}") for name, src in ends.items()]
+        second += [take(f"_end_{name}").alias(f"_end_{name}") for name in ends]
+    return df.groupBy(*units, store_key(col).alias("_key"), "imdb_id").agg(*first).groupBy(*units, "_key").agg(*second)
 
-    second = [F.min("_label").alias(label), F.count("imdb_id").alias(titles)]
-    for name in means:
-        second.append(mean_of_parts(F.sum(f"_s_{name}"), F.sum(f"_n_{name}"), 2).alias(name))
-    second += [F.min(f"_min_{name}").alias(name) for name in mins]
-    second += [F.max(f"_max_{name}").alias(name) for name in maxs]
-    second += [F.count_if(F.col(f"_t_{name}")).alias(name) for name in per_type.values()]
-    return per_title.groupBy("_key").agg(*second).drop("_key")
+
+def _from_parts(
+    parts: DataFrame, label: str, titles: str, per_type: dict[str, str], means: dict[str, str] | None = None,
+    mins: dict[str, str] | None = None, maxs: dict[str, str] | None = None,
+) -> DataFrame:
+    """Per group: its smallest spelling as ``label``, distinct imdb_ids, overall in ``titles`` and per content
+    type (``per_type`` maps a type to its output column), plus row-level means, minimums and maximums
+    (output column -> input column). ``_key`` is the group as the store compares it.
+    """
+    aggs = [F.min("_label").alias(label), F.sum("_titles").alias(titles)]
+    aggs += [mean_of_parts(F.sum(f"_s_{name}"), F.sum(f"_n_{name}"), 2).alias(name) for name in means or {}]
+    aggs += [F.min(f"_end_{name}").alias(name) for name in mins or {}]
+    aggs += [F.max(f"_end_{name}").alias(name) for name in maxs or {}]
+    return parts.groupBy("_key").agg(*aggs, *[F.sum(f"_t_{name}").alias(name) for name in per_type.values()])
+
+
+def _grouped_titles(df: DataFrame, col: str, label: str, titles: str, *measures: dict[str, str]) -> DataFrame:
+    return _from_parts(_title_parts(df, col, *measures), label, titles, *measures).drop("_key")
 
 
 def genre_distribution(genre_map: DataFrame) -> DataFrame:
     g = _grouped_titles(
         _genre_rows_known(genre_map), "genre", "genre", "unique_titles",
-        {"movie": "movies", "tv_show": "shows"}, means={"avg_rating": "imdb_rating"},
+        {"movie": "movies", "tv_show": "shows"}, {"avg_rating": "imdb_rating"},
     )
     return g.select("genre", "unique_titles", "avg_rating", "movies", "shows").orderBy(
         F.desc("unique_titles"), "genre"
@@ -203,45 +214,70 @@ def _named_platforms(platforms: DataFrame) -> DataFrame:
     )
 
 
-def platform_kpis(platforms: DataFrame) -> DataFrame:
-    """KPIs per named platform group, unordered (the dashboard view's rows)."""
-    g = _grouped(
-        _named_platforms(platforms), "platform_group", "platform",
-        F.count_distinct("imdb_id").alias("total_titles"),
-        exact_mean(F.col("imdb_rating"), 2).alias("avg_rating"),
-        exact_mean(F.col("vote_weighted_score"), 2).alias("avg_weighted_score"),
-        # Genres are few, so a set per group is small and no row is copied for a second distinct count.
-        F.size(F.array_distinct(F.transform(F.collect_set("genre_primary"), store_key))).cast("bigint").alias("genre_diversity"),
-        F.sum("is_recent").cast("bigint").alias("recent_titles"),
-    )
-    total = _grand_total("total_titles")
-    return g.withColumn("platform_share_pct", exact_pct(F.col("total_titles"), total))
+# What the two dashboard views measure per group: titles by type, means, minimums and maximums.
+PLATFORM_MEASURES = ({}, {"avg_rating": "imdb_rating", "avg_weighted_score": "vote_weighted_score"})
+GENRE_MEASURES = (
+    {"movie": "movies", "tv_show": "shows"}, {"avg_rating": "imdb_rating"}, {"oldest_year": "year"}, {"newest_year": "year"})
+
+
+def platform_parts(platforms: DataFrame, units: list[str] | None = None) -> DataFrame:
+    """Partial sums for :func:`platform_kpis_from_parts`, per named platform group and unit.
+
+    Genres are reduced to one row per platform and genre before they are counted.
+    """
+    named, units = _named_platforms(platforms), units or []
+    sums = named.groupBy(*units, store_key("platform_group").alias("_key")).agg(F.sum("is_recent").alias("_recent"))
+    genres = named.groupBy(*units, store_key("platform_group").alias("_key"), store_key("genre_primary").alias("_genre")).agg(
+        F.lit(0).alias("_titles"))
+    parts = _title_parts(named, "platform_group", *PLATFORM_MEASURES, units=units)
+    return parts.unionByName(sums, True).unionByName(genres, True)
+
+
+def platform_kpis_from_parts(parts: DataFrame) -> DataFrame:
+    """KPIs per named platform group, unordered."""
+    genres = parts.where("_genre is not null").select("_key", "_genre").distinct().groupBy("_key").agg(
+        F.count(F.lit(1)).alias("genre_diversity"))
+    recent = parts.groupBy("_key").agg(F.sum("_recent").cast("bigint").alias("recent_titles"))
+    g = _from_parts(parts, "platform", "total_titles", *PLATFORM_MEASURES).join(recent, "_key").join(genres, "_key", "left")
+    return g.drop("_key").withColumn("genre_diversity", F.coalesce("genre_diversity", F.lit(0)).cast("bigint")).withColumn(
+        "platform_share_pct", exact_pct(F.col("total_titles"), _grand_total("total_titles")))
 
 
 def platform_comparison(platforms: DataFrame) -> DataFrame:
-    return platform_kpis(platforms).select(
+    return platform_comparison_from_parts(platform_parts(platforms))
+
+
+def platform_comparison_from_parts(parts: DataFrame) -> DataFrame:
+    return platform_kpis_from_parts(parts).select(
         "platform", "total_titles", "avg_rating", "avg_weighted_score", "recent_titles",
         "genre_diversity", "platform_share_pct",
     ).orderBy(F.desc("avg_weighted_score"), "platform")
 
 
-def genre_performance(genre_map: DataFrame) -> DataFrame:
-    g = _grouped_titles(
-        _genre_rows_known(genre_map), "genre", "genre", "total_titles",
-        {"movie": "movies", "tv_show": "shows"}, means={"avg_rating": "imdb_rating"},
-        mins={"oldest_year": "year"}, maxs={"newest_year": "year"},
-    )
+def genre_parts(genre_map: DataFrame, units: list[str] | None = None) -> DataFrame:
+    """Partial sums for :func:`genre_performance_from_parts`, per known genre and unit."""
+    return _title_parts(_genre_rows_known(genre_map), "genre", *GENRE_MEASURES, units=units)
+
+
+def genre_performance_from_parts(parts: DataFrame) -> DataFrame:
+    g = _from_parts(parts, "genre", "total_titles", *GENRE_MEASURES)
     return g.select("genre", "total_titles", "avg_rating", "oldest_year", "newest_year", "movies", "shows")
 
 
-def vw_genre_performance(genre_map: DataFrame, view: str = "vw_genre_performance") -> DataFrame:
-    out = genre_performance(genre_map)
+def genre_performance(genre_map: DataFrame) -> DataFrame:
+    return genre_performance_from_parts(genre_parts(genre_map))
+
+
+def vw_genre_performance(parts: DataFrame, view: str = "vw_genre_performance") -> DataFrame:
+    """The genre dashboard's view, from the stored partial sums of the genre rows."""
+    out = genre_performance_from_parts(parts)
     out.createOrReplaceTempView(view)
     return out
 
 
-def vw_platform_kpis(platforms: DataFrame, view: str = "vw_platform_kpis") -> DataFrame:
-    out = platform_kpis(platforms).select(
+def vw_platform_kpis(parts: DataFrame, view: str = "vw_platform_kpis") -> DataFrame:
+    """The platform dashboard's view, from the stored partial sums of the platform rows."""
+    out = platform_kpis_from_parts(parts).select(
         "platform", "total_titles", "avg_rating", "avg_weighted_score", "genre_diversity",
         "recent_titles", "platform_share_pct",
     )

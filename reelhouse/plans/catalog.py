@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import exact_mean
-from reelhouse.operators import cleaning, conform
+from reelhouse.operators import cleaning, conform, features, quantiles, reports
 from reelhouse.operators.scalar import attach_row
 from reelhouse.plans import jobs
 from reelhouse.session import stage
@@ -154,6 +154,30 @@ def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_title
     return store.read("titles")
 
 
+def platform_parts(store: CatalogStore) -> DataFrame:
+    """Partial sums behind the platform reports; only rows stored since the last call are read."""
+    return store.summary("platforms", "platform_kpis", lambda rows: reports.platform_parts(rows, ["_unit"]))
+
+
+def genre_parts(store: CatalogStore) -> DataFrame:
+    """Partial sums behind the genre reports; only rows stored since the last call are read."""
+    return store.summary("genre_map", "genre_performance", lambda rows: reports.genre_parts(rows, ["_unit"]))
+
+
+def tiers_over_catalog(store: CatalogStore) -> DataFrame:
+    """All stored titles with their popularity tier among each other, beside the tier of their own batch.
+
+    Titles are tiered within the batch that brought them, so a merged catalogue mixes several scales. This
+    puts them on one. The cuts are exact quantiles of the stored counts per number of votes, to which each
+    batch has added its own, so earlier titles are not counted again.
+    """
+    counts = store.summary("titles", "votes", lambda rows: rows.groupBy("_unit", "votes").agg(F.count(F.lit(1)).alias("titles")))
+    cuts = quantiles.exact_quantiles(counts, "votes", names=["q33", "q66"], times="titles")
+    titles = store.read("titles").select(
+        "imdb_id", "title", "votes", F.col("popularity_tier").alias("batch_tier"))
+    return features.tier_by_cuts(titles, cuts)
+
+
 def repair_genres(store: CatalogStore, title_rows: DataFrame) -> DataFrame:
     """Re-standardize raw scraped genres and write them into the stored titles.
 

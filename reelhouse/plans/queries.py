@@ -242,11 +242,11 @@ def platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_kpis_view(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vw_platform_kpis(_stored(spark, folder)[1])
+    return reports.vw_platform_kpis(catalog.platform_parts(catalog_store(spark, folder)))
 
 
 def genre_performance_view(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vw_genre_performance(_stored(spark, folder)[2])
+    return reports.vw_genre_performance(catalog.genre_parts(catalog_store(spark, folder)))
 
 
 def titles_enriched_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,10 +454,18 @@ def merge_external_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _merge_exports(spark, folder, job_store(spark, "merged"))
 
 
-def merged_platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def _merged_store(spark: SparkSession, folder: str) -> CatalogStore:
     inputs = ["title_rows", "offer_rows", "scored_catalog", "listed_catalog"]
-    merged = prepared_store(spark, folder, inputs, "merged", lambda store: _merge_exports(spark, folder, store))
-    return reports.platform_comparison(merged.read("platforms"))
+    return prepared_store(spark, folder, inputs, "merged", lambda store: _merge_exports(spark, folder, store))
+
+
+def merged_platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.platform_comparison_from_parts(catalog.platform_parts(_merged_store(spark, folder)))
+
+
+def merged_popularity_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title of the merged catalogue with its popularity tier among all of them."""
+    return catalog.tiers_over_catalog(_merged_store(spark, folder))
 
 
 # ---- genre repair --------------------------------------------------------------------------
@@ -492,7 +500,7 @@ def repair_genres(spark: SparkSession, folder: str) -> DataFrame:
 def repaired_genre_performance(spark: SparkSession, folder: str) -> DataFrame:
     repaired = prepared_store(
         spark, folder, ["title_rows", "offer_rows"], "repaired", lambda store: _repair(spark, folder, store))
-    return reports.genre_performance(repaired.read("genre_map"))
+    return reports.genre_performance_from_parts(catalog.genre_parts(repaired))
 
 
 # ---- stored pages and responses ------------------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
-from reelhouse.session import list_dirs, list_files, publish_text, read_text, remove_path
+from reelhouse.session import list_dirs, list_files, path_exists, publish_text, read_text, remove_path
 
 # Folders that a version of another store names too; they outlive their replacement.
 _shared: set[str] = set()
@@ -128,6 +128,37 @@ class CatalogStore:
         others = {p: f for p, f in version["folders"].items() if p not in touched}
         self._commit(name, version["parts"], others | written)
 
+    def summary(self, name: str, label: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``summarise`` makes of each of the table's folders, kept beside the table under ``label``.
+
+        Rows are never added to a folder, so a summary stays true for as long as its folder is part of the
+        table, and only folders that are new since the last call are read. ``summarise`` gets the rows with the
+        column ``_unit``, which names their folder, and groups by it; whoever reads the result adds the units
+        up. As all rows of a key arrive together, this also holds for numbers of distinct keys.
+        """
+        own = f"{self.root}/{name}"
+        unit = {f: f"{f.rsplit('/', 2)[1]}-{f.rsplit('=', 1)[1]}" for fs in self._version(name)["folders"].values() for f in fs}
+
+        def covered() -> dict[str, list[str]]:
+            # A folder that another store wrote may have its summary there.
+            bases = [f"{table}/_summaries/{label}" for table in {own, *(f.rsplit("/", 2)[0] for f in unit)}]
+            writes = [f"{b}/{w}" for b in bases for w in list_dirs(self.spark, b) if path_exists(self.spark, f"{b}/{w}/_units")]
+            return {w: json.loads(read_text(self.spark, f"{w}/_units")) for w in writes}
+
+        known = {u for units in covered().values() for u in units}
+        missing = [f for f, u in unit.items() if u not in known]
+        of_file = [F.regexp_extract("_metadata.file_path", r"([0-9a-f]{32})/_part=([0-9]+)/[^/]*$", i) for i in (1, 2)]
+        if missing:
+            folder = f"{own}/_summaries/{label}/{uuid.uuid4().hex}"
+            rows = self._read(name, {"": missing}).withColumn("_unit", F.concat_ws("-", *of_file))
+            summarise(rows).write.parquet(folder)
+            publish_text(self.spark, f"{folder}/_units", json.dumps([unit[f] for f in missing]))
+        wanted = set(unit.values())
+        writes = [w for w, units in covered().items() if wanted.intersection(units)]
+        if not writes:
+            return summarise(self._read(name, {}).withColumn("_unit", F.lit("")))
+        return self.spark.read.parquet(*writes).where(F.col("_unit").isin(sorted(wanted)))
+
     def copy_into(self, target: CatalogStore) -> None:
         """Give ``target`` the tables it lacks, as they are now, without copying any rows.
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.operators import features, reports
+from reelhouse.plans import catalog
 from reelhouse.session import fresh_path, remove_staged, stage, staged_within
 from reelhouse.sources.store import CatalogStore
 
@@ -84,3 +86,41 @@ def test_staged_results_are_removed_after_their_block(spark):
     assert not pathlib.Path(inner).exists() and outer.count() == 3
     remove_staged(spark)
     assert not pathlib.Path(outer.inputFiles()[0].replace("file://", "")).exists()
+
+
+def test_summaries_read_only_new_folders(spark):
+    store, read = new_store(spark, 100), []
+
+    def count(rows):
+        read.append(rows.count())
+        return rows.groupBy("_unit").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"))
+
+    def total(of: CatalogStore) -> tuple:
+        return tuple(of.summary("t", "count", count).agg(F.sum("rows"), F.sum("n")).first())
+
+    assert total(store) == total(store) == (100, 0) and read == [100]
+    copy = CatalogStore(spark, fresh_path(spark, "tests", "copy"), {"t": ROWS})
+    store.copy_into(copy)
+    copy.append("t", spark.createDataFrame([("new", 5)], ROWS))
+    assert total(copy) == (101, 5) and read == [100, 1]
+    add(copy, "tt1")
+    assert total(copy) == (101, 6) and read[2] < 60
+    assert total(store) == (100, 0) and len(read) == 3
+    copy.replace("t", copy.read("t").limit(0))
+    assert total(copy) == (None, None)
+
+
+def test_reports_from_partial_sums_equal_those_of_all_rows(spark, odd):
+    rows, offers = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("title_rows", "offer_rows"))
+    store = CatalogStore(spark, fresh_path(spark, "tests", "sums"))
+    second = F.crc32(F.coalesce("title", F.lit(""))) % 3 == 0
+    for part in (~second, second):  # two loads, with the reports asked for in between
+        catalog.build_catalog(store, rows.where(part), offers.where(part))
+        kpis, genres = catalog.platform_parts(store), catalog.genre_parts(store)
+        assert sorted(reports.platform_comparison_from_parts(kpis).collect()) == sorted(reports.platform_comparison(store.read("platforms")).collect())
+        assert sorted(reports.genre_performance_from_parts(genres).collect()) == sorted(reports.genre_performance(store.read("genre_map")).collect())
+        tiers = catalog.tiers_over_catalog(store)
+        whole = features.add_popularity_tier(store.read("titles"))
+        assert sorted(map(repr, tiers.select("imdb_id", "popularity_tier").collect())) == sorted(
+            map(repr, whole.select("imdb_id", "popularity_tier").collect()))
+    assert tiers.where("batch_tier != popularity_tier").count() > 0
