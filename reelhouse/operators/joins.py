@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import utrim
 
+_BITMAP_BITS = 1 << 24
+
 # Title columns copied onto each offer.
 _OFFER_ENRICH = ["imdb_rating", "year", "genre_primary", "vote_weighted_score", "is_recent"]
 OFFER_COLUMNS = ["title", "imdb_id", "content_type", "platform", "platform_group",
@@ -25,11 +27,11 @@ def _title_side(titles: DataFrame, key: str) -> DataFrame:
 
 
 def enrich_offers_by_id(offers: DataFrame, titles: DataFrame) -> DataFrame:
-    """Left-join offers to titles on equal imdb_id; a null id matches nothing.
+    """Left-join offers to titles on equal imdb_id; a null or empty id matches nothing.
 
     The offer's title wins unless it is null. An offer matching k titles gives k rows.
     """
-    joined = offers.join(_title_side(titles, "imdb_id"), on="imdb_id", how="left")
+    joined = offers.join(_title_side(titles.where(F.col("imdb_id") != ""), "imdb_id"), on="imdb_id", how="left")
     joined = joined.withColumn("title", F.coalesce(F.col("title"), F.col("title_titles")))
     return joined.select(*ENRICHED_OFFER_COLUMNS)
 
@@ -45,11 +47,27 @@ def name_key(col: Column) -> Column:
     return F.lower(utrim(col))
 
 
+def possible_matches(df: DataFrame, among: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may occur in ``among``; all that do occur are kept.
+
+    The keys of ``among`` are hashed into a bitmap of at most 2 MB, which goes to every task. A small batch
+    thus meets only the few rows of a large table that can matter to it, and the rest is never shuffled. A
+    batch of very many keys fills the bitmap; then more rows stay, and results are still the same.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(_BITMAP_BITS)) + 1
+    bits = among.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket")
+    return found.where(F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(1) == 1).select(*df.columns)
+
+
 def exclude_known_titles(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Drop incoming rows whose trimmed, lower-cased title is already known (year and type ignored)."""
     known = existing.select(name_key(F.col("title")).alias("_name")).where(F.col("_name").isNotNull())
     keyed = incoming.withColumn("_name", name_key(F.col("title")))
-    return keyed.join(known, on="_name", how="left_anti").drop("_name")
+    return keyed.join(possible_matches(known, keyed, "_name"), on="_name", how="left_anti").drop("_name")
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column], value_cols: Sequence[str]) -> DataFrame:

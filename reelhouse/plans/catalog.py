@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import exact_mean
-from reelhouse.operators import cleaning, conform, features, quantiles, reports
+from reelhouse.operators import cleaning, conform, features, joins, quantiles, reports
 from reelhouse.operators.scalar import attach_row
 from reelhouse.plans import jobs
 from reelhouse.session import stage
@@ -58,7 +58,7 @@ def insert_if_absent(
     Among batch rows sharing a key the first by ``order`` is inserted. Keys compare exactly.
     """
     first = cleaning.dedupe_keep_first(batch, [key], order)
-    stored = store.read(name).select(key).where(F.col(key).isNotNull())
+    stored = joins.possible_matches(store.read(name).select(key), batch, key)
     store.append(name, first.join(stored, on=key, how="left_anti"))
 
 
@@ -132,7 +132,7 @@ def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_title
     row from the file name that sorts first wins), in storage form; its platform row and genre rows are appended before that. A merge that was stopped
     is completed by running it again, and running it once more adds nothing.
     """
-    from reelhouse.operators import external, joins
+    from reelhouse.operators import external
     from reelhouse.operators.conform import (
         conform_titles, genre_map_storage_form, platforms_storage_form, title_reject_reason,
     )
@@ -188,7 +188,7 @@ def repair_genres(store: CatalogStore, title_rows: DataFrame) -> DataFrame:
     repair that was stopped is completed by running it again.
     """
     from reelhouse.functions.genres import primary_of_standard
-    from reelhouse.operators import joins, tags
+    from reelhouse.operators import tags
     from reelhouse.operators.conform import genre_map_storage_form
 
     standard = tags.standardize_genres(

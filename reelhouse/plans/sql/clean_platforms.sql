@@ -11,4 +11,4 @@ WITH offers AS (
 SELECT coalesce(o.title, t.title) AS title, o.imdb_id, o.content_type, o.platform, o.platform_group,
        o.monetization, o.presentation, o.region, t.imdb_rating, t.year, t.genre_primary,
        t.vote_weighted_score, t.content_type AS content_type_titles, t.is_recent
-FROM offers o LEFT JOIN clean_titles t ON o.imdb_id = t.imdb_id
+FROM offers o LEFT JOIN clean_titles t ON o.imdb_id = t.imdb_id AND o.imdb_id <> ''

@@ -10,6 +10,7 @@ from reelhouse.functions.numbers import exact_pct, mean_of_parts
 from reelhouse.operators import availability, breadth, external, extract, history, joins, quantiles
 from reelhouse.session import fresh_path, input_fingerprint
 from reelhouse.sources.csv_files import parse_csv, read_csv_records
+from reelhouse.streaming import provider_stream
 
 
 def at(day: int) -> dt.datetime:
@@ -212,3 +213,35 @@ def test_platform_breadth(spark):
     more = platforms.unionByName(spark.createDataFrame([(None, "NETFLIX", "Empty", None)], platforms.schema))
     assert [r.platform_a for r in breadth.platform_overlap(more).collect()] == ["NETFLIX"]
     assert {tuple(r) for r in breadth.platform_rating_band(more).collect()} == {("Netflix", 0, 0, 1, 0, 1), ("Empty", 0, 0, 0, 0, 0)}
+
+
+def test_a_bitmap_keeps_every_key_that_occurs_and_few_others(spark):
+    table = spark.range(60_000).select(F.concat(F.lit("name "), "id").alias("name"), "id")
+    batch = spark.createDataFrame([(f"name {i}",) for i in range(0, 90_000, 300)] + [(None,), ("",)], "name string")
+    kept = joins.possible_matches(table, batch, "name")
+    assert kept.columns == ["name", "id"]
+    ids = {r.id for r in kept.collect()}
+    assert ids >= set(range(0, 60_000, 300)) and len(ids) < 220
+    assert joins.possible_matches(table, batch.limit(0), "name").collect() == []
+
+
+def test_offers_with_an_empty_id_match_no_title(spark):
+    offers = spark.createDataFrame([("A", ""), ("B", None), ("C", "tt1")], "title string, imdb_id string")
+    known = titles(spark).withColumn("imdb_id", F.when(F.col("imdb_id") == "tt1", "tt1").otherwise(""))
+    for c in ("content_type", "platform", "platform_group", "monetization", "presentation", "region"):
+        offers = offers.withColumn(c, F.lit("x"))
+    for c in ("imdb_rating", "genre_primary", "vote_weighted_score", "is_recent"):
+        known = known.withColumn(c, F.lit("7"))
+    got = sorted((r.title, r.imdb_rating or "") for r in joins.enrich_offers_by_id(offers, known).collect())
+    assert got == [("A", ""), ("B", ""), ("C", "7")]
+
+
+def test_a_provider_stream_ends_with_the_offers_of_each_newest_response(spark):
+    folder, root = fresh_path(spark, "tests", "responses"), fresh_path(spark, "tests", "offers")
+    rows = responses(spark).withColumn("n", F.monotonically_increasing_id())
+    for n in [r.n for r in rows.orderBy(F.desc("fetched_at")).collect()]:  # newest first, one file each
+        rows.where(F.col("n") == n).drop("n").coalesce(1).write.mode("append").parquet(folder)
+    store = provider_stream.provider_store(spark, root)
+    got = provider_stream.run_provider_stream(spark, folder, store, f"{root}/_progress")
+    want = availability.select_best_offers(availability.flatten_provider_offers(availability.select_latest_responses(responses(spark))))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect()) != []
