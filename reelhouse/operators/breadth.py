@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import exact_pct
 from reelhouse.functions.text import store_key
+from reelhouse.session import stage
 
 
 def _has_id() -> Column:
@@ -76,3 +77,30 @@ def platform_overlap(platforms: DataFrame) -> DataFrame:
     return shared.join(of("a"), "platform_a").join(of("b"), "platform_b").select(
         "platform_a", "platform_b", "titles_a", "titles_b", "shared_titles",
         exact_pct(F.col("shared_titles"), either).alias("overlap_pct"))
+
+
+def subscription_bundle(platforms: DataFrame) -> DataFrame:
+    """Subscription platforms in the order in which each adds the most titles that those before it lack.
+
+    Titles are first counted per set of platforms that carry them. Each position then takes one small
+    aggregation over these sets, and there are as many positions as platforms at most.
+    """
+    named = platforms.where((F.col("platform") != "") & ~_is_one_of("platform", "Not Available"))
+    carried = named.where(_has_id() & _is_one_of("monetization", "flatrate")).select(
+        store_key("platform").alias("_key"), "imdb_id").distinct()
+    sets = stage(
+        carried.join(_labels(named, "platform", "platform"), "_key").groupBy("imdb_id")
+        .agg(F.sort_array(F.collect_set("platform")).alias("names")).groupBy("names").agg(F.count(F.lit(1)).alias("titles")),
+        "platform-sets")
+    per_platform = sets.select(F.explode("names").alias("platform"), "titles", "names")
+    sizes = {r.platform: r.n for r in per_platform.groupBy("platform").agg(F.sum("titles").alias("n")).collect()}
+    total, covered, rows = sets.agg(F.sum("titles")).first()[0], 0, []
+    while covered < (total or 0):
+        chosen = F.array(*[F.lit(r[1]) for r in rows]).cast("array<string>")
+        best = per_platform.where(~F.arrays_overlap("names", chosen)).groupBy("platform").agg(
+            F.sum("titles").alias("new")).orderBy(F.desc("new"), "platform").first()
+        covered += best.new
+        rows.append((len(rows) + 1, best.platform, sizes[best.platform], best.new, covered))
+    found = platforms.sparkSession.createDataFrame(
+        rows, "position int, platform string, titles long, new_titles long, covered_titles long")
+    return found.withColumn("covered_pct", exact_pct(F.col("covered_titles"), F.lit(total)))

@@ -12,7 +12,8 @@ from reelhouse import taxonomy
 from reelhouse.functions.genres import primary_of_standard, standardize
 from reelhouse.functions.text import utrim
 from reelhouse.operators import cleaning, features, tags
-from reelhouse.sources.csv_files import read_csv_headers, read_csv_records
+from reelhouse.session import stage
+from reelhouse.sources.csv_files import read_csv_records
 
 log = logging.getLogger(__name__)
 
@@ -148,12 +149,13 @@ def read_export_files(files: DataFrame) -> DataFrame:
     Each file's header tells its layout. A warning names every file of neither layout, and those
     files give no rows. Text that is no number counts as missing.
     """
-    known = F.array_contains("header", "imdb_score") | F.array_contains("header", "listed_in")
-    for row in read_csv_headers(files).where(~known).toLocalIterator():
+    columns = dict.fromkeys(c for names in LAYOUTS.values() for c in names)
+    records = stage(read_csv_records(files, columns, layout_of=layout_of), "export_records")
+    for row in records.where("layout is null").select("row_order.file", "file_name").toLocalIterator():
         log.warning("export %s (%s) has no known layout", row.file_name, row.file)
     parts = []
     for layout, adapt in (("scored", adapt_scored_catalog), ("listed", adapt_listed_catalog)):
-        rows = read_csv_records(files, LAYOUTS[layout], wanted=lambda header, layout=layout: layout_of(header) == layout)
+        rows = records.where(F.col("layout") == layout).select(*LAYOUTS[layout], "file_name", "row_order")
         parts.append(adapt(cleaning.coerce_numeric(rows, NUMBERS)))
     return parts[0].unionByName(parts[1])
 

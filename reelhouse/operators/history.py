@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import utrim
+from reelhouse.operators import cleaning
 from reelhouse.operators.availability import flatten_provider_offers, select_best_offers
 
 _TITLE = ["external_id", "content_type"]
@@ -71,3 +73,27 @@ def platform_churn(responses: DataFrame) -> DataFrame:
         .agg(*[F.sum(f"e.{c}").alias(c) for c in ("first_found", "gained", "lost")])
         .withColumn("titles", F.sum(F.col("first_found") + F.col("gained") - F.col("lost")).over(so_far))
     )
+
+
+_NUMBERS = {"year": "int", "imdb_rating": "double", "votes": "bigint", "runtime_min": "double"}
+TITLE_DETAILS = ["title", "content_type", *_NUMBERS, "genres", "certificate", "plot"]
+
+
+def title_history(records: DataFrame) -> DataFrame:
+    """One row per title and period in which its details stayed the same.
+
+    ``records`` are title records as text with ``received_at`` and ``row_order``; of a title's records received at
+    the same time the last counts. A detail that a record lacks keeps its previous value. Records without an
+    id are skipped, and ``valid_to`` is null for the current version.
+    """
+    typed = cleaning.coerce_numeric(records.where(F.col("imdb_id") != ""), _NUMBERS)
+    details = [c if c in _NUMBERS else F.nullif(utrim(F.col(c)), F.lit("")).alias(c) for c in TITLE_DETAILS]
+    last = typed.select("imdb_id", "received_at", "row_order", F.struct(*details).alias("d")).groupBy("imdb_id", "received_at").agg(
+        F.max_by("d", "row_order").alias("d"))
+    in_time = Window.partitionBy("imdb_id").orderBy("received_at")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = last.select("imdb_id", "received_at", F.struct(
+        *[F.last(f"d.{c}", ignorenulls=True).over(so_far).alias(c) for c in TITLE_DETAILS]).alias("d"))
+    changed = filled.withColumn("before", F.lag("d").over(in_time)).where(~F.col("before").eqNullSafe(F.col("d")))
+    return changed.select(
+        "imdb_id", "d.*", F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_time).alias("valid_to"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import exact_mean
+from reelhouse.functions.text import store_key
 from reelhouse.operators import cleaning, conform, features, joins, quantiles, reports
 from reelhouse.operators.scalar import attach_row
 from reelhouse.plans import jobs
@@ -154,6 +155,29 @@ def merge_external_catalog(store: CatalogStore, incoming: DataFrame, known_title
     return store.read("titles")
 
 
+def add_exported_offers(store: CatalogStore, exports: DataFrame) -> DataFrame:
+    """Store the platforms that export rows name for titles of the catalogue; returns the added rows.
+
+    An export row describes the only stored title of its type, year and name (trimmed, ignoring case); with
+    several such titles, or none, it adds nothing. Offers that the title already has, with the platform's
+    name in any case, are left as they are, so running the job again adds nothing.
+    """
+    titles = store.read("titles").where(F.col("imdb_id") != "")
+    same = ["content_type", "year", "_name"]
+    named = titles.withColumn("_name", joins.name_key(F.col("title"))).groupBy(*same).agg(
+        F.count(F.lit(1)).alias("_n"), F.first(F.struct(*titles.columns)).alias("_t")).where("_n = 1")
+    wanted = exports.where(F.col("platform") != "Unknown").select(
+        "content_type", "year", joins.name_key(F.col("title")).alias("_name"), "platform").distinct()
+    found = wanted.join(named, same).select("_t.*", "platform")
+    known = store.read("platforms").select("imdb_id", store_key("platform").alias("_key")).distinct()
+    new = found.withColumn("_key", store_key("platform")).join(known, ["imdb_id", "_key"], "left_anti").drop("_key")
+    rows = stage(conform.platforms_storage_form(new.withColumns({
+        "platform_group": F.col("platform"), "monetization": F.lit("flatrate"), "presentation": F.lit(None).cast("string")})),
+        "exported_offers")
+    store.update("platforms", rows, lambda present: present.unionByName(rows))
+    return rows
+
+
 def platform_parts(store: CatalogStore) -> DataFrame:
     """Partial sums behind the platform reports; only rows stored since the last call are read."""
     return store.summary("platforms", "platform_kpis", lambda rows: reports.platform_parts(rows, ["_unit"]))

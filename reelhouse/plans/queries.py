@@ -165,6 +165,19 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
         job_store(spark, "catalog"), _read(spark, folder, "title_rows"), _read(spark, folder, "offer_rows"))
 
 
+def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the titles' details in the received lists, stored as a table."""
+    from reelhouse import schemas
+    from reelhouse.operators import history
+    from reelhouse.sources.csv_files import read_csv_records
+
+    files = _read(spark, folder, "csv_files").where(F.col("folder") == "titles")
+    records = read_csv_records(files, [c for c in schemas.TITLE_ROWS.names if c != "scraped_at"])
+    received = files.select(F.col("file_id").alias("file"), "received_at")
+    dated = records.withColumn("file", F.col("row_order.file")).join(received, "file")
+    return stage(history.title_history(dated), "title_history")
+
+
 def catalog_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the catalogue from raw CSV files of scraped titles and offers."""
     from reelhouse import schemas
@@ -241,6 +254,11 @@ def platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.platform_comparison(_stored(spark, folder)[1])
 
 
+def subscription_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Which subscription to pay for first, second and so on."""
+    return breadth.subscription_bundle(_stored(spark, folder)[1])
+
+
 def platform_kpis_view(spark: SparkSession, folder: str) -> DataFrame:
     return reports.vw_platform_kpis(catalog.platform_parts(catalog_store(spark, folder)))
 
@@ -463,6 +481,18 @@ def merged_platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.platform_comparison_from_parts(catalog.platform_parts(_merged_store(spark, folder)))
 
 
+def offers_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Platforms that exports name for titles the catalogue already has, added to a copy of it."""
+    from reelhouse.operators import external
+
+    store = job_store(spark, "exported-offers")
+    catalog_store(spark, folder).copy_into(store)
+    whole = [t.where("title is not null and release_year is not null") for t in _exports(spark, folder)]
+    return catalog.add_exported_offers(store, external.read_external_catalog(whole)).select(
+        "imdb_id", "title", "content_type", "platform", "platform_group", "monetization", "imdb_rating", "year",
+        "genre_primary", "vote_weighted_score", "is_recent")
+
+
 def merged_popularity_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Every title of the merged catalogue with its popularity tier among all of them."""
     return catalog.tiers_over_catalog(_merged_store(spark, folder))

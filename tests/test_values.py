@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.numbers import exact_pct, mean_of_parts
 from reelhouse.operators import availability, breadth, external, extract, history, joins, quantiles
+from reelhouse.plans import catalog
 from reelhouse.session import fresh_path, input_fingerprint
 from reelhouse.sources.csv_files import parse_csv, read_csv_records
+from reelhouse.sources.store import CatalogStore
 from reelhouse.streaming import provider_stream
 
 
@@ -245,3 +247,50 @@ def test_a_provider_stream_ends_with_the_offers_of_each_newest_response(spark):
     got = provider_stream.run_provider_stream(spark, folder, store, f"{root}/_progress")
     want = availability.select_best_offers(availability.flatten_provider_offers(availability.select_latest_responses(responses(spark))))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect()) != []
+
+
+def test_title_history_keeps_a_row_per_unbroken_version(spark):
+    def record(name, day, order, title="A", year="2001", plot=None):
+        return (name, title, year, plot, at(day), order)
+
+    rows = [record("tt1", 1, 1), record("tt1", 2, 2, title=" A ", year=None), record("tt1", 3, 3, year="2002.0", plot="x"),
+            record("tt1", 3, 4, year="2003"), record("tt1", 5, 5, year="2001"), record("", 1, 6), record(None, 1, 7), record("tt2", 4, 8, year="?")]
+    df = spark.createDataFrame(rows, "imdb_id string, title string, year string, plot string, received_at timestamp, row_order int")
+    for c in history.TITLE_DETAILS:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string"))
+    got = sorted((r.imdb_id, r.title, r.year, r.valid_from, r.valid_to) for r in history.title_history(df.repartition(3)).collect())
+    assert got == [("tt1", "A", 2001, at(1), at(3)), ("tt1", "A", 2001, at(5), None), ("tt1", "A", 2003, at(3), at(5)), ("tt2", "A", None, at(4), None)]
+
+
+def test_the_subscription_bundle_adds_most_new_titles_first(spark):
+    carried = {"Big": range(6), "Half": range(3, 8), "Twin": range(3, 8), "Small": [9], "Rent": range(20)}
+    rows = [(f"tt{i}", name, "rent" if name == "Rent" else "flatrate") for name, ids in carried.items() for i in ids]
+    rows += [("tt1", "BIG", "Flatrate"), ("", "Big", "flatrate"), (None, "BIG", "flatrate"), ("tt30", "not available", "flatrate"), ("tt31", "", "flatrate")]
+    bundle = breadth.subscription_bundle(spark.createDataFrame(rows, "imdb_id string, platform string, monetization string"))
+    assert [tuple(r) for r in bundle.orderBy("position").collect()] == [
+        (1, "BIG", 6, 6, 6, 66.7), (2, "Half", 5, 2, 8, 88.9), (3, "Small", 1, 1, 9, 100.0)]
+    assert breadth.subscription_bundle(spark.createDataFrame([], "imdb_id string, platform string, monetization string")).collect() == []
+
+
+def test_exports_add_platforms_to_known_titles_once(spark):
+    store = CatalogStore(spark, fresh_path(spark, "tests", "exported"))
+    store.create_tables_if_absent()
+
+    def stored(name, rows, columns):
+        df = spark.createDataFrame(rows, columns)
+        for f in store.tables[name]:
+            if f.name not in df.columns:
+                df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+        store.append(name, df)
+
+    stored("titles", [("tt1", "Dune", "movie", 2021), ("tt2", "Twice", "movie", 2000), ("tt3", "twice ", "movie", 2000), ("", "Blank", "movie", 2000)],
+           "imdb_id string, title string, content_type string, year int")
+    stored("platforms", [("tt1", "NETFLIX"), ("tt9", "Hulu")], "imdb_id string, platform string")
+    exports = spark.createDataFrame(
+        [(" DUNE", "movie", 2021, p) for p in ("Netflix", "Hulu", "Hulu", "Unknown")] + [("Dune", "tv_show", 2021, "Hulu"), ("Twice", "movie", 2000, "Hulu"),
+                                                                                       ("Blank", "movie", 2000, "Hulu")],
+        "title string, content_type string, year int, platform string")
+    assert [(r.imdb_id, r.title, r.platform, r.platform_group, r.monetization) for r in catalog.add_exported_offers(store, exports).collect()] == [
+        ("tt1", "Dune", "Hulu", "Hulu", "flatrate")]
+    assert catalog.add_exported_offers(store, exports).collect() == [] and store.read("platforms").count() == 3
