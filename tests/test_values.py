@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.functions.numbers import exact_pct, mean_of_parts
 from reelhouse.operators import availability, breadth, external, extract, history, joins, quantiles
-from reelhouse.plans import catalog
+from reelhouse.plans import catalog, queries
 from reelhouse.session import fresh_path, input_fingerprint
 from reelhouse.sources.csv_files import parse_csv, read_csv_records
 from reelhouse.sources.store import CatalogStore
@@ -294,3 +294,25 @@ def test_exports_add_platforms_to_known_titles_once(spark):
     assert [(r.imdb_id, r.title, r.platform, r.platform_group, r.monetization) for r in catalog.add_exported_offers(store, exports).collect()] == [
         ("tt1", "Dune", "Hulu", "Hulu", "flatrate")]
     assert catalog.add_exported_offers(store, exports).collect() == [] and store.read("platforms").count() == 3
+
+
+def test_stacked_sources_keep_all_rows_and_fill_missing_columns(spark, odd):
+    both = queries.union_sources(spark, odd)
+    scraped, imported = queries.clean_titles(spark, odd), queries.enrich_external(spark, odd)
+    assert {r.source_ordinal: r["count"] for r in both.groupBy("source_ordinal").count().collect()} == {0: scraped.count(), 1: imported.count()}
+    assert both.where("source_ordinal = 0 and (platform is not null or source is not null)").count() == 0
+    back = both.where("source_ordinal = 1").select(*imported.columns)
+    assert back.exceptAll(imported).count() == imported.exceptAll(back).count() == 0
+
+
+def test_a_catalogue_from_csv_files(spark):
+    titles_file = ("\nRANK,title,imdb_id,content_type,year,imdb_rating,votes,runtime_min\n"
+                   '1," Dune, ""One""",tt1,movie,2021.0,8.25,"1,204",155.0\r\n\n2,Show,tt2,tv_show,1999,N/A,50,\n')
+    offers_file = "imdb_id,platform,title\ntt1, Netflix ,\n"
+    folder = fresh_path(spark, "tests", "csv-catalogue")
+    spark.createDataFrame(
+        [(1, "titles", "a.csv", titles_file, at(1)), (2, "offers", "b.csv", offers_file, at(1))],
+        "file_id long, folder string, file_name string, content string, received_at timestamp").write.parquet(f"{folder}/csv_files.parquet")
+    got = {r.imdb_id: (r.title, r.year, float(r.imdb_rating), r.votes, r.runtime_min) for r in queries.catalog_from_csv(spark, folder).collect()}
+    # The only known rating and no votes fill what can't be read.
+    assert got == {"tt1": ('Dune, "One"', 2021, 8.3, 0, 155), "tt2": ("Show", 1999, 8.3, 50, None)}
