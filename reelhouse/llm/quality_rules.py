@@ -1,17 +1,20 @@
 """Quality rules whose limits follow each language and source instead of fixed cutoffs.
 
 Four shares describe a document: symbols, repeated lines, repeated words and characters per word.
-For each (language, source) pair, mergeable KLL sketches hold the shares' quartiles, and a document
+For each (language, source) pair, a mergeable sketch holds the shares' quartiles, and a document
 is dropped when one of its shares lies far outside its own group's usual range. A forum that
 quotes a lot and an encyclopedia that never does therefore get different limits.
 
-Everything here is DataFrame functions. The sketches are built per task and merged, so a source
-that holds a third of all rows costs one small row per task.
+Everything here is DataFrame functions. A sketch counts values on a fixed logarithmic grid. Counts
+add up to the same whatever the order, so every run finds the same limits. They are built per task and
+merged, so a source that holds a third of all rows costs a few hundred small rows per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import has_word, text_or_empty, words_of
@@ -26,6 +29,9 @@ MAX_REPEAT_PCT = 30
 # It keeps groups whose documents are all alike from dropping every small deviation.
 SHARES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.15, "chars_per_word": 3.0}
 FENCE = 3.0
+# Each step of the grid is one per cent higher than the one before; shares below the smallest count as zero.
+GRID_STEP = 1.01
+SMALLEST = 1e-6
 
 
 def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple = ()) -> DataFrame:
@@ -93,10 +99,17 @@ def _shares(measures: DataFrame) -> DataFrame:
 
 def adaptive_limits(shares: DataFrame, groups: list[str]) -> DataFrame:
     """The highest usual value of each share per group: upper quartile plus a few quartile ranges."""
-    sketched = shares.groupBy(*groups).agg(
-        *[F.kll_sketch_agg_double(F.col(s)).alias(s) for s in SHARES])
-    at = lambda s, q: F.kll_sketch_get_quantile_double(F.col(s), F.lit(q))
-    return sketched.select(*groups, *[
+    step = lambda value: F.when(value >= SMALLEST, F.ceil(F.log(value / SMALLEST) / math.log(GRID_STEP))).otherwise(-1)
+    steps = shares.select(*groups, F.explode(F.array(*[
+        F.struct(F.lit(s).alias("share"), step(F.col(s)).cast("int").alias("step")) for s in SHARES])).alias("at"))
+    sketch = steps.groupBy(*groups, "at.share", "at.step").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per step, of which the grid has some thousands at most.
+    each = Window.partitionBy(*groups, "share")
+    summed = sketch.withColumns({
+        "below": F.sum("rows").over(each.orderBy("step")), "all": F.sum("rows").over(each),
+        "value": F.when(F.col("step") < 0, 0.0).otherwise(SMALLEST * F.pow(F.lit(GRID_STEP), F.col("step")))})
+    at = lambda s, q: F.min(F.when((F.col("share") == s) & (F.col("below") >= q * F.col("all")), F.col("value")))
+    return summed.groupBy(*groups).agg(*[
         (at(s, 0.75) + F.greatest(FENCE * (at(s, 0.75) - at(s, 0.25)), F.lit(least))).alias(f"{s}_limit")
         for s, least in SHARES.items()])
 
