@@ -56,6 +56,13 @@ def whole_names(parts: str) -> re.Pattern:
 
 OTHER_PARTS, OTHER_ARTICLES = whole_names(PARTS), whole_names(ARTICLE_LISTS)
 
+# Elements whose end tag may be left out: those that each one ends, and those around it that it can't end.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+    "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
+}
+
 LEAST_IMPORTANCE = 0.2
 # How many pages the first guess about a branch counts for: it is as important as its share of the pages' text.
 GUESS_PAGES = 2
@@ -69,7 +76,18 @@ def meaning(name: str) -> tuple[bool, bool]:
     return bool(OTHER_PARTS.search(name)), bool(OTHER_ARTICLES.search(name))
 
 
-OUTSIDE = ("", "", False, False, False, 0)
+def digest(text: str) -> int:
+    """64 bits that stand for a text."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=1 << 14)
+def branch_below(branch: int, element: str) -> int:
+    """The number of the style tree's node for an element that stands in the node ``branch``."""
+    return digest(f"{branch}/{element}")
+
+
+OUTSIDE = ("", 0, False, False, False, 0)
 
 
 class PageBlocks(HTMLParser):
@@ -82,8 +100,8 @@ class PageBlocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         # Element, branch, skipped for good, skipped by name, among comments or teasers, place.
-        self.open: list[tuple[str, str, bool, bool, bool, int]] = []
-        self.blocks: list[tuple[str, int, str]] = []
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = []
+        self.blocks: list[tuple[int, int, str]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -96,16 +114,33 @@ class PageBlocks(HTMLParser):
             _, branch, *_, place = self.open[-1] if self.open else OUTSIDE
             self.blocks.append((branch, place, text))
 
+    def end_unclosed(self, tag: str) -> None:
+        """End what the start of ``tag`` ends by itself, such as the table cell before it."""
+        if tag == "p":
+            if self.open and self.open[-1][0] == tag:
+                self.open.pop()
+            return
+        ended, around = ENDS[tag]
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in ended:
+                del self.open[i:]
+                return
+            if self.open[i][0] in around:
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in INLINE and not (tag == "span" and attrs):
+        if tag in INLINE and tag != "span":
+            return
+        if tag == "span" and not attrs:  # counts only so that its end isn't taken for that of a span around it
+            self.open.append((tag, *(self.open[-1] if self.open else OUTSIDE)[1:]))
             return
         if tag in EMPTY:
             self.text.append(" ")
             return
         if tag not in INLINE:
             self.end_block()
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:  # the last one was left open
-            self.open.pop()
+        if tag == "p" or tag in ENDS:
+            self.end_unclosed(tag)
         _, branch, skipped, named_other, listed, place = self.open[-1] if self.open else OUTSIDE
         named = {k: (v or "").lower() for k, v in attrs}
         name = " ".join(named.get(k, "") for k in ("class", "id", "role"))
@@ -117,7 +152,7 @@ class PageBlocks(HTMLParser):
         elif tag not in ("html", "body"):
             other_part, other_articles = meaning(name)
             listed, named_other = listed or other_articles, named_other or other_part or other_articles
-        self.open.append((tag, f"{branch}/{tag}.{named.get('class', '')}", skipped, named_other, listed, place))
+        self.open.append((tag, branch_below(branch, f"{tag}.{named.get('class', '')}"), skipped, named_other, listed, place))
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -132,7 +167,7 @@ class PageBlocks(HTMLParser):
             self.text.append(data)
 
 
-def main_blocks(html: str | None) -> list[tuple[str, str]]:
+def main_blocks(html: str | None) -> list[tuple[int, str]]:
     """(branch, text) of the blocks in a page's articles, or of all blocks if it has none.
 
     Articles among comments or teasers count only on pages without others.
@@ -142,11 +177,6 @@ def main_blocks(html: str | None) -> list[tuple[str, str]]:
     return [(branch, text) for branch, place, text in blocks if place == best]
 
 
-def digest(text: str) -> int:
-    """64 bits that stand for a text."""
-    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
-
-
 def host_of(url: Column) -> Column:
     """The host in an address, in lower case; empty where there is none."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -163,9 +193,9 @@ def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     """
     def count(batches):
         for batch in batches:
-            seen: set[tuple[str, str, int, int, float]] = set()
+            seen: set[tuple[str, int, int, int, float]] = set()
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                texts: dict[str, list[str]] = {}
+                texts: dict[int, list[str]] = {}
                 blocks = main_blocks(page)
                 for branch, text in blocks:
                     texts.setdefault(branch, []).append(text)
@@ -176,12 +206,12 @@ def style_tree(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
                     seen.add((host, branch, digest(text), page_digest, len(text) / len(whole)))
             hosts, branches, held_texts, wholes, parts_of_page = zip(*seen, strict=True) if seen else ((),) * 5
             yield pa.record_batch({
-                "host": pa.array(hosts, pa.string()), "branch": pa.array(branches, pa.string()),
+                "host": pa.array(hosts, pa.string()), "branch": pa.array(branches, pa.int64()),
                 "text": pa.array(held_texts, pa.int64()), "page": pa.array(wholes, pa.int64()),
                 "share": pa.array(parts_of_page, pa.float64())})
 
     held = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).mapInArrow(
-        count, "host string, branch string, text long, page long, share double").distinct()
+        count, "host string, branch long, text long, page long, share double").distinct()
     times = held.groupBy("host", "branch", "text").agg(
         F.count(F.lit(1)).alias("n"), F.sum("share").alias("share"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
@@ -209,7 +239,7 @@ def extract_page_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     """
     low = stage(unimportant_branches(style_tree(pages, url, html)), "unimportant-branches").select(
         F.col("host").alias("site"), "branches")
-    size = low.agg(F.sum(F.length("site") + F.length(F.array_join("branches", " ")))).first()[0] or 0
+    size = low.agg(F.sum(F.length("site") + 8 * F.size("branches"))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         low = F.broadcast(low)
     met = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html")).withColumn(
