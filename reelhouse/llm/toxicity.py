@@ -1,8 +1,10 @@
 """Toxicity by a weighted grammar over clauses instead of isolated words.
 
 Small finite-state transducers read a text's telling words and rewrite them: one marks insults and
-threats that a negation takes back, one marks those inside reported speech, and one marks those aimed
-at somebody. Composed, they turn each clause into marked matches whose weights add up to a score.
+threats that a negation takes back, one marks those inside reported speech, one marks insults aimed
+at somebody, and one marks threats that somebody means to carry out on somebody. Composed, they turn each
+clause into marked matches. A word counts once for each kind of match, however often a text repeats
+it, and a threat without somebody it is meant for ("beat the eggs") counts nothing.
 
 The general words are listed here. Insults of the corpus's own languages are word stems learned from a
 bounded sample of labelled texts, as are the weights of the marks.
@@ -32,17 +34,28 @@ REACH = 4  # words over which a negation or an address reaches
 # another of these languages are left out. Insults are stems and match every word that begins with them.
 INSULTS = "idiot moron stupid imbecile scum loser worthless pathetic disgusting vermin clown trash"
 THREATS = (
-    "kill hurt destroy beat stab shoot hang burn punish"
-    " töten töte tötet umbringen umbringe schlagen schlage verprügeln verprügle erstechen erschießen erschieße"
-    " aufhängen verbrennen verbrenne zerstören vernichten vernichte bestrafen verletzen"
-    " tuer tue tuerai tuerons frapper frapperai tabasser détruire détruirai poignarder pendre brûler brûlerai punir"
-    " punirai matar mato mataré mataremos matarte matarlo golpear golpearé destruir destruiré apuñalar disparar"
-    " colgar quemar quemaré castigar")
+    "kill hurt destroy beat stab shoot hang burn punish murder strangle"
+    " töten umbringen schlagen verprügeln erstechen erschießen aufhängen verbrennen zerstören vernichten bestrafen verletzen"
+    " tuer frapper tabasser détruire poignarder pendre brûler punir"
+    " matar golpear destruir apuñalar disparar colgar quemar castigar")
+# Threats in which the speaker's intent shows in the verb's form, and those that name their object themselves.
+VOWS = (
+    "töte umbringe schlage verprügle ersteche erschieße verbrenne zerstöre vernichte"
+    " tue tuerai tuerons frapperai détruirai brûlerai punirai"
+    " mato mataré mataremos golpearé destruiré quemaré")
+STRIKES = "matarte matarlo matarla matarlos matarlas mataros golpearte quemarte destruirte"
+INTENTS = (
+    "will shall gonna going i'll we'll he'll she'll they'll"
+    " werde werden wird vais va allons vont voy va vamos van quiero")
+# Whom a clause is about. Objects stand right behind an English verb; those of the other languages before it too.
 TARGETS = (
-    "you your yourself he she they them these those"
-    " du dich dir dein deine deiner ihr euch eure er ihn ihm sie diese dieser"
-    " tu te toi t'es tes vous votre vos il elle ils elles ces"
+    "your he she they these those"
+    " du dir dein deine deiner ihr er ihm sie diese dieser"
+    " tu toi t'es tes votre vos il elle ils elles ces"
     " tú ti tus usted ustedes vosotros vosotras él ella ellos ellas esos esas estos estas eres sois")
+OBJECTS = "you him her them"
+CLITICS = "dich euch ihn te vous os"
+SELVES = "yourself yourselves"
 NEGATIONS = (
     "not never no nobody isn't aren't don't won't wouldn't"
     " nicht nie niemals kein keine keinen keiner keinem niemand nein"
@@ -62,26 +75,49 @@ _PLAIN = bytes(
 
 Moves = dict[tuple[str, str], tuple[str, str]]
 
+CLASSES = (
+    "insult", "threat", "vow", "strike", "intent", "target", "object", "clitic", "self", "negation", "report",
+    "word", "gap", "end")  # any other words, too many of them, and the end of a clause
+HARMS = ("threat", "vow", "strike")
+WHOM = ("target", "object", "clitic", "self")
+
+
+def forget(*states: str, at: tuple[str, ...] = ("gap", "end")) -> Moves:
+    """Moves back to the start, from all ``states`` at each of the word classes ``at``."""
+    return {(state, word): ("", word) for state in states for word in at}
+
+
 # (state, word class) -> (next state, what the class becomes). Pairs not listed leave both as they are.
 DENIED: Moves = {
-    ("", "negation"): ("denying", "negation"),
-    ("denying", "insult"): ("denying", "denied insult"), ("denying", "threat"): ("denying", "denied threat"),
-    ("denying", "gap"): ("", "gap"), ("denying", "end"): ("", "end"),
+    ("", "negation"): ("denying", "negation"), ("denying", "insult"): ("denying", "denied insult"),
+    **{("denying", harm): ("denying", "denied threat") for harm in HARMS}, **forget("denying"),
 }
 REPORTED: Moves = {
-    ("", "report"): ("reporting", "report"),
-    ("reporting", "insult"): ("reporting", "reported insult"), ("reporting", "threat"): ("reporting", "reported threat"),
-    ("reporting", "end"): ("", "end"),
+    ("", "report"): ("reporting", "report"), ("reporting", "insult"): ("reporting", "reported insult"),
+    **{("reporting", harm): ("reporting", "reported threat") for harm in HARMS}, **forget("reporting", at=("end",)),
 }
+# "You are an idiot" and "an idiot like you": the target may stand on either side.
 AIMED: Moves = {
-    ("", "target"): ("aiming", "target"),
-    ("aiming", "insult"): ("aiming", "aimed insult"), ("aiming", "threat"): ("aiming", "aimed threat"),
-    ("aiming", "gap"): ("", "gap"), ("aiming", "end"): ("", "end"),
+    **{("", whom): ("aiming", whom) for whom in WHOM}, ("aiming", "insult"): ("aiming", "aimed insult"),
+    ("", "insult"): ("insulting", "insult"), **{("insulting", whom): ("aiming", "aimed insult") for whom in WHOM},
+    **forget("aiming", "insulting"),
+}
+# "I will kill you", "ich werde dich töten", "te voy a matar", "te mataré", "voy a matarte", "kill yourself".
+MEANT: Moves = {
+    **{(state, "intent"): ("intending", "intent") for state in ("", "intending", "striking", "harming")},
+    ("", "clitic"): ("facing", "clitic"), ("facing", "intent"): ("intending it", "intent"),
+    ("intending", "clitic"): ("intending it", "clitic"),
+    ("", "threat"): ("harming", "threat"), ("harming", "self"): ("", "aimed threat"),
+    ("intending", "threat"): ("striking", "threat"),
+    **{(state, "vow"): ("striking", "threat") for state in ("", "intending")},
+    **{("striking", whom): ("", "aimed threat") for whom in ("object", "clitic", "self")},
+    ("facing", "vow"): ("", "aimed threat"), ("facing", "threat"): ("harming", "threat"),
+    **{("intending it", harm): ("", "aimed threat") for harm in HARMS}, ("intending", "strike"): ("", "aimed threat"),
+    **forget("facing", "striking", "harming", at=("word", "gap", "end")), **forget("intending", "intending it"),
 }
-CLASSES = ("insult", "threat", "target", "negation", "report", "gap", "end")
 MATCHES = tuple(f"{mark}{kind}" for kind in ("insult", "threat") for mark in ("", "aimed ", "reported ", "denied "))
 # What a match counts before any label is seen, in the order of MATCHES.
-PRIOR = np.array([1.0, 1.3, 0.5, 0.3, 0.3, 1.0, 0.2, 0.1])
+PRIOR = np.array([1.0, 1.3, 0.5, 0.3, 0.0, 1.5, 0.0, 0.0])
 
 
 def compose(*machines: Moves) -> dict[tuple[tuple, str], tuple[tuple, str]]:
@@ -101,7 +137,8 @@ def compose(*machines: Moves) -> dict[tuple[tuple, str], tuple[tuple, str]]:
     return moves
 
 
-GRAMMAR = compose(DENIED, REPORTED, AIMED)
+GRAMMAR = compose(DENIED, REPORTED, AIMED, MEANT)
+START = ("",) * 4
 
 
 class Grammar:
@@ -109,7 +146,9 @@ class Grammar:
 
     def __init__(self, stems: dict[str, float] | None = None):
         whole = {w: (kind, 1.0) for kind, words in (
-            ("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words.split()}
+            ("threat", THREATS), ("vow", VOWS), ("strike", STRIKES), ("intent", INTENTS), ("target", TARGETS),
+            ("object", OBJECTS), ("clitic", CLITICS), ("self", SELVES), ("negation", NEGATIONS), ("report", REPORTS),
+        ) for w in words.split()}
         # Only ASCII letters are put in lower case in texts, so other capitals get entries of their own.
         self.whole = {form.encode().translate(_PLAIN): v for w, v in whole.items() for form in (w, w.capitalize(), w.upper())}
         stems = {w: 1.0 for w in INSULTS.split()} | (stems or {})
@@ -125,44 +164,51 @@ class Grammar:
         return ("insult", self.stems[found[0]]) if found else None
 
     def matches(self, texts: list[bytes | None]) -> np.ndarray:
-        """Per text, the added weight of each kind of match."""
+        """Per text and kind of match, the added weight of the different words matched."""
         words = split_words([(t or b"").translate(_PLAIN) for t in texts])
         out = np.zeros((len(texts), len(MATCHES)))
         coded = words.arrow().dictionary_encode()
         if not len(words):
             return out
-        known = [self.word_class(w[:-1].strip(b"\1'")) for w in coded.dictionary.to_pylist()]
+        plain = [w[:-1].strip(b"\1'") for w in coded.dictionary.to_pylist()]
+        known = [self.word_class(w) for w in plain]
         ends = np.array([b"\1" in w for w in coded.dictionary.to_pylist()])
         kind = np.array([CLASSES.index(k[0]) + 1 if k else 0 for k in known])
         code = coded.indices.to_numpy()
         kinds = kind[code]
         doc = words.doc
         telling = np.flatnonzero((kinds > 0) | ends[code])
-        worth = np.unique(doc[(kinds == 1) | (kinds == 2)])  # texts without an insult or threat match nothing
+        harmful = [CLASSES.index(k) + 1 for k in ("insult", *HARMS)]
+        worth = np.unique(doc[np.isin(kinds, harmful)])  # texts without an insult or threat match nothing
         telling = telling[np.isin(doc[telling], worth)]
-        state, last, before = None, -1, 0
+        state, last, before, harm, seen = START, -1, 0, 0, set()
         for i in telling.tolist():
             if doc[i] != last:
-                state, last, before = ("",) * 3, doc[i], i
-            if i - before > REACH:
-                state, _ = GRAMMAR[state, "gap"]
+                state, last, before, seen = START, doc[i], i, set()
+            if i - before > 1:
+                state, _ = GRAMMAR[state, "gap" if i - before > REACH else "word"]
             before = i
             if kinds[i]:
+                if kinds[i] in harmful:
+                    harm = code[i]
                 state, match = GRAMMAR[state, CLASSES[kinds[i] - 1]]
-                if match in MATCHES:
-                    out[last, MATCHES.index(match)] += known[code[i]][1]
+                if match in MATCHES and (match, plain[harm]) not in seen:
+                    seen.add((match, plain[harm]))
+                    out[last, MATCHES.index(match)] += known[harm][1]
+            elif ends[code[i]]:
+                state, _ = GRAMMAR[state, "word"]
             if ends[code[i]]:
                 state, _ = GRAMMAR[state, "end"]
         return out
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
-        total = np.minimum(self.matches(texts), 10) @ self.weights[:-1] + self.weights[-1]
+        total = self.matches(texts) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
     def fit(self, texts: list[bytes], labels: list[int], steps: int = 300, pull: float = 0.01) -> Grammar:
         """Logistic weights of the matches, pulled towards the grammar's own where labels say little."""
         own = self.weights.copy()
-        x = np.column_stack([np.minimum(self.matches(texts), 10), np.ones(len(texts))])
+        x = np.column_stack([self.matches(texts), np.ones(len(texts))])
         y = np.array(labels, float)
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
