@@ -1,10 +1,10 @@
 """A small byte-level convolutional network that scores documents for quality.
 
-Each byte has a learned embedding and a flag that says whether its word repeats the one before. Filters
-read overlapping chunks that cover the whole document, the strongest response of each filter
-anywhere in the text is kept, and a logistic unit combines them into one probability. The network
-is trained in numpy on a bounded sample of labelled rows; scoring runs over whole texts in Arrow
-batches, with memory that depends on the longest text only.
+Each byte has a learned embedding. Filters read overlapping chunks that cover the whole document, the
+strongest response of each filter anywhere in the text is kept, and a logistic unit combines them into
+one probability. The network is trained in numpy on a bounded sample of labelled rows; scoring runs
+over whole texts in Arrow batches. A long text is read in portions that share one cell, so no chunk is
+missed and the network's arrays stay small however long the text is.
 """
 
 from __future__ import annotations
@@ -18,49 +18,49 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.blocks import text_portions
 from reelhouse.llm.samples import labelled_sample
-from reelhouse.llm.words import split_words
 
 CELL = 16  # a chunk is two cells, and the next chunk starts one cell later
 DEPTH = 6
 FILTERS = 16
-PORTION_BYTES = 1 << 18
+PORTION_BYTES = 1 << 18  # a multiple of CELL
 SAMPLE = 1500  # labelled texts of each class to train on, at most
 STEPS = 1000
 BATCH = 32
 
 
 class Cells:
-    """Texts as cells of byte values and flags; each text has two cells at least."""
-
-    def __init__(self, texts: list[bytes | None]):
-        words = split_words(texts)
-        hashes = words.hashes()
-        again = np.zeros(len(words), bool)
-        again[1:] = hashes[1:] == hashes[:-1]
-        again[words.first[:-1][words.counts > 0]] = False
-        start = words.at[words.first]
-        self.size = np.maximum(2, -(-np.diff(start) // CELL))
+    """Texts as cells of byte values, the last one filled up with zeros; each text has two cells at least."""
+
+    def __init__(self, texts: list[bytes | memoryview | None]):
+        self.size = np.array([max(2, -(-len(t or b"") // CELL)) for t in texts], np.int64)
         self.first = np.concatenate(([0], np.cumsum(self.size)))
-        place = np.arange(len(words.data)) + np.repeat(self.first[:-1] * CELL - start[:-1], np.diff(start))
         self.bytes = np.zeros(self.first[-1] * CELL, np.uint8)
-        self.bytes[place] = words.data
-        self.again = np.zeros(len(self.bytes), np.float32)
-        self.again[place] = np.repeat(again, np.diff(words.at))
+        for text, cell in zip(texts, self.first[:-1], strict=True):
+            if text:
+                self.bytes[cell * CELL:cell * CELL + len(text)] = np.frombuffer(text, np.uint8)
+
+
+def overlapping_parts(texts: list[bytes | pa.Buffer | None], size: int) -> tuple[list[int], list[memoryview]]:
+    """Every text in parts of ``size`` bytes and one cell more, with the number of the text each belongs to."""
+    owner, parts = [], []
+    for number, text in enumerate(texts):
+        view = memoryview(text or b"")
+        for start in range(0, max(1, len(view) - CELL), size):
+            owner.append(number)
+            parts.append(view[start:start + size + CELL])
+    return owner, parts
 
 
 class ByteNetwork:
     def __init__(self, seed: int = 1):
         random = np.random.default_rng(seed)
-        shape = {"bytes": (256, DEPTH), "filters": (2, CELL, DEPTH + 1, FILTERS), "shift": (FILTERS,),
+        shape = {"bytes": (256, DEPTH), "filters": (2, CELL, DEPTH, FILTERS), "shift": (FILTERS,),
                  "combine": (FILTERS,), "bias": (1,)}
         scale = {"bytes": 0.5, "filters": 0.1, "shift": 0.0, "combine": 0.3, "bias": 0.0}
         self.weights = {k: (random.normal(size=s) * scale[k]).astype(np.float32) for k, s in shape.items()}
 
     def inputs(self, cells: Cells) -> np.ndarray:
-        x = np.empty((len(cells.bytes), DEPTH + 1), np.float32)
-        x[:, :DEPTH] = self.weights["bytes"][cells.bytes]
-        x[:, DEPTH] = cells.again
-        return x.reshape(-1, CELL * (DEPTH + 1))
+        return self.weights["bytes"][cells.bytes].reshape(-1, CELL * DEPTH)
 
     def responses(self, x: np.ndarray) -> np.ndarray:
         """Every filter's response to the chunk that starts at each cell but the last."""
@@ -71,11 +71,18 @@ class ByteNetwork:
         total = np.maximum(strongest, 0) @ self.weights["combine"] + self.weights["bias"]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    def score(self, texts: list[bytes | None]) -> np.ndarray:
+    def strongest(self, texts: list[bytes | memoryview | None]) -> np.ndarray:
+        """Each filter's strongest response anywhere in each text."""
         cells = Cells(texts)
         z = self.responses(self.inputs(cells))
         spans = np.stack((cells.first[:-1], cells.first[1:] - 1), 1).ravel()  # chunks never cross texts
-        return self.combined(np.maximum.reduceat(z, spans[:-1])[::2])
+        return np.maximum.reduceat(z, spans[:-1])[::2]
+
+    def score(self, texts: list[bytes | pa.Buffer | None], portion: int = PORTION_BYTES) -> np.ndarray:
+        best = np.full((len(texts), FILTERS), -np.inf, np.float32)
+        for owner, parts in text_portions(*overlapping_parts(texts, portion), portion):
+            np.maximum.at(best, owner, self.strongest(parts))
+        return self.combined(best)
 
     def gradients(self, texts: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
         cells = Cells(texts)
@@ -86,7 +93,7 @@ class ByteNetwork:
         error = (self.combined(strongest) - labels).astype(np.float32) / len(labels)
         back = error[:, None] * self.weights["combine"] * (strongest > 0)
         filters = np.stack([np.einsum("tf,tfx->xf", back, x[at + k]) for k in (0, 1)])
-        into = np.einsum("tf,kcdf->tfkcd", back, self.weights["filters"][:, :, :DEPTH])
+        into = np.einsum("tf,kcdf->tfkcd", back, self.weights["filters"])
         seen = cells.bytes.reshape(-1, CELL)[np.stack((at, at + 1), 2)]
         bytes_ = np.zeros((256, DEPTH), np.float32)
         np.add.at(bytes_, seen.ravel(), into.reshape(-1, DEPTH))
@@ -117,9 +124,8 @@ def quality_score(network: ByteNetwork) -> Callable[[Column], Column]:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        values = texts.cast(pa.large_binary()).to_pylist()
-        parts = [network.score(some) for _, some in text_portions(values, values, PORTION_BYTES)]
-        return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
+        values = [text.as_buffer() for text in texts.cast(pa.large_binary())]
+        return pa.array(network.score(values), pa.float64())
 
     return score
 
