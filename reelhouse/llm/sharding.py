@@ -17,6 +17,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import stage
+
 ROWS_PER_GROUP = 100_000
 MIN_SALTS = 64
 
@@ -79,21 +81,29 @@ def hilbert_index(coordinates: list[Column], bits: int) -> Column:
     return F.aggregate(levels, start, step)["position"]
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the column's own order: numbers as they are, strings by their first 7 bytes."""
-    if dict(df.dtypes)[name] == "string":
-        head = F.rpad(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7), 7, b"\0")
-        return F.conv(F.hex(head), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def grid_cuts(df: DataFrame, dimension: str, bits: int) -> list:
+    """At most ``2^bits - 1`` values of a column, of any ordered type, that split its rows about evenly.
+
+    A column with no more distinct values than that is cut at each of them. Rows are counted per whole
+    value, so strings with a long common prefix are told apart and every run finds the same cuts.
+    """
+    cells = 1 << bits
+    counts = df.where(F.col(dimension).isNotNull()).groupBy(F.col(dimension).alias("value")).agg(
+        F.count(F.lit(1)).alias("n"))
+    ranged = stage(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "value-counts")
+    every = Window.partitionBy(F.lit(0))  # one row per partition
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values")).select(
+        "part", F.sum("rows").over(every).alias("total"), F.sum("values").over(every).alias("distinct"),
+        (F.sum("rows").over(every.orderBy("part")) - F.col("rows")).alias("before"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = ranged.join(F.broadcast(parts), "part").withColumn("upto", upto)
+    crosses = F.expr(f"least(upto * {cells} div total, {cells - 1}) > (upto - n) * {cells} div total")
+    return sorted(r.value for r in placed.where(crosses | (F.col("distinct") < cells)).select("value").collect())
 
 
-def grid_cuts(df: DataFrame, dimensions: list[str], bits: int) -> list[list[float]]:
-    """At most ``2^bits - 1`` cut points per dimension that split the rows about evenly."""
-    at = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = df.agg(
-        *[F.percentile_approx(_as_number(df, d), at, 1000).alias(f"d{i}") for i, d in enumerate(dimensions)]
-    ).first()
-    return [sorted(set(cuts or [])) for cuts in found]
+def _cell(value: Column, cuts: list) -> Column:
+    """How many of the cuts a value has reached; none if it is null."""
+    return sum((F.coalesce(value >= F.lit(c), F.lit(False)).cast("int") for c in cuts), F.lit(0))
 
 
 def hilbert_shards(
@@ -109,15 +119,10 @@ def hilbert_shards(
     evenly and ordered by ``key``; repeated rows and null keys each get a place of their own. An
     empty table gives an empty result.
     """
-    cuts = grid_cuts(df, dimensions, bits)
+    cuts = [grid_cuts(df, d, bits) for d in dimensions]
     total = df.count()
     salts = max(MIN_SALTS, -(-total // ROWS_PER_GROUP))
-    cells = [
-        F.coalesce(F.size(F.filter(F.array(*map(F.lit, c)), lambda x, v=_as_number(df, d): x <= v)), F.lit(0))
-        if c else F.lit(0)
-        for d, c in zip(dimensions, cuts, strict=True)
-    ]
-    cells = [F.greatest(c, F.lit(0)) for c in cells]
+    cells = [_cell(F.col(d), c) for d, c in zip(dimensions, cuts, strict=True)]
     placed = df.withColumns({
         "curve": hilbert_index(cells, bits),
         "__salt": F.pmod(F.xxhash64(F.col(key)), F.lit(salts)).cast("int"),

@@ -1,6 +1,7 @@
 """Packing must be gapless and lose no token; shards must be even and follow the curve."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelhouse.llm.packing import OpenSequences, pack_pieces, token_pieces
-from reelhouse.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from reelhouse.llm.sharding import grid_cuts, hilbert_index, hilbert_shards, write_shards
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -59,6 +60,32 @@ def test_shards_are_even_gapless_and_written_apart(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(documents())
 
 
+def test_cuts_equal_the_quantiles_of_the_sorted_values(spark):
+    pick = random.Random(5)
+    numbers = [int(pick.expovariate(0.01)) for _ in range(3000)] + [50] * 1500
+    names = [f"common_crawl_{2000 + n}" for n in numbers]  # equal in their first 13 letters
+    df = spark.createDataFrame([*zip(numbers, names, strict=True), (None, None)], "n long, name string").repartition(5)
+    for column, values in (("n", sorted(numbers)), ("name", sorted(names))):
+        want = sorted({values[-(-i * len(values) // 16) - 1] for i in range(1, 16)})
+        assert grid_cuts(df, column, 4) == grid_cuts(df.repartition(2), column, 4) == want
+
+
+def test_sources_with_a_common_prefix_get_cells_of_their_own(spark):
+    rows = [(i, f"common_crawl_{2015 + i % 9}" if i % 10 else None) for i in range(500)]
+    sharded = hilbert_shards(spark.createDataFrame(rows, "doc_id long, source string"), "doc_id", ["source"], shards=5)
+    cells = defaultdict(set)
+    for r in sharded.collect():
+        cells[r.source].add(r.curve)
+    assert all(len(c) == 1 for c in cells.values()) and len({min(c) for c in cells.values()}) == len(cells) == 10
+
+
+def test_a_shard_covers_a_small_box_of_every_dimension(spark):
+    rows = [(i, i * 7919 % 256, f"source {i * 104729 % 251:03}") for i in range(4096)]
+    sharded = hilbert_shards(spark.createDataFrame(rows, "doc_id long, n long, source string"), "doc_id", ["n", "source"], shards=16)
+    boxes = sharded.groupBy("shard").agg(F.max("n") - F.min("n"), F.countDistinct("source")).collect()
+    assert len(boxes) == 16 and all(n < 140 and sources < 140 for _, n, sources in boxes)
+
+
 def test_empty_tables(spark):
     assert pack_pieces(token_pieces(frame(spark, []), TOKENIZER)).collect() == []
     assert hilbert_shards(frame(spark, []), "doc_id", ["lang", "n_chars"]).collect() == []
