@@ -7,7 +7,10 @@ document that has each. The answers go back to the documents' blocks, which cut
 windows that started in an earlier document.
 
 A block sends each distinct string once, with the smallest document that has it, so a passage that
-a third of the corpus shares is one small entry per block. Nothing grows with the size of a group.
+a third of the corpus shares is one small entry per block. Windows that reach beyond such a passage
+into each document's own text are all different but share its minimiser. Minimisers are therefore
+counted first, and where too many strings would meet, every window travels alone to a bucket that
+its own hash names.
 """
 
 from __future__ import annotations
@@ -15,12 +18,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelhouse.llm.blocks import BLOCK_BYTES, into_blocks, text_bytes
+from reelhouse.llm.blocks import BLOCK_BYTES, into_blocks, text_bytes, text_portions
 from reelhouse.llm.words import Words, ranges, smallest_in_window, split_words, window_hashes
 
 WINDOW = 13
 SEED = 3
+CELLS = 16  # classes of minimisers in a bucket
+STRING_BYTES = 32  # text per string on average: a block of text has about one string for so many bytes
+PORTION_BYTES = 1 << 20
 _LATE = np.uint64(1 << 63)
 _NO_ID = 2**63 - 1
 
@@ -41,23 +48,56 @@ def minimisers(words: Words) -> np.ndarray:
     return smallest_in_window(seeds, WINDOW - SEED + 1)
 
 
+def run_starts(words: Words, starts: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Whether a window begins a run of consecutive windows of one document with one minimiser."""
+    new = np.ones(len(starts), bool)
+    doc = words.doc[starts]
+    new[1:] = (low[1:] != low[:-1]) | (starts[1:] != starts[:-1] + 1) | (doc[1:] != doc[:-1])
+    return new
+
+
+def crowded_cells(docs: DataFrame, text: str, buckets: int, most: int) -> np.ndarray:
+    """The classes of minimisers that more than ``most`` strings of the whole corpus share.
+
+    There are at most as many as the corpus has strings, divided by ``most``: about one per block.
+    """
+    cells = np.uint64(CELLS * buckets)
+
+    def count(batches):
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for _, some in text_portions(texts, texts, PORTION_BYTES):
+                words = split_words(some)
+                starts = words.starts_of(WINDOW)
+                low = minimisers(words)[starts]
+                cell, strings = np.unique(low[run_starts(words, starts, low)] % cells, return_counts=True)
+                yield pa.record_batch({"cell": cell.astype(np.int64), "strings": strings.astype(np.int64)})
+
+    counts = docs.select(F.encode(F.col(text), "UTF-8").alias("text")).mapInArrow(count, "cell long, strings long")
+    crowded = counts.groupBy("cell").agg(F.sum("strings").alias("strings")).where(F.col("strings") > most)
+    return np.sort(np.array([r.cell for r in crowded.select("cell").collect()], np.int64))
+
+
 class Block:
     """A block's documents by id, and its distinct packed strings by bucket."""
 
-    def __init__(self, table: pa.Table, buckets: int):
+    def __init__(self, table: pa.Table, buckets: int, crowded: np.ndarray):
         ids = table.column("doc_id").fill_null(_NO_ID).to_numpy()
         texts = table.column("text").to_pylist()
         order = sorted(range(len(texts)), key=lambda i: (ids[i], texts[i] or b""))
         self.ids = ids[order]
         self.words = split_words([texts[i] for i in order])
         self.starts = self.words.starts_of(WINDOW)
-        self.find_runs(buckets)
+        self.find_runs(buckets, crowded)
 
-    def find_runs(self, buckets: int) -> None:
+    def find_runs(self, buckets: int, crowded: np.ndarray) -> None:
         starts, doc = self.starts, self.words.doc
         low = minimisers(self.words)[starts]
-        new = np.ones(len(starts), bool)
-        new[1:] = (low[1:] != low[:-1]) | (starts[1:] != starts[:-1] + 1) | (doc[starts[1:]] != doc[starts[:-1]])
+        new, goes_to = run_starts(self.words, starts, low), low
+        if len(crowded):
+            alone = np.isin((low % np.uint64(CELLS * buckets)).astype(np.int64), crowded)
+            new |= alone
+            goes_to = np.where(alone, window_hashes(self.words.hashes(), WINDOW)[starts], low)
         runs = np.flatnonzero(new)
         self.windows = np.diff(np.append(runs, len(starts)))  # of each run
         first, length = starts[runs], self.windows + WINDOW - 1
@@ -68,7 +108,7 @@ class Block:
             pa.large_binary(), len(runs), [None, pa.py_buffer(offsets), text.buffers()[2]]).dictionary_encode()
         code = strings.indices.to_numpy()
         _, at = np.unique(code, return_index=True)  # where each string stands first, in its smallest document
-        bucket = (low[runs][at] % np.uint64(buckets)).astype(np.int64)
+        bucket = (goes_to[runs][at] % np.uint64(buckets)).astype(np.int64)
         by_bucket = np.argsort(bucket, kind="stable")
         self.bucket, self.length = bucket[by_bucket], length[at][by_bucket]
         self.owner = self.ids[doc[first[at]]][by_bucket]
@@ -158,9 +198,10 @@ def drop_repeated_passages(
     size = text_bytes(docs, text)
     buckets = blocks = max(1, -(-size // block_bytes))
     parts = into_blocks(docs, blocks, key, text)
+    crowded = crowded_cells(docs, text, buckets, block_bytes // STRING_BYTES)
 
     def send(table: pa.Table) -> pa.Table:
-        block = Block(table, buckets)
+        block = Block(table, buckets, crowded)
         number = table.column("block")[0].as_py()
         return pa.Table.from_pylist(
             [block.message(*b) | {"block": number} for b in block.buckets()], schema=sent)
@@ -172,7 +213,7 @@ def drop_repeated_passages(
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return kept.empty_table()
-        block = Block(table, buckets)
+        block = Block(table, buckets, crowded)
         words = block.words
         later = block.starts[block.earlier(answers) < block.ids[words.doc[block.starts]]]
         change = np.zeros(len(words) + WINDOW, np.int32)

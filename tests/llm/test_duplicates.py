@@ -1,13 +1,14 @@
 """Repeated passages, repeated lines and near duplicates against brute-force versions."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from corpus import documents, frame, words
+import pyarrow as pa
+from corpus import documents, frame, sentence, words
 
 from reelhouse.llm.components import components
 from reelhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from reelhouse.llm.line_dedup import drop_repeated_lines
-from reelhouse.llm.substring_dedup import drop_repeated_passages
+from reelhouse.llm.substring_dedup import STRING_BYTES, Block, crowded_cells, drop_repeated_passages
 
 
 def test_words_of_an_earlier_documents_windows_go(spark):
@@ -28,6 +29,24 @@ def test_words_of_an_earlier_documents_windows_go(spark):
     assert any(w[3] for w in want)
 
 
+def test_a_passage_in_every_document_fills_no_bucket(spark):
+    passage, block_bytes, largest = sentence(1, 40), 20_000, []
+    for n in (300, 1200):
+        texts = [f"{sentence(10 + i, 30)} a{i} {passage} b{i} {sentence(9000 + i, 30)}" for i in range(n)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        blocks = sum(map(len, texts)) // block_bytes
+        crowded = crowded_cells(docs, "text", blocks, block_bytes // STRING_BYTES)
+        load = Counter()
+        for b in range(blocks):
+            own = pa.table({"doc_id": range(b, n, blocks), "text": [t.encode() for t in texts[b::blocks]]})
+            for bucket, start, end in Block(own, blocks, crowded).buckets():
+                load[bucket] += end - start
+        largest.append(max(load.values()))
+        got = {r.doc_id: r.n_removed for r in drop_repeated_passages(docs, block_bytes=block_bytes).collect()}
+        assert got == {i: 40 if i else 0 for i in range(n)}
+    assert len(crowded) and largest[1] < 1.5 * largest[0], largest
+
+
 def test_groups_equal_all_pairs_compared(spark):
     sets = {}
     for doc, text, *_ in documents():
