@@ -13,16 +13,21 @@ that came up.
 3. In every list, the documents are first compared with its smallest one. What that leaves in
    different groups is then compared with each other, so that a large group of near copies costs
    one comparison per member and list, and still no link between groups is missed.
+4. Candidates are compared by a bitmap of their shingles first, at most a quarter of a set's size. It proves
+   most of those that share a passage or two too different, and only the others' sets are sent.
 
 Documents with the same shingles are one node from the start, however many copies there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from reelhouse.llm.blocks import BLOCK_BYTES, into_blocks, text_bytes
 from reelhouse.llm.components import components
@@ -140,22 +145,52 @@ def _signatures(docs: DataFrame, key: str, text: str, block_bytes: int) -> DataF
         sign, "doc_id long, n long, digest1 long, digest2 long, places array<int>, lists array<long>, shingles binary")
 
 
-def _probed(batches):
-    """Keep the candidate pairs whose sets share enough, by binary search of one in the other."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-            a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            a, b = (a, b) if len(a) < len(b) else (b, a)
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            keep.append(np.count_nonzero(b[at] == a) >= needed_overlap(len(a), len(b)))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def share_enough(x: pa.Buffer, y: pa.Buffer) -> bool:
+    """Whether two sorted shingle sets overlap enough, by binary search of the smaller one in the other."""
+    a, b = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    return np.count_nonzero(b[at] == a) >= needed_overlap(len(a), len(b))
+
+
+def bitmap(shingles: pa.Buffer) -> bytes:
+    """A set's size, then eight bits or more per shingle, of which each shingle sets one."""
+    s = np.frombuffer(shingles, np.uint64)
+    bits = np.zeros(64 << (len(s) // 8).bit_length(), bool)
+    bits[s % np.uint64(len(bits))] = True
+    return np.uint64(len(s)).tobytes() + np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_share_enough(x: pa.Buffer, y: pa.Buffer) -> bool:
+    """False only if two sets can't overlap enough: a bit that one bitmap lacks is a shingle that its set lacks."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    words = min(len(a), len(b)) - 1
+    bits_a, bits_b = (np.bitwise_or.reduce(v[1:].reshape(-1, words)) for v in (a, b))
+    needed = needed_overlap(int(a[0]), int(b[0]))
+    return (int(a[0]) - int(np.bitwise_count(bits_a & ~bits_b).sum()) >= needed
+            and int(b[0]) - int(np.bitwise_count(bits_b & ~bits_a).sum()) >= needed)
+
+
+@F.arrow_udf(BinaryType())
+def _bitmaps(sets: pa.Array) -> pa.Array:
+    return pa.array([bitmap(s.as_buffer()) for s in sets], pa.binary())
+
+
+def _where(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Buffer, pa.Buffer], bool]) -> DataFrame:
+    """The pairs (a, b) whose documents' values (doc_id, value) pass a test."""
+
+    def passed(batches):
+        for batch in batches:
+            both = zip(batch.column("value_a"), batch.column("value_b"), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([test(x.as_buffer(), y.as_buffer()) for x, y in both], pa.bool_()))
+
+    named = lambda x: values.select(F.col("doc_id").alias(x), F.col("value").alias(f"value_{x}"))
+    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "value_a", "value_b").mapInArrow(
+        passed, "a long, b long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    named = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(
-        _probed, "a long, b long")
+    likely = _where(pairs, sets.select("doc_id", _bitmaps("shingles").alias("value")), may_share_enough)
+    return _where(likely, sets.select("doc_id", F.col("shingles").alias("value")), share_enough)
 
 
 def near_duplicate_groups(
