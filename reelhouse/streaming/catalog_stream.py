@@ -5,7 +5,8 @@ imdb_id in ``foreachBatch``. For every id the stored row is the earliest scraped
 rank), so a late row with an earlier scrape time replaces the stored one. The merge is a pure
 function of (stored rows, batch rows), so replaying a batch after a failure gives the same table,
 and progress lives in the stream checkpoint: a stopped load resumes without losing or repeating
-rows, and the final table does not depend on where batches were cut.
+rows, and the final table does not depend on where batches were cut. A batch writes its own rows, not
+the table's, so a load of many small files costs no more than its input (see ``CatalogStore.merge``).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from reelhouse import schemas
 from reelhouse.functions.genres import primary_genre
 from reelhouse.functions.text import utrim
 from reelhouse.operators import cleaning, features
-from reelhouse.session import stage, staged_within, stream_source
+from reelhouse.session import stream_source
 from reelhouse.sources.store import CatalogStore
 
 STREAM_TITLES = T.StructType([
@@ -65,10 +66,8 @@ def _earliest(df: DataFrame) -> DataFrame:
 
 
 def merge_batch(store: CatalogStore, batch: DataFrame) -> None:
-    """Merge one micro-batch of raw title rows into the parts of the stored table that hold their ids."""
-    with staged_within(store.spark):
-        incoming = stage(_earliest(row_level_titles(batch)), "stream_batch")
-        store.update(TABLE, incoming, lambda current: _earliest(current.unionByName(incoming)))
+    """Merge one micro-batch of raw title rows into the stored table by imdb_id."""
+    store.merge(TABLE, row_level_titles(batch))
     store.remove_replaced()
 
 
@@ -93,4 +92,4 @@ def run_catalog_stream(
 
 
 def catalog_store_for_stream(spark: SparkSession, root: str) -> CatalogStore:
-    return CatalogStore(spark, root, {TABLE: STREAM_TITLES})
+    return CatalogStore(spark, root, {TABLE: STREAM_TITLES}, current={TABLE: _earliest})
