@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas
 from reelhouse.session import fresh_path
 from reelhouse.sources.store import CatalogStore
-from reelhouse.streaming import catalog_stream
+from reelhouse.streaming import catalog_stream, provider_stream
 
 BATCHES, ROWS = 12, 3000
 
@@ -43,3 +43,18 @@ def test_title_batches_do_not_rewrite_the_table(spark, written):
     assert table.count() == table.select("imdb_id").distinct().count() == BATCHES * (ROWS - 1) + 1
     assert table.where("imdb_id = 'tt0'").first().title == batch(spark, 0).where("id = 0").first().name
     assert sum(written) < 3 * BATCHES * ROWS
+
+
+def test_response_batches_do_not_rewrite_the_table(spark, written):
+    store = provider_stream.provider_store(spark, fresh_path(spark, "tests", "offers"))
+    store.parts = 1
+    store.create_tables_if_absent()
+    for n in range(BATCHES):
+        body = F.format_string('{"results": {"IN": {"flatrate": [{"provider_id": -1, "provider_name": "%s"}]}}}', "name")
+        rows = batch(spark, n).select(F.col("id").alias("external_id"), F.lit("movie").alias("content_type"), body.alias("body"), F.col("at").alias("fetched_at"))
+        provider_stream.merge_batch(store, rows)
+    offers = provider_stream.current_offers(store)
+    last = next(n for n in range(BATCHES) if n * 5 % BATCHES == BATCHES - 1)
+    assert offers.count() == BATCHES * (ROWS - 1) + 1
+    assert offers.where("external_id = 0").first().platform == batch(spark, last).where("id = 0").first().name
+    assert sum(written) < 3 * BATCHES * ROWS
