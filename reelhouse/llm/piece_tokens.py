@@ -3,16 +3,16 @@
 A SentencePiece model writes every space as a mark in front of the word that follows. If no piece of
 the vocabulary holds a mark after another character, no merge ever crosses from one marked word into
 the next, and a text's ids are those of its marked words in order. Each task keeps a table of the
-words it has seen and joins their ids by position, so only new words reach the library. Decoding
-works the same way in reverse: ids are cut where a marked word begins.
+words it has seen and joins their ids by position, so only new words reach the library. Words are cut,
+told apart and joined as Arrow arrays, so that Python looks each distinct word of a portion up once.
+Decoding joins the texts of the pieces. Ids that only have a text together (single bytes) or none of
+their own go to the library with the marked word they stand in.
 """
 
 from __future__ import annotations
 
-import re
 from array import array
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from reelhouse.llm.blocks import text_portions
 
 MARK = "▁"
-MARKED_WORD = re.compile(" +[^ ]*")
 TEXT_BYTES = 2 << 20
 TABLE_BYTES = 32 << 20
 ENTRY_BYTES = 200  # what an entry takes besides its characters
@@ -49,6 +48,14 @@ class Remembered:
         return self.recent
 
 
+def joined(values: pa.Array, order: np.ndarray) -> tuple[memoryview, np.ndarray]:
+    """``values[i]`` for every ``i`` of ``order``, one after the other, and where each begins and the last ends."""
+    if not len(order):
+        return memoryview(b""), np.zeros(1, np.int64)
+    taken = values.take(pa.array(order))
+    return memoryview(taken.buffers()[2] or b""), np.frombuffer(taken.buffers()[1], np.int64)[:len(order) + 1]
+
+
 class MarkedWords:
     """The ids of marked words, and the text of runs of ids, for one model."""
 
@@ -62,39 +69,59 @@ class MarkedWords:
             raise ValueError(f"{path}: pieces cross words or white space is changed, so words can't be encoded apart")
         self.marked = np.array([piece.startswith(MARK) for piece in pieces])
         self.only_marks = np.array([piece.strip(MARK) == "" for piece in pieces])
+        kinds = (self.model.is_byte, self.model.is_control, self.model.is_unknown, self.model.is_unused)
+        self.special = np.array([any(kind(i) for kind in kinds) for i in range(len(pieces))])
+        self.pieces = pa.array([piece.replace(MARK, " ").encode() for piece in pieces], pa.large_binary())
         self.ids, self.texts = Remembered(), Remembered()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         # The library puts a mark in front of what it is given; a lone space is that mark.
         lone = array("i", [self.model.piece_to_id(MARK)])
-        coded = self.model.encode([word[1:] for word in words], num_threads=1)
-        return [(lone if word == " " else array("i", ids)).tobytes() for word, ids in zip(words, coded, strict=True)]
+        coded = self.model.encode([word[1:].decode() for word in words], num_threads=1)
+        return [(lone if word == b" " else array("i", ids)).tobytes() for word, ids in zip(words, coded, strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Every text's ids, as 32-bit integers."""
-        words = [MARKED_WORD.findall(" " + text.replace(MARK, " ")) if text else [] for text in texts]
-        known = self.ids.of(set(chain.from_iterable(words)), self._encode_words)
-        return [b"".join(map(known.__getitem__, w)) for w in words]
-
-    def _decode_runs(self, runs: list[bytes]) -> list[str]:
+        marked = [(" " + text.replace(MARK, " ")).encode() if text else b"" for text in texts]
+        data, first = b"".join(marked), np.cumsum([0, *map(len, marked)])
+        begins = np.frombuffer(data, np.uint8) == ord(" ")
+        begins[1:] &= ~begins[:-1]
+        begins[first[:-1][np.diff(first) > 0]] = True
+        at = np.append(np.flatnonzero(begins), len(data))
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        known = self.ids.of(set(distinct), self._encode_words)
+        ids, starts = joined(pa.array([known[word] for word in distinct], pa.large_binary()), words.indices.to_numpy())
+        cuts = starts[np.searchsorted(at, first)].tolist()
+        return [bytes(ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _decode_runs(self, runs: list[bytes]) -> list[bytes]:
         # The library drops the first mark of what it is given; it stands for a space.
         ids = [array("i", run) for run in runs]
         texts = self.model.decode([i.tolist() for i in ids]) if ids else []
-        return [" " + text if self.marked[i[0]] else text for i, text in zip(ids, texts, strict=True)]
+        return [(" " + text if self.marked[i[0]] else text).encode() for i, text in zip(ids, texts, strict=True)]
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
         """The texts whose ids are ``ids[first[i]:first[i + 1]]``."""
         begins = self.marked[ids]
         begins[1:] &= ~self.only_marks[ids[:-1]]
-        begins[first[:-1][np.diff(first) > 0]] = True
-        at = np.flatnonzero(begins)
-        data, cuts = ids.astype("i4").tobytes(), [*(4 * at).tolist(), 4 * len(ids)]
-        runs = [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        held = np.diff(first) > 0
+        begins[first[:-1][held]] = True
+        run = np.cumsum(begins) - 1
+        together = np.isin(run, run[self.special[ids]])
+        at = np.flatnonzero(begins | ~together)
+        order, whole, ends = ids[at].astype(np.int64), together[at], np.append(at[1:], len(ids))
+        runs = [ids[a:b].astype("i4").tobytes() for a, b in zip(at[whole].tolist(), ends[whole].tolist(), strict=True)]
         known = self.texts.of(set(runs), self._decode_runs)
-        texts, held = [known[run] for run in runs], np.searchsorted(at, first).tolist()
-        joined = ["".join(texts[a:b]) for a, b in zip(held, held[1:], strict=False)]
-        leads = [a < b and self.marked[ids[at[a]]] for a, b in zip(held, held[1:], strict=False)]
-        return [text[1:] if lead else text for text, lead in zip(joined, leads, strict=True)]
+        order[whole] = len(self.pieces) + np.arange(len(runs))
+        values = pa.concat_arrays([self.pieces, pa.array([known[r] for r in runs], pa.large_binary())])
+        data, starts = joined(values, order)
+        at = np.append(at, len(ids))
+        cuts = starts[np.searchsorted(at, first)]
+        lead = np.zeros(len(held), np.int64)
+        lead[held] = self.marked[ids[first[:-1][held]]]
+        return [str(data[a:b], "utf-8") for a, b in zip((cuts[:-1] + lead).tolist(), cuts[1:].tolist(), strict=True)]
 
 
 @cache
