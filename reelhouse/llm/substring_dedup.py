@@ -56,25 +56,39 @@ def run_starts(words: Words, starts: np.ndarray, low: np.ndarray) -> np.ndarray:
     return new
 
 
-def crowded_cells(docs: DataFrame, text: str, buckets: int, most: int) -> np.ndarray:
-    """The classes of minimisers that more than ``most`` strings of the whole corpus share.
+def frequent_cells(docs: DataFrame, text: str, buckets: int, most: int, size: int) -> DataFrame:
+    """(cell, strings) of the classes of minimisers that many of a task's strings share.
 
-    There are at most as many as the corpus has strings, divided by ``most``: about one per block.
+    A task leaves out classes with fewer strings than its share of ``most / 2``, by its part of the ``size``
+    bytes of text. All tasks together so leave out at most ``most / 2`` strings of a class.
     """
-    cells = np.uint64(CELLS * buckets)
+    cells = CELLS * buckets
 
     def count(batches):
+        strings, seen = np.zeros(cells, np.int64), 0
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for _, some in text_portions(texts, texts, PORTION_BYTES):
                 words = split_words(some)
                 starts = words.starts_of(WINDOW)
                 low = minimisers(words)[starts]
-                cell, strings = np.unique(low[run_starts(words, starts, low)] % cells, return_counts=True)
-                yield pa.record_batch({"cell": cell.astype(np.int64), "strings": strings.astype(np.int64)})
+                cell = low[run_starts(words, starts, low)] % np.uint64(cells)
+                strings += np.bincount(cell.astype(np.int64), minlength=cells)
+                seen += sum(len(t or b"") for t in some)
+        found = np.flatnonzero(strings > most / 2 * (seen / max(size, 1)))
+        yield pa.record_batch({"cell": found, "strings": strings[found]})
+
+    return docs.select(F.encode(F.col(text), "UTF-8").alias("text")).mapInArrow(count, "cell long, strings long")
+
 
-    counts = docs.select(F.encode(F.col(text), "UTF-8").alias("text")).mapInArrow(count, "cell long, strings long")
-    crowded = counts.groupBy("cell").agg(F.sum("strings").alias("strings")).where(F.col("strings") > most)
+def crowded_cells(docs: DataFrame, text: str, buckets: int, most: int, size: int | None = None) -> np.ndarray:
+    """The classes of minimisers that more than ``most`` strings of the whole corpus share.
+
+    Some with more than half as many may be among them. There are at most twice as many as the corpus has
+    strings, divided by ``most``: about two per block. ``size`` is what :func:`text_bytes` gives, if known.
+    """
+    counts = frequent_cells(docs, text, buckets, most, text_bytes(docs, text) if size is None else size)
+    crowded = counts.groupBy("cell").agg(F.sum("strings").alias("strings")).where(F.col("strings") > most / 2)
     return np.sort(np.array([r.cell for r in crowded.select("cell").collect()], np.int64))
 
 
@@ -198,7 +212,7 @@ def drop_repeated_passages(
     size = text_bytes(docs, text)
     buckets = blocks = max(1, -(-size // block_bytes))
     parts = into_blocks(docs, blocks, key, text)
-    crowded = crowded_cells(docs, text, buckets, block_bytes // STRING_BYTES)
+    crowded = crowded_cells(docs, text, buckets, block_bytes // STRING_BYTES, size)
 
     def send(table: pa.Table) -> pa.Table:
         block = Block(table, buckets, crowded)

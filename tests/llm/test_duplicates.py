@@ -8,7 +8,7 @@ from corpus import documents, frame, sentence, words
 from reelhouse.llm.components import components
 from reelhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from reelhouse.llm.line_dedup import drop_repeated_lines
-from reelhouse.llm.substring_dedup import STRING_BYTES, Block, crowded_cells, drop_repeated_passages
+from reelhouse.llm.substring_dedup import STRING_BYTES, Block, crowded_cells, drop_repeated_passages, frequent_cells
 
 
 def test_words_of_an_earlier_documents_windows_go(spark):
@@ -47,6 +47,15 @@ def test_a_passage_in_every_document_fills_no_bucket(spark):
     assert len(crowded) and largest[1] < 1.5 * largest[0], largest
 
 
+def test_only_frequent_minimisers_are_reported(spark):
+    passage, block_bytes = sentence(1, 40), 20_000
+    for shared, most_rows in (("", 0), (passage, 60)):
+        texts = [f"{sentence(10 + i, 60)} a{i} {shared} b{i}" for i in range(1500)]
+        docs, size = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), sum(map(len, texts))
+        found = frequent_cells(docs, "text", size // block_bytes, block_bytes // STRING_BYTES, size).count()
+        assert bool(shared) <= found <= most_rows  # of over 300 classes in each of four tasks
+
+
 def test_groups_equal_all_pairs_compared(spark):
     sets = {}
     for doc, text, *_ in documents():
