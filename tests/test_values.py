@@ -118,6 +118,24 @@ def test_offers_without_ids_are_enriched_by_title(spark):
     assert got == [("Dune", "movie"), ("Dune", "tv_show"), ("dune", "")]
 
 
+def test_offers_of_shared_names_are_multiplied_by_many_tasks(spark):
+    # Made-up names: 40 of them, each with titles of several decades, one without a year and one repeated row.
+    years = [1931, 1938, 1939, 2004, 2004, None]
+    known = spark.createDataFrame(
+        [(f"Name {i}", y, 7.5, "Drama", 6.5, 0, kind) for i in range(40) for y in years for kind in ("movie", "tv_show")]
+        + [(None, 1999, 7.5, "Drama", 6.5, 0, "movie")],
+        "title string, year int, imdb_rating double, genre_primary string, vote_weighted_score double, is_recent int, content_type string")
+    names = [f"Name {i}" for i in range(40)] * 2 + ["Unknown", None]
+    offers = spark.createDataFrame([(n, *"abcdefg") for n in names], ", ".join(f"{c} string" for c in joins.OFFER_COLUMNS)).coalesce(1)
+    got = joins.enrich_offers_by_title(offers, known)
+    rows = got.withColumn("task", F.spark_partition_id()).collect()
+    want = [(n, y, kind) for n in names[:80] for y in years for kind in ("movie", "tv_show")]
+    want += [("Unknown", None, None), (None, None, None)]
+    assert got.columns == joins.ENRICHED_OFFER_COLUMNS
+    assert sorted(((r.title, r.year, r.content_type_titles) for r in rows), key=str) == sorted(want, key=str)
+    assert len({r.task for r in rows}) > 4
+
+
 def test_titles_from_pages_take_details_up_to_a_rank(spark):
     items = spark.createDataFrame(
         [(1, "tt1", "movie"), (101, "tt2", "movie"), (50, "tt3", "tv_show"), (51, "tt4", "tv_show"), (2, "", "movie")],
